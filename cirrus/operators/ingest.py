@@ -114,7 +114,7 @@ def flatten_current(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     p = F.col("_p")
     condition = first_element(p.weather)
     rows = ok.select(
-        p.id.alias("id"), p.name.alias("city_name"), p.sys.country.alias("country_code"),
+        p.id.alias("id"), p.getField("name").alias("city_name"), p.sys.country.alias("country_code"),
         p.coord.lat.alias("latitude"), p.coord.lon.alias("longitude"),
         p.main.temp.alias("temperature"), p.main.feels_like.alias("feels_like"),
         p.main.temp_min.alias("temp_min"), p.main.temp_max.alias("temp_max"),

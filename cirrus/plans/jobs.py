@@ -16,7 +16,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from cirrus.functions.time import ts_literal
+from cirrus.operators.ingest import explode_climate, explode_forecast, flatten_current
 from cirrus.operators.rollups import daily_summary, temperature_trends, weather_patterns
+from cirrus.sources.responses import accept_responses, source_current, source_forecast
 from cirrus.plans.warehouse import Warehouse
 from cirrus.session import resolve_as_of
 
@@ -71,3 +73,94 @@ def refresh_patterns(wh: Warehouse, as_of=None, days: int = 365, run_time=None)
     """Replace the whole pattern table with the trailing year's condition counts."""
     patterns = weather_patterns(wh.read("weather_daily"), as_of, days, run_time if run_time is not None else as_of)
     wh.replace("weather_patterns", patterns, reads_target=False)
+
+
+# ------------------------------------------------------------------ ingestion
+def ingest_current_observations(wh: Warehouse, responses: DataFrame, run_time=None) -> DataFrame:
+    """Validate and flatten current-weather responses, quarantine the bad ones and merge
+    the rows into ``weather_current`` (only the dates present in the batch are
+    rewritten; the latest fetch of a reading wins).  Returns the quarantined rows."""
+    rows, rejected = flatten_current(responses)
+    wh.upsert("quarantine", rejected.withColumn("ingested_at", ts_literal(run_time)), latest_by=["ingested_at"])
+    wh.upsert("weather_current", rows, latest_by=["extracted_at"])
+    return rejected
+
+
+def ingest_forecasts(wh: Warehouse, responses: DataFrame, run_time=None) -> DataFrame:
+    """Validate forecast responses (a bad step rejects its whole response), explode the
+    rest into steps and merge them into ``weather_forecast`` by forecast key."""
+    steps, rejected = explode_forecast(responses)
+    wh.upsert("quarantine", rejected.withColumn("ingested_at", ts_literal(run_time)), latest_by=["ingested_at"])
+    wh.upsert("weather_forecast", steps, latest_by=["extracted_at"])
+    return rejected
+
+
+def ingest_climate(wh: Warehouse, responses: DataFrame) -> None:
+    """Turn station-data responses into daily records and merge them by record key.
+    A malformed item fails the job before anything is written."""
+    wh.upsert("climate_data", explode_climate(responses), latest_by=["extracted_at"])
+
+
+def weather_ingestion_run(
+    wh: Warehouse, responses: DataFrame, tracked_cities: DataFrame | None = None, as_of=None,
+) -> DataFrame:
+    """The hourly job: accept landed responses (for tracked cities when a list is given),
+    load observations and forecasts, then roll up the days the new fetches touched.
+
+    Returns one row per step with the rows it produced.
+    """
+    as_of = resolve_as_of(as_of)
+    accepted, failed = accept_responses(responses)
+    if tracked_cities is not None:
+        current = source_current(responses, tracked_cities).select("response_id")
+        forecast = source_forecast(responses, tracked_cities).select("response_id")
+        keep = current.unionByName(forecast)
+        batch = responses.join(keep, "response_id", "left_semi")
+    else:
+        batch = responses
+    batch = batch.persist()
+    try:
+        bad_current = ingest_current_observations(wh, batch, as_of)
+        bad_forecast = ingest_forecasts(wh, batch, as_of)
+        since = batch.agg(F.min("fetched_at")).first()[0]
+        touched = rollup_touched_days(wh, since=since, as_of=as_of) if since is not None else []
+        report = [
+            ("responses_failed", failed.count()),
+            ("responses_accepted", accepted.count()),
+            ("quarantined", bad_current.count() + bad_forecast.count()),
+            ("days_rolled_up", len(touched)),
+            ("weather_current_rows", wh.read("weather_current").count()),
+            ("weather_forecast_rows", wh.read("weather_forecast").count()),
+            ("weather_daily_rows", wh.read("weather_daily").count()),
+        ]
+    finally:
+        batch.unpersist()
+    return wh.spark.createDataFrame(report, "step string, rows long")
+
+
+def climate_analysis_run(wh: Warehouse, responses: DataFrame, as_of=None) -> DataFrame:
+    """The daily job: load landed station records, upsert the monthly trends of the
+    last 90 days and replace the condition pattern table.  Returns row counts."""
+    ingest_climate(wh, responses)
+    refresh_trends(wh, as_of)
+    refresh_patterns(wh, as_of)
+    report = [
+        ("climate_data_rows", wh.read("climate_data").count()),
+        ("temperature_trends_rows", wh.read("temperature_trends").count()),
+        ("weather_patterns_rows", wh.read("weather_patterns").count()),
+    ]
+    return wh.spark.createDataFrame(report, "step string, rows long")
+
+
+def compact_observations(wh: Warehouse) -> None:
+    """Rewrite ``weather_current`` date by date keeping one row per reading (its latest
+    fetch).  Each day partition is rebuilt from its own rows only."""
+    wh.rewrite_partitions("weather_current", latest_by=["extracted_at"])
+
+
+def retention_purge(wh: Warehouse, keep_days: int = 730, as_of=None) -> str:
+    """Drop whole UTC days of observations before ``as_of``'s date − ``keep_days``;
+    returns the first kept date."""
+    first_kept = (resolve_as_of(as_of).date() - dt.timedelta(days=keep_days)).isoformat()
+    wh.drop_partitions_before("weather_current", first_kept)
+    return first_kept

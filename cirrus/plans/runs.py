@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cirrus.operators import health, rollups, views
+from cirrus.operators import climate, forecasts, health, ingest, lookups, observations, rollups, series, views
+from cirrus.operators.versions import forecast_steps, readings, station_records
 from cirrus.plans import jobs
+from cirrus.schemas import TABLES
+from cirrus.sources import archive, responses
 from cirrus.plans.warehouse import Warehouse
 from cirrus.session import DEFAULT_AS_OF, scratch_path
 from cirrus.sources.tables import Snapshot
@@ -142,3 +145,251 @@ def stage_status(spark, tables_dir):
 def data_freshness(spark, tables_dir):
     snap = Snapshot(spark, tables_dir)
     return health.data_freshness(snap.weather_current, snap.weather_daily, snap.weather_forecast)
+
+
+# ------------------------------------------------------------------ ingestion and maintenance
+def ingest_current_observations(spark, tables_dir):
+    """Merge landed current-weather responses into the raw observation table; returns
+    the stored table with versions resolved (one row per reading)."""
+    snap = Snapshot(spark, tables_dir)
+    wh = working_warehouse(spark, tables_dir, seed=("weather_current",))
+    jobs.ingest_current_observations(wh, snap.responses, AS_OF)
+    return readings(wh.read("weather_current"))
+
+
+def ingest_forecasts(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    wh = working_warehouse(spark, tables_dir, seed=("weather_forecast",))
+    jobs.ingest_forecasts(wh, snap.responses, AS_OF)
+    return forecast_steps(wh.read("weather_forecast"))
+
+
+def ingest_climate(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    wh = working_warehouse(spark, tables_dir, seed=("climate_data",))
+    jobs.ingest_climate(wh, snap.responses)
+    return station_records(wh.read("climate_data"))
+
+
+def quarantine_payloads(spark, tables_dir):
+    return ingest.quarantine_payloads(Snapshot(spark, tables_dir).responses)
+
+
+def weather_ingestion_run(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    wh = working_warehouse(spark, tables_dir, seed=("weather_current", "weather_forecast", "weather_daily"))
+    return jobs.weather_ingestion_run(wh, snap.responses, snap.tracked_cities, AS_OF)
+
+
+def climate_analysis_run(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    wh = working_warehouse(spark, tables_dir, seed=("climate_data", "weather_daily", "temperature_trends"))
+    return jobs.climate_analysis_run(wh, snap.responses, AS_OF)
+
+
+def compact_observations(spark, tables_dir):
+    wh = working_warehouse(spark, tables_dir, seed=("weather_current",))
+    jobs.compact_observations(wh)
+    return wh.read("weather_current")
+
+
+def retention_purge(spark, tables_dir):
+    wh = working_warehouse(spark, tables_dir, seed=("weather_current",))
+    jobs.retention_purge(wh, 730, AS_OF)
+    return wh.read("weather_current")
+
+
+def table_schemas(spark, tables_dir):
+    """Create the layers and tables (twice: the second call must create nothing) and
+    check each stored snapshot table against its declared schema."""
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    first = wh.create_tables()
+    second = wh.create_tables()
+    snap = Snapshot(spark, tables_dir)
+    rows, sizes = [], None
+    for name, spec in TABLES.items():
+        declared = {f.name: f.dataType.simpleString() for f in spec.schema.fields}
+        conforms = None
+        if snap.has(name):
+            stored = getattr(snap, name)
+            found = {f.name: f.dataType.simpleString() for f in stored.schema.fields}
+            conforms = all(found.get(c) == t for c, t in declared.items())
+            one = stored.agg(F.count(F.lit(1)).alias("snapshot_rows")).select(F.lit(name).alias("_name"), "snapshot_rows")
+            sizes = one if sizes is None else sizes.unionByName(one)
+        rows.append((spec.layer, spec.name, ",".join(spec.key), spec.partition_column, len(declared),
+                     spec.qualified_name in first, spec.qualified_name in second, conforms, name))
+    meta = spark.createDataFrame(
+        rows, "layer string, table_name string, key string, partition_column string, columns int, "
+              "created boolean, recreated boolean, snapshot_conforms boolean, _name string")
+    if sizes is None:
+        return meta.withColumn("snapshot_rows", F.lit(None).cast("long")).drop("_name")
+    return meta.join(sizes, "_name", "left").drop("_name")
+
+
+SAMPLE_SQL = """
+SELECT d.city_name, d.country_code, count(*) AS days, round(avg(d.avg_temperature), 6) AS mean_temperature,
+       max(d.date) AS latest_day, max(t.year * 100 + t.month) AS latest_trend_period
+FROM weather_daily d
+LEFT JOIN (SELECT DISTINCT city_name, country_code, year, month FROM temperature_trends) t
+  ON d.city_name = t.city_name AND d.country_code = t.country_code
+GROUP BY d.city_name, d.country_code
+"""
+
+
+def sql_query(spark, tables_dir, query: str = SAMPLE_SQL):
+    """Caller SQL (Spark dialect) over the snapshot's raw, clean and analytics tables."""
+    snap = Snapshot(spark, tables_dir)
+    for name in ("weather_current", "weather_forecast", "climate_data", "weather_daily", "temperature_trends"):
+        getattr(snap, name).createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+# ------------------------------------------------------------------ responses
+def accept_responses(spark, tables_dir):
+    return responses.accept_responses(Snapshot(spark, tables_dir).responses)[0]
+
+
+def source_current(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    return responses.source_current(snap.responses, snap.tracked_cities)
+
+
+def source_forecast(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    return responses.source_forecast(snap.responses, snap.tracked_cities)
+
+
+def tracked_city_queries(spark, tables_dir):
+    return responses.tracked_queries(Snapshot(spark, tables_dir).tracked_cities)
+
+
+def source_catalogue(spark, tables_dir):
+    return responses.source_catalogue(Snapshot(spark, tables_dir).responses)
+
+
+def source_climate(spark, tables_dir):
+    return responses.source_climate(Snapshot(spark, tables_dir).responses, as_of=AS_OF)
+
+
+def source_daily_summaries(spark, tables_dir):
+    return responses.source_daily_summaries(Snapshot(spark, tables_dir).responses, as_of=AS_OF)
+
+
+def truncated_responses(spark, tables_dir):
+    return responses.truncated_responses(Snapshot(spark, tables_dir).responses)
+
+
+def response_error_summary(spark, tables_dir):
+    return responses.response_error_summary(Snapshot(spark, tables_dir).responses)
+
+
+def sink_raw_json(spark, tables_dir):
+    """Archive the payloads into a new folder and return what was archived, read back."""
+    path = scratch_path(spark, "raw-archive")
+    archive.sink_raw_json(Snapshot(spark, tables_dir).responses, path)
+    return archive.read_raw_archive(spark, path).select("response_id", "kind", "ingest_date", "file_name", "body")
+
+
+# ------------------------------------------------------------------ lookups
+def weather_at_points(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    return lookups.weather_at_points(snap.points, snap.weather_current, 50.0)
+
+
+def air_pollution_at_points(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    return lookups.air_pollution_at_points(snap.points, snap.responses)
+
+
+def geocode_cities(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    return lookups.geocode_cities(snap.place_names, snap.locations, 1)
+
+
+def city_freshness(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    return lookups.city_freshness(snap.locations, snap.weather_current, AS_OF, 3.0)
+
+
+# ------------------------------------------------------------------ analytics
+def forecast_accuracy(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    return forecasts.forecast_accuracy(snap.weather_forecast, snap.weather_current, AS_OF)
+
+
+def forecast_revisions(spark, tables_dir):
+    return forecasts.forecast_revisions(Snapshot(spark, tables_dir).weather_forecast)
+
+
+def forecast_daily_outlook(spark, tables_dir):
+    return forecasts.forecast_daily_outlook(Snapshot(spark, tables_dir).weather_forecast, AS_OF)
+
+
+def temperature_anomalies(spark, tables_dir):
+    return observations.temperature_anomalies(Snapshot(spark, tables_dir).weather_current, 3.0)
+
+
+def weather_correlations(spark, tables_dir):
+    return observations.weather_correlations(Snapshot(spark, tables_dir).weather_current)
+
+
+def data_quality_checks(spark, tables_dir):
+    return observations.data_quality_checks(Snapshot(spark, tables_dir).weather_current, AS_OF)
+
+
+def observation_gaps(spark, tables_dir):
+    return observations.observation_gaps(Snapshot(spark, tables_dir).weather_current, AS_OF)
+
+
+def late_arrivals(spark, tables_dir):
+    return observations.late_arrivals(Snapshot(spark, tables_dir).weather_current, 1.0)
+
+
+def duplicate_readings(spark, tables_dir):
+    return observations.duplicate_readings(Snapshot(spark, tables_dir).weather_current)
+
+
+def approx_temperature_quantiles(spark, tables_dir):
+    return observations.approx_temperature_quantiles(Snapshot(spark, tables_dir).weather_current)
+
+
+def approx_active_cities(spark, tables_dir):
+    return observations.approx_active_cities(Snapshot(spark, tables_dir).weather_current)
+
+
+def moving_average_temperature(spark, tables_dir):
+    return series.moving_average_temperature(Snapshot(spark, tables_dir).weather_daily, 7)
+
+
+def extreme_event_runs(spark, tables_dir):
+    return series.extreme_event_runs(Snapshot(spark, tables_dir).weather_daily, 25.0, 0.0, 3)
+
+
+def temperature_trend_slope(spark, tables_dir):
+    return series.temperature_trend_slope(Snapshot(spark, tables_dir).weather_daily)
+
+
+def temperature_forecast_model(spark, tables_dir):
+    return series.temperature_forecast_model(Snapshot(spark, tables_dir).weather_daily, "2024-12-20")
+
+
+def climate_normals(spark, tables_dir):
+    return climate.climate_normals(Snapshot(spark, tables_dir).climate_data)
+
+
+def precipitation_patterns(spark, tables_dir):
+    return climate.precipitation_patterns(Snapshot(spark, tables_dir).climate_data)
+
+
+def station_coverage(spark, tables_dir):
+    return climate.station_coverage(Snapshot(spark, tables_dir).climate_data)
+
+
+def climate_extremes(spark, tables_dir):
+    return climate.climate_extremes(Snapshot(spark, tables_dir).climate_data)
+
+
+def station_daily_pivot(spark, tables_dir):
+    return climate.station_daily_pivot(Snapshot(spark, tables_dir).climate_data)

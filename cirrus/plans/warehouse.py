@@ -25,7 +25,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cirrus.operators.rollups import replace_by_key
 from cirrus.operators.versions import latest_per_key
-from cirrus.schemas import LAYERS, TABLES, TableSpec, conform
+from cirrus.schemas import LAYERS, SERVING_TABLES, TableSpec, conform
+from cirrus.schemas import TABLES as WAREHOUSE_TABLES
+
+TABLES = {**WAREHOUSE_TABLES, **SERVING_TABLES}
 from cirrus.session import configure, scratch_path
 
 
@@ -72,7 +75,7 @@ class Warehouse:
         Returns the qualified names of tables created by this call.
         """
         created = []
-        for name, spec in TABLES.items():
+        for name, spec in WAREHOUSE_TABLES.items():
             if self.exists(name):
                 continue
             empty = self.spark.createDataFrame([], spec.schema)
@@ -84,7 +87,7 @@ class Warehouse:
 
     def register(self) -> None:
         """Expose every table as a view ``<layer>_<table>`` and as ``<table>``."""
-        for name, spec in TABLES.items():
+        for name, spec in WAREHOUSE_TABLES.items():
             df = self.read(name)
             df.createOrReplaceTempView(name)
             df.createOrReplaceTempView(f"{spec.layer}_{spec.name}")
@@ -227,6 +230,18 @@ class Warehouse:
             self._fs_delete_own(staging)
         return kept
 
+    def rewrite_partitions(self, table: str, latest_by: Sequence[str | Column]) -> None:
+        """Rebuild every partition from its own rows, keeping one row per key (the
+        greatest ``latest_by``).  Keys never span partitions, so no row moves."""
+        spec = TABLES[table]
+        stored = self.read(table, with_partition=True)
+        merged = latest_per_key(stored, list(spec.key), latest_by)
+        staged, staging = self._staged(spec, merged)
+        try:
+            self._write(spec, staged, self.path(table), "overwrite", "dynamic")
+        finally:
+            self._fs_delete_own(staging)
+
     def drop_partitions_before(self, table: str, first_kept: str) -> None:
         """Remove every partition whose value sorts before ``first_kept``; rows of kept
         partitions are unchanged."""

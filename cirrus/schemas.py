@@ -126,6 +126,22 @@ TABLES: dict[str, TableSpec] = {
         ("city_name", "country_code", "month", "weather_condition")),
 }
 
+LATEST_CONDITIONS = _schema(
+    ("id", L), ("city_name", S), ("country_code", S), ("temperature", D), ("feels_like", D),
+    ("humidity", I), ("pressure", I), ("wind_speed", D), ("weather_main", S),
+    ("weather_description", S), ("dt", T), ("extracted_at", T),
+)
+
+QUARANTINE = _schema(("response_id", L), ("endpoint", S), ("reason", S), ("ingested_at", T))
+
+# Tables kept by the streaming and ingestion jobs beside the six warehouse tables.
+SERVING_TABLES: dict[str, TableSpec] = {
+    "latest_conditions": TableSpec("clean", "latest_conditions", LATEST_CONDITIONS, ("id",)),
+    "quarantine": TableSpec(
+        "raw", "quarantine", QUARANTINE, ("response_id",),
+        "ingest_date", "cast(to_date(ingested_at) AS string)"),
+}
+
 LAYERS = ("raw", "clean", "analytics")
 
 
