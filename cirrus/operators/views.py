@@ -97,7 +97,8 @@ def upcoming_steps(forecast: DataFrame, as_of=None) -> DataFrame:
     return forecast_steps(future)
 
 
-UPCOMING_ORDER = (F.asc_nulls_last("city_name"), F.asc("forecast_time"), F.asc("forecast_id"))
+def _upcoming_order() -> list[Column]:
+    return [F.asc_nulls_last("city_name"), F.asc("forecast_time"), F.asc("forecast_id")]
 
 
 def upcoming_forecast(forecast: DataFrame, limit: int = 200, as_of=None) -> DataFrame:
@@ -106,7 +107,7 @@ def upcoming_forecast(forecast: DataFrame, limit: int = 200, as_of=None) -> Data
         "forecast_id", "city_name", "forecast_time", "temperature", "weather_main",
         "weather_description", F.col("pop").alias("precipitation_probability"), "wind_speed",
     )
-    return top_with_position(steps, list(UPCOMING_ORDER), limit)
+    return top_with_position(steps, _upcoming_order(), limit)
 
 
 def forecast_by_day(forecast: DataFrame, limit: int = 200, days: int = 5, as_of=None) -> DataFrame:

@@ -1,0 +1,15 @@
+"""Every query that has reference SQL returns the same rows as that SQL (sf0.01)."""
+
+import pytest
+
+from cirrus.plans import runs
+from cirrus.plans.sql import reference_sql
+from tests.compare import assert_same, duckdb_rows
+
+CASES = sorted(reference_sql().items())
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_reference_sql(spark, sf001, name, sql):
+    result = getattr(runs, name)(spark, sf001)
+    assert_same(result, duckdb_rows(sf001, sql))
