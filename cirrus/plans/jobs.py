@@ -57,7 +57,10 @@ def rollup_touched_days(
     dates = [r[0] for r in fresh.select(F.to_date("dt").cast("string")).distinct().collect()]
     if not dates:
         return []
-    touched = obs.where(day_of.isin(dates)).drop("obs_date")
+    if observations is None:
+        touched = wh.read_partitions("weather_current", dates).drop("obs_date")
+    else:
+        touched = obs.where(day_of.isin(dates)).drop("obs_date")
     wh.upsert("weather_daily", daily_summary(touched, run_time if run_time is not None else as_of))
     return sorted(dates)
 

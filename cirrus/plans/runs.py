@@ -29,7 +29,6 @@ def working_warehouse(spark: SparkSession, tables_dir: str, seed: tuple[str, ...
     snap = Snapshot(spark, tables_dir)
     for name in seed:
         wh.load(name, getattr(snap, name))
-    wh.create_tables()
     return wh
 
 

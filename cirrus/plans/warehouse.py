@@ -66,7 +66,42 @@ class Warehouse:
         fs.delete(hpath, True)
 
     def exists(self, table: str) -> bool:
-        return self._fs_exists(self.path(table) + "/_SUCCESS")
+        """A table exists once a write committed: a ``_SUCCESS`` marker, or (after a
+        first dynamic partition overwrite, which leaves no marker) a partition folder."""
+        if self._fs_exists(self.path(table) + "/_SUCCESS"):
+            return True
+        return TABLES[table].partition_column is not None and bool(self._stored_partitions(table))
+
+    def _stored_partitions(self, table: str) -> set[str]:
+        """Partition values present on storage: one directory listing of the table root."""
+        spec = TABLES[table]
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return set()
+        prefix = f"{spec.partition_column}="
+        return {
+            st.getPath().getName()[len(prefix):]
+            for st in fs.listStatus(root)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)
+        }
+
+    def read_partitions(self, table: str, values: Sequence[str]) -> DataFrame:
+        """Only the given partitions of a table, with the partition column.
+
+        The partition folders are read by path, so the cost does not grow with the
+        number of partitions the table holds (no full listing per batch).
+        """
+        spec = TABLES[table]
+        present = sorted(set(values) & self._stored_partitions(table))
+        cols = [f.name for f in spec.schema.fields] + [spec.partition_column]
+        if not present:
+            return spec.with_partition(self.spark.createDataFrame([], spec.schema)).select(*cols)
+        root = self.path(table)
+        paths = [f"{root}/{spec.partition_column}={v}" for v in present]
+        df = (self.spark.read.schema(self._stored_schema(spec)).option("basePath", root).parquet(*paths))
+        return df.select(*cols)
 
     # ---------------------------------------------------------------- DDL
     def create_tables(self) -> list[str]:
@@ -119,12 +154,28 @@ class Warehouse:
         writer.parquet(path)
 
     def _staged(self, spec: TableSpec, df: DataFrame) -> tuple[DataFrame, str]:
-        """Write ``df`` to a fresh staging folder and read it back (cuts the lineage)."""
+        """Write ``df`` to a fresh staging folder and read it back (cuts the lineage).
+
+        Staged rows are written flat (the partition value is an ordinary column), so
+        staging costs a few files per task, whatever the number of partitions.
+        """
         staging = scratch_path(self.spark, f"staging-{spec.name}")
-        self._write(spec, df, staging, "overwrite")
-        staged = self.spark.read.schema(self._stored_schema(spec)).parquet(staging)
+        df.write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.schema(df.schema).parquet(staging)
         return staged.select(*df.columns), staging
 
+    def _publish(self, spec: TableSpec, staged: DataFrame, staging: str, mode: str, partitions: str) -> None:
+        """Write staged rows into the table, then drop the staging folder.
+
+        If the write fails the staged rows are kept, so the merge can be published
+        again without recomputing it; the error names the folder.
+        """
+        try:
+            self._write(spec, staged, self.path(spec.name), mode, partitions)
+        except Exception as exc:
+            raise RuntimeError(f"publishing {spec.qualified_name} failed; merged rows kept in {staging}") from exc
+        self._fs_delete_own(staging)
+
     def _prepare(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
         return spec.with_partition(conform(batch, spec.schema))
 
@@ -145,10 +196,7 @@ class Warehouse:
             self._write(spec, self._prepare(spec, rows), self.path(table), "overwrite", "static")
             return
         staged, staging = self._staged(spec, self._prepare(spec, rows))
-        try:
-            self._write(spec, staged, self.path(table), "overwrite", "static")
-        finally:
-            self._fs_delete_own(staging)
+        self._publish(spec, staged, staging, "overwrite", "static")
 
     def _touched(self, spec: TableSpec, batch: DataFrame) -> list[str]:
         # The distinct partition values of a batch: one value per day or month touched,
@@ -181,16 +229,13 @@ class Warehouse:
         touched = self._touched(spec, new)
         if not touched:
             return
-        old = self.read(table, with_partition=True).where(F.col(spec.partition_column).isin(touched))
+        old = self.read_partitions(table, touched)
         if latest_by is not None:
             merged = latest_per_key(old.unionByName(new), list(spec.key), latest_by)
         else:
             merged = replace_by_key(old, new, spec.key)
         staged, staging = self._staged(spec, merged)
-        try:
-            self._write(spec, staged, self.path(table), "overwrite", "dynamic")
-        finally:
-            self._fs_delete_own(staging)
+        self._publish(spec, staged, staging, "overwrite", "dynamic")
 
     def append(self, table: str, batch: DataFrame, on_conflict: str = "ignore",
                latest_by: Sequence[str | Column] = ("extracted_at",)) -> DataFrame:
@@ -210,8 +255,7 @@ class Warehouse:
         stored = self.read(table)
         if spec.partition_column:
             touched = self._touched(spec, spec.with_partition(new))
-            stored = self.read(table, with_partition=True).where(
-                F.col(spec.partition_column).isin(touched)).select(*stored.columns)
+            stored = self.read_partitions(table, touched).select(*stored.columns)
         stored_keys = stored.select(*keys).distinct()
         if on_conflict == "error":
             repeated = new.groupBy(*keys).count().where("count > 1").limit(1).count()
@@ -224,10 +268,7 @@ class Warehouse:
         else:
             raise ValueError(f"on_conflict must be 'ignore', 'error' or 'replace', not {on_conflict!r}")
         staged, staging = self._staged(spec, spec.with_partition(kept))
-        try:
-            self._write(spec, staged, self.path(table), "append")
-        finally:
-            self._fs_delete_own(staging)
+        self._publish(spec, staged, staging, "append", "static")
         return kept
 
     def rewrite_partitions(self, table: str, latest_by: Sequence[str | Column]) -> None:
@@ -237,10 +278,7 @@ class Warehouse:
         stored = self.read(table, with_partition=True)
         merged = latest_per_key(stored, list(spec.key), latest_by)
         staged, staging = self._staged(spec, merged)
-        try:
-            self._write(spec, staged, self.path(table), "overwrite", "dynamic")
-        finally:
-            self._fs_delete_own(staging)
+        self._publish(spec, staged, staging, "overwrite", "dynamic")
 
     def drop_partitions_before(self, table: str, first_kept: str) -> None:
         """Remove every partition whose value sorts before ``first_kept``; rows of kept
@@ -248,10 +286,7 @@ class Warehouse:
         spec = TABLES[table]
         kept = self.read(table, with_partition=True).where(F.col(spec.partition_column) >= first_kept)
         staged, staging = self._staged(spec, kept)
-        try:
-            self._write(spec, staged, self.path(table), "overwrite", "static")
-        finally:
-            self._fs_delete_own(staging)
+        self._publish(spec, staged, staging, "overwrite", "static")
 
     # ---------------------------------------------------------------- SQL
     def sql(self, query: str, args: dict | None = None) -> DataFrame:

@@ -75,7 +75,7 @@ def rollup_batch(wh: Warehouse, observations: DataFrame, run_time=None) -> None:
         if not dates:
             return
         wh.upsert("weather_current", observations, latest_by=["extracted_at"])
-        stored = wh.read("weather_current", with_partition=True).where(F.col("obs_date").isin(dates))
+        stored = wh.read_partitions("weather_current", dates)
         wh.upsert("weather_daily", daily_summary(stored.drop("obs_date"), run_time, deduplicate=False))
     finally:
         observations.unpersist()

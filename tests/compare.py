@@ -61,3 +61,8 @@ def assert_same(spark_df, duck: tuple[list[str], list[tuple]], tol: float = 1e-6
                 assert math.isclose(a, b, rel_tol=tol, abs_tol=tol), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def assert_frames_close(got, want, tol: float = 1e-6) -> None:
+    """Two Spark DataFrames hold the same rows (any order), floats within ``tol``."""
+    assert_same(got, (want.columns, [tuple(r) for r in want.collect()]), tol)
