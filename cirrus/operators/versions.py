@@ -1,16 +1,20 @@
 """Choosing one stored version per key.
 
 Raw tables keep every fetch of a reading.  The version that counts is the one with the
-latest ``extracted_at``.  Selection is a keyed aggregation (``max_by`` over a struct of
-the row), so Spark combines map-side before the shuffle and a key with many versions
-never needs its rows sorted or collected in one place.
+latest ``extracted_at``.  Selection is ``row_number() = 1`` over a window partitioned by
+the key.  The key is a single reading (or forecast step, or station record), so a
+window partition holds only that key's few versions however skewed the cities are.
+Unlike an aggregate over a struct of the whole row, the window lets Catalyst prune
+every column the caller does not use down to the Parquet scan (``raw_json`` is
+never read unless asked for), and Spark adds a partial group limit before the
+shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def latest_per_key(
@@ -24,11 +28,10 @@ def latest_per_key(
     Column order is preserved.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    rank = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), rank).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*df.columns)
+    order_cols = [(F.col(c) if isinstance(c, str) else c).desc() for c in order]
+    newest_first = Window.partitionBy(*keys).orderBy(*order_cols)
+    ranked = df.withColumn("_version", F.row_number().over(newest_first))
+    return ranked.where(F.col("_version") == 1).drop("_version")
 
 
 def readings(weather_current: DataFrame) -> DataFrame:
