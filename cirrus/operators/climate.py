@@ -22,7 +22,8 @@ def climate_normals(climate: DataFrame) -> DataFrame:
 
 def precipitation_patterns(climate: DataFrame) -> DataFrame:
     """Monthly precipitation per station: total, wet days, reporting days, wettest day."""
-    rows = station_records(climate.where(F.col("datatype") == "PRCP"))
+    # Versions first: the latest version of a record decides whether it is precipitation.
+    rows = station_records(climate).where(F.col("datatype") == "PRCP")
     return rows.groupBy("station_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.sum("value").alias("total_mm"),
         F.count_if(F.coalesce(F.col("value") > 0, F.lit(False))).alias("wet_days"),

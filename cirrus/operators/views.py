@@ -87,14 +87,13 @@ def trends_listing(trends: DataFrame) -> DataFrame:
 
 
 def upcoming_steps(forecast: DataFrame, as_of=None) -> DataFrame:
-    """Current forecast steps valid at or after ``as_of``.
+    """Current forecast steps (newest issue per key) valid at or after ``as_of``.
 
-    The valid time is part of the forecast key, so every version of a step shares it
-    and the time filter can run (and reach the Parquet scan) before versions are
-    resolved.
+    Versions are resolved before the time filter: a later issue may move a step's
+    stored valid time, and only the newest version decides.  The resolution prunes
+    the scan to the columns the caller uses.
     """
-    future = forecast.where(F.col("forecast_time") >= ts_literal(as_of))
-    return forecast_steps(future)
+    return forecast_steps(forecast).where(F.col("forecast_time") >= ts_literal(as_of))
 
 
 def _upcoming_order() -> list[Column]:

@@ -13,3 +13,16 @@ CASES = sorted(reference_sql().items())
 def test_query_matches_reference_sql(spark, sf001, name, sql):
     result = getattr(runs, name)(spark, sf001)
     assert_same(result, duckdb_rows(sf001, sql))
+
+
+# On the odd tables two versions of a key can share the latest fetch time while differing
+# in other columns; these queries may then return either version.
+TIED_ON_ODD = {"daily_weather", "forecast_revisions"}
+ODD_CASES = [c for c in CASES if c[0] not in TIED_ON_ODD]
+
+
+@pytest.mark.parametrize("name,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name, sql):
+    odd = f"{data_root}/odd"
+    result = getattr(runs, name)(spark, odd)
+    assert_same(result, duckdb_rows(odd, sql))
