@@ -4,8 +4,13 @@ A ``row_number()`` over an unpartitioned window moves every row into a single
 partition.  ``with_position`` instead sorts with Spark's range partitioning, counts the
 rows of each sorted partition (one small row per partition), turns the counts into
 offsets and adds each row's index within its partition: the same positions, computed
-in parallel.  The offsets table has one row per shuffle partition, so broadcasting it
+in parallel.  The offsets table has one row per sorted partition, so broadcasting it
 is bounded by the partition count, never by the data.
+
+The sorted rows are checkpointed (reliably, under the session's checkpoint folder)
+before they are numbered: the counts and the rows must see exactly the same
+partitions, which two independent evaluations of a sort cannot promise once adaptive
+execution may coalesce their shuffles differently.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from cirrus.session import checkpoint_root
+
 _PARTITION_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -23,8 +30,9 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     ``order`` should identify rows uniquely; otherwise tied rows get distinct
     positions in an arbitrary order.
     """
+    checkpoint_root(df.sparkSession)
     ordered = (
-        df.orderBy(*order)
+        df.orderBy(*order).checkpoint(eager=True)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
