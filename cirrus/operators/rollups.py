@@ -115,6 +115,15 @@ def temperature_trends(
     return conform(trends, TEMPERATURE_TRENDS)
 
 
+def city_baseline(daily: DataFrame, as_of: dt.datetime | str | None = None, days: int = 90) -> DataFrame:
+    """Per city name (countries together): mean daily temperature over the trailing
+    window and the number of daily rows behind it."""
+    return trailing_days(daily, days, as_of).groupBy("city_name").agg(
+        F.avg("avg_temperature").alias("baseline_temperature"),
+        F.count(F.lit(1)).alias("days"),
+    )
+
+
 def weather_patterns(
     daily: DataFrame,
     as_of: dt.datetime | str | None = None,
@@ -160,6 +169,6 @@ def replace_by_key(stored: DataFrame, fresh: DataFrame, keys) -> DataFrame:
 
 
 __all__ = [
-    "DAILY_KEY", "TREND_KEY", "daily_summary", "trailing_days", "temperature_trends",
+    "DAILY_KEY", "TREND_KEY", "daily_summary", "city_baseline", "trailing_days", "temperature_trends",
     "weather_patterns", "touched_dates", "replace_by_key", "date_literal",
 ]

@@ -392,3 +392,25 @@ def climate_extremes(spark, tables_dir):
 
 def station_daily_pivot(spark, tables_dir):
     return climate.station_daily_pivot(Snapshot(spark, tables_dir).climate_data)
+
+
+# ------------------------------------------------------------------ flatteners and baseline
+def flatten_current(spark, tables_dir):
+    """Accepted current-weather payloads as observation rows (before any merge)."""
+    return ingest.flatten_current(Snapshot(spark, tables_dir).responses)[0]
+
+
+def explode_forecast(spark, tables_dir):
+    """Accepted forecast payloads as one row per 3-hour step (before any merge)."""
+    return ingest.explode_forecast(Snapshot(spark, tables_dir).responses)[0]
+
+
+def explode_climate(spark, tables_dir):
+    """Station-data payloads as one row per daily record (before any merge)."""
+    return ingest.explode_climate(Snapshot(spark, tables_dir).responses)
+
+
+def city_baseline(spark, tables_dir):
+    """Each city name's mean daily temperature over the last 90 days: the line the
+    monthly trend counts days above and below."""
+    return rollups.city_baseline(Snapshot(spark, tables_dir).weather_daily, AS_OF, 90)
