@@ -103,13 +103,20 @@ def _checked_current(responses: DataFrame) -> DataFrame:
     )
 
 
-def flatten_current(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def check_current(responses: DataFrame) -> DataFrame:
+    """Current-weather responses parsed once, each with its rejection ``reason`` (NULL
+    when accepted); feed it to :func:`flatten_current` to avoid parsing again."""
+    return _checked_current(responses)
+
+
+def flatten_current(responses: DataFrame, checked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Current-weather responses → ``(observations, rejected)``.
 
     ``observations`` has the raw observation schema, one row per accepted payload;
-    ``rejected`` has ``response_id, endpoint, reason``.
+    ``rejected`` has ``response_id, endpoint, reason``.  Pass ``checked`` (from
+    :func:`check_current`, possibly persisted) to reuse one parse for both outputs.
     """
-    checked = _checked_current(responses)
+    checked = _checked_current(responses) if checked is None else checked
     ok = checked.where(F.col("reason").isNull())
     p = F.col("_p")
     condition = first_element(p.weather)
@@ -158,10 +165,15 @@ def _checked_forecast(responses: DataFrame) -> DataFrame:
     )
 
 
-def explode_forecast(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def check_forecast(responses: DataFrame) -> DataFrame:
+    """Forecast responses parsed once, each with its rejection ``reason``."""
+    return _checked_forecast(responses)
+
+
+def explode_forecast(responses: DataFrame, checked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Forecast responses → ``(steps, rejected)``: one row per 3-hour step of every
     accepted payload; a payload with any bad step is rejected whole."""
-    checked = _checked_forecast(responses)
+    checked = _checked_forecast(responses) if checked is None else checked
     ok = checked.where(F.col("reason").isNull())
     items = ok.select(
         "_p.city", "fetched_at", "provider",

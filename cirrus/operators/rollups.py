@@ -79,11 +79,13 @@ def temperature_trends(
     days: int = 90,
     run_time: dt.datetime | str | None = None,
     whole_months: bool = False,
+    baseline_keys: tuple[str, ...] = ("city_name",),
 ) -> DataFrame:
     """Monthly temperature statistics for the trailing ``days`` of daily rows.
 
     The baseline is each city name's mean daily temperature over the whole window
-    (countries together); days strictly above or below it are counted per month.
+    (countries together, unless ``baseline_keys`` adds the country); days strictly
+    above or below it are counted per month.
     With ``whole_months`` the window starts on the first day of its first month, so a
     month is never replaced by its remainder.
     """
@@ -95,7 +97,7 @@ def temperature_trends(
     )
     # The daily table holds one row per city and day, so a city's partition is bounded by
     # the window length however skewed the raw observations are.
-    baseline = F.avg("avg_temperature").over(Window.partitionBy("city_name"))
+    baseline = F.avg("avg_temperature").over(Window.partitionBy(*baseline_keys))
     scored = window.withColumn("_baseline", baseline)
     trends = (
         scored.groupBy(

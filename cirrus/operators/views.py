@@ -8,13 +8,13 @@ name alone, countries with the same city name are deliberately merged.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cirrus.functions.numeric import percent, round2_half_even
 from cirrus.functions.text import one_decimal, title_case
-from cirrus.functions.time import ts_literal, window_start
+from cirrus.functions.time import ts_literal
 from cirrus.operators.ordering import top_with_position, with_position
 from cirrus.operators.rollups import trailing_days
 from cirrus.operators.versions import forecast_steps
@@ -25,22 +25,28 @@ LATEST_COLUMNS = (
 )
 
 
-def newest_per_city(observations: DataFrame, columns: Iterable[str] = LATEST_COLUMNS) -> DataFrame:
-    """Per ``city_name`` (NULL is one group), the row with the latest ``dt``, then the
-    latest ``extracted_at``, then the lowest ``id``.
+def newest_per_city(
+    observations: DataFrame, columns: Iterable[str] = LATEST_COLUMNS, keys: Sequence[str] = ("city_name",)
+) -> DataFrame:
+    """Per ``keys`` (by default the city name alone, as the dashboard shows it; NULL is
+    one group), the row with the latest ``dt``, then the latest ``extracted_at``, then
+    the lowest ``id``.  Pass ``keys=("city_name", "country_code")`` to keep same-named
+    cities of different countries apart.
 
     An aggregation rather than a ranked window: partial aggregates are combined
     before the shuffle, so a city holding a large share of all rows costs no more
     than any other.
     """
-    columns = [c for c in columns if c != "city_name"]
+    keys = list(keys)
+    columns = [c for c in columns if c not in keys]
     rank = F.struct("dt", "extracted_at", (-F.col("id")).alias("_neg_id"))
-    picked = observations.groupBy("city_name").agg(F.max_by(F.struct(*columns), rank).alias("_row"))
-    return picked.select("city_name", *[F.col(f"_row.{c}").alias(c) for c in columns])
+    picked = observations.groupBy(*keys).agg(F.max_by(F.struct(*columns), rank).alias("_row"))
+    ordered = [c for c in LATEST_COLUMNS if c in keys or c in columns] + [c for c in columns if c not in LATEST_COLUMNS]
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in ordered])
 
 
-def latest_weather(observations: DataFrame) -> DataFrame:
-    return newest_per_city(observations)
+def latest_weather(observations: DataFrame, keys: Sequence[str] = ("city_name",)) -> DataFrame:
+    return newest_per_city(observations, keys=keys)
 
 
 def current_tiles(observations: DataFrame) -> DataFrame:
@@ -136,10 +142,17 @@ def _first_non_null_newest(col: str) -> Column:
     return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), newest_first)).alias(col)
 
 
-def latest_trends(trends: DataFrame) -> DataFrame:
+def latest_trends(trends: DataFrame, whole_row: bool = False) -> DataFrame:
     """Per city name, each column's first non-NULL value taking the newest month first
-    (then country), so a newest month with no variance shows an older month's."""
+    (then country), so a newest month with no variance shows an older month's.
+
+    ``whole_row=True`` returns the newest row as it is instead (NULLs kept).
+    """
     columns = [c for c in TREND_LISTING if c != "city_name"]
+    if whole_row:
+        newest_first = F.struct((-F.col("year")).alias("y"), (-F.col("month")).alias("m"), "country_code")
+        picked = trends.groupBy("city_name").agg(F.min_by(F.struct(*columns), newest_first).alias("_r"))
+        return picked.select("city_name", *[F.col(f"_r.{c}").alias(c) for c in columns])
     return trends.groupBy("city_name").agg(*[_first_non_null_newest(c) for c in columns])
 
 
@@ -149,12 +162,16 @@ def variance_ranking(trends: DataFrame) -> DataFrame:
     return with_position(latest, [F.desc_nulls_last("temperature_variance"), F.asc("city_name")])
 
 
-def city_summary(daily: DataFrame, days: int = 30, cities: Iterable[str] | None = None, as_of=None) -> DataFrame:
-    """Per selected city name over the trailing window; every value rounded to 2 places."""
+def city_summary(
+    daily: DataFrame, days: int = 30, cities: Iterable[str] | None = None, as_of=None,
+    keys: Sequence[str] = ("city_name",),
+) -> DataFrame:
+    """Per selected city name (or ``keys``) over the trailing window; every value
+    rounded to 2 places."""
     rows = trailing_days(daily, days, as_of)
     if cities is not None:
         rows = rows.where(F.col("city_name").isin(list(cities)))
-    return rows.groupBy("city_name").agg(
+    return rows.groupBy(*keys).agg(
         round2_half_even(F.avg("avg_temperature")).alias("avg_temp"),
         round2_half_even(F.min("avg_temperature")).alias("min_temp"),
         round2_half_even(F.max("avg_temperature")).alias("max_temp"),
@@ -163,10 +180,16 @@ def city_summary(daily: DataFrame, days: int = 30, cities: Iterable[str] | None
     )
 
 
-def condition_distribution(daily: DataFrame, days: int = 30, as_of=None) -> DataFrame:
-    rows = trailing_days(daily, days, as_of).where(
-        F.col("city_name").isNotNull() & F.col("weather_condition").isNotNull())
-    return rows.groupBy("city_name", "weather_condition").agg(F.count(F.lit(1)).alias("days"))
+def condition_distribution(
+    daily: DataFrame, days: int = 30, as_of=None, keys: Sequence[str] = ("city_name",)
+) -> DataFrame:
+    """Days per city name (or ``keys``) and condition in the trailing window; rows
+    with a NULL key or condition are left out."""
+    keep = F.col("weather_condition").isNotNull()
+    for k in keys:
+        keep = keep & F.col(k).isNotNull()
+    rows = trailing_days(daily, days, as_of).where(keep)
+    return rows.groupBy(*keys, "weather_condition").agg(F.count(F.lit(1)).alias("days"))
 
 
 MONTH_COLUMNS = [f"m{m:02d}" for m in range(1, 13)]

@@ -13,10 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from cirrus.functions.time import ts_literal
-from cirrus.operators.ingest import explode_climate, explode_forecast, flatten_current
+from cirrus.operators.ingest import (
+    check_current, check_forecast, explode_climate, explode_forecast, flatten_current,
+)
 from cirrus.operators.rollups import daily_summary, temperature_trends, weather_patterns
 from cirrus.sources.responses import accept_responses, source_current, source_forecast
 from cirrus.plans.warehouse import Warehouse
@@ -83,18 +86,26 @@ def ingest_current_observations(wh: Warehouse, responses: DataFrame, run_time=No
     """Validate and flatten current-weather responses, quarantine the bad ones and merge
     the rows into ``weather_current`` (only the dates present in the batch are
     rewritten; the latest fetch of a reading wins).  Returns the quarantined rows."""
-    rows, rejected = flatten_current(responses)
-    wh.upsert("quarantine", rejected.withColumn("ingested_at", ts_literal(run_time)), latest_by=["ingested_at"])
-    wh.upsert("weather_current", rows, latest_by=["extracted_at"])
+    checked = check_current(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, rejected = flatten_current(responses, checked)
+        wh.upsert("quarantine", rejected.withColumn("ingested_at", ts_literal(run_time)), latest_by=["ingested_at"])
+        wh.upsert("weather_current", rows, latest_by=["extracted_at"])
+    finally:
+        checked.unpersist()
     return rejected
 
 
 def ingest_forecasts(wh: Warehouse, responses: DataFrame, run_time=None) -> DataFrame:
     """Validate forecast responses (a bad step rejects its whole response), explode the
     rest into steps and merge them into ``weather_forecast`` by forecast key."""
-    steps, rejected = explode_forecast(responses)
-    wh.upsert("quarantine", rejected.withColumn("ingested_at", ts_literal(run_time)), latest_by=["ingested_at"])
-    wh.upsert("weather_forecast", steps, latest_by=["extracted_at"])
+    checked = check_forecast(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        steps, rejected = explode_forecast(responses, checked)
+        wh.upsert("quarantine", rejected.withColumn("ingested_at", ts_literal(run_time)), latest_by=["ingested_at"])
+        wh.upsert("weather_forecast", steps, latest_by=["extracted_at"])
+    finally:
+        checked.unpersist()
     return rejected
 
 
@@ -123,14 +134,14 @@ def weather_ingestion_run(
         batch = responses
     batch = batch.persist()
     try:
-        bad_current = ingest_current_observations(wh, batch, as_of)
-        bad_forecast = ingest_forecasts(wh, batch, as_of)
+        ingest_current_observations(wh, batch, as_of)
+        ingest_forecasts(wh, batch, as_of)
         since = batch.agg(F.min("fetched_at")).first()[0]
         touched = rollup_touched_days(wh, since=since, as_of=as_of) if since is not None else []
         report = [
             ("responses_failed", failed.count()),
             ("responses_accepted", accepted.count()),
-            ("quarantined", bad_current.count() + bad_forecast.count()),
+            ("quarantined", wh.read("quarantine").count()),
             ("days_rolled_up", len(touched)),
             ("weather_current_rows", wh.read("weather_current").count()),
             ("weather_forecast_rows", wh.read("weather_forecast").count()),

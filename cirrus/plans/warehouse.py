@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -226,15 +227,21 @@ class Warehouse:
                 merged = replace_by_key(stored, new, spec.key)
             self.replace(table, merged)
             return
-        touched = self._touched(spec, new)
-        if not touched:
-            return
-        old = self.read_partitions(table, touched)
-        if latest_by is not None:
-            merged = latest_per_key(old.unionByName(new), list(spec.key), latest_by)
-        else:
-            merged = replace_by_key(old, new, spec.key)
-        staged, staging = self._staged(spec, merged)
+        # The batch is used twice (its partition values, then the merge); keep it rather
+        # than recompute it (for ingestion that would parse every payload again).
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = self._touched(spec, new)
+            if not touched:
+                return
+            old = self.read_partitions(table, touched)
+            if latest_by is not None:
+                merged = latest_per_key(old.unionByName(new), list(spec.key), latest_by)
+            else:
+                merged = replace_by_key(old, new, spec.key)
+            staged, staging = self._staged(spec, merged)
+        finally:
+            new.unpersist()
         self._publish(spec, staged, staging, "overwrite", "dynamic")
 
     def append(self, table: str, batch: DataFrame, on_conflict: str = "ignore",

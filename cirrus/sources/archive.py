@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cirrus.functions.json import is_json
+from cirrus.session import scratch_path
 
 ARCHIVED = (
     ("openweathermap", "weather", "current_weather"),
@@ -44,11 +45,28 @@ def sink_raw_json(responses: DataFrame, path: str) -> DataFrame:
     ``kind=<kind>/ingest_date=<date>``; returns the archived rows.
 
     Records are JSON Lines (``response_id``, ``file_name``, ``body`` as text), so one
-    file holds many payloads instead of one tiny file per call.
+    file holds many payloads instead of one tiny file per call.  Archiving the same
+    responses again changes nothing: the folders a batch touches are rebuilt from
+    their stored records and the batch, one record per ``response_id``, and only
+    those folders are replaced.
     """
+    spark = responses.sparkSession
     rows = archive_rows(responses)
-    (rows.repartition("kind", "ingest_date")
-         .write.mode("append").partitionBy("kind", "ingest_date").json(path))
+    merged = rows
+    if _exists(spark, path):
+        touched = rows.select("kind", "ingest_date").distinct()
+        stored = read_raw_archive(spark, path).join(touched, ["kind", "ingest_date"], "left_semi")
+        merged = stored.unionByName(rows)
+    merged = merged.dropDuplicates(["response_id"])
+    staging = scratch_path(spark, "archive-staging")
+    merged.write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    # Range on (kind, date, id): each task writes a contiguous slice, so a busy day is
+    # split over several tasks and a folder still gets few files.
+    (staged.repartitionByRange("kind", "ingest_date", "response_id")
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("kind", "ingest_date").json(path))
+    _delete_own(spark, staging)
     return rows
 
 
@@ -60,6 +78,13 @@ def read_raw_archive(spark: SparkSession, path: str) -> DataFrame:
 SCANNED = StructType([StructField("file_name", StringType(), True), StructField("document", StringType(), True)])
 
 
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder created by this module in the same call."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cirrus.functions.time import ts_literal
-from cirrus.operators.ingest import explode_forecast, flatten_current
 from cirrus.operators.rollups import daily_summary
+from cirrus.plans import jobs
 from cirrus.plans.warehouse import Warehouse
 from cirrus.schemas import RESPONSES, WEATHER_CURRENT
 
@@ -42,16 +41,8 @@ def _start(df: DataFrame, handler, checkpoint: str, name: str, trigger: dict | N
 def ingest_batch(wh: Warehouse, responses: DataFrame, run_time: dt.datetime | str | None = None) -> None:
     """One batch of landed responses into the raw tables (used by the stream and the
     hourly job): quarantine the bad ones, merge observations and forecast steps."""
-    responses = responses.persist()
-    try:
-        observations, bad_current = flatten_current(responses)
-        steps, bad_forecast = explode_forecast(responses)
-        rejected = bad_current.unionByName(bad_forecast).withColumn("ingested_at", ts_literal(run_time))
-        wh.upsert("quarantine", rejected, latest_by=["ingested_at"])
-        wh.upsert("weather_current", observations, latest_by=["extracted_at"])
-        wh.upsert("weather_forecast", steps, latest_by=["extracted_at"])
-    finally:
-        responses.unpersist()
+    jobs.ingest_current_observations(wh, responses, run_time)
+    jobs.ingest_forecasts(wh, responses, run_time)
 
 
 def stream_ingest(

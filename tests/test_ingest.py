@@ -111,3 +111,22 @@ def test_station_records_and_malformed_item_fails(spark):
     bad = spark.createDataFrame([(3, "noaa_cdo", "data", {}, broken, None, T0)], RESPONSES)
     with pytest.raises(Exception):
         explode_climate(bad).collect()
+
+
+def test_raw_archive_is_idempotent(spark):
+    from cirrus.session import scratch_path
+    from cirrus.sources.archive import read_raw_archive, sink_raw_json
+
+    df = responses(spark, [
+        ("openweathermap", "weather", current_body(), None),
+        ("openweathermap", "forecast", forecast_body([step(1737385200)]), None),
+        ("openweathermap", "weather", None, "failed (made up)"),
+    ])
+    path = scratch_path(spark, "test-archive")
+    sink_raw_json(df, path)
+    sink_raw_json(df, path)
+    stored = read_raw_archive(spark, path).collect()
+    assert sorted(r.response_id for r in stored) == [0, 1]
+    by_id = {r.response_id: r for r in stored}
+    assert by_id[0].body == current_body() and by_id[0].kind == "current_weather"
+    assert by_id[0].file_name == "current_weather_Testford_20250120_100000.json"
