@@ -38,15 +38,23 @@ def rollup_touched_days(
     since: dt.datetime | str | None = None,
     as_of: dt.datetime | str | None = None,
     run_time=None,
+    dates: list[str] | None = None,
 ) -> list[str]:
     """Recompute the daily rows of every UTC date holding a reading fetched at or after
     ``since`` (default ``as_of`` − 24 h) and upsert them; returns the dates touched.
 
     Late readings count: a date is recomputed from all of its readings, however late
-    they were fetched.  Only the touched dates' observations are read.
+    they were fetched.  Only the touched dates' observations are read.  A caller that
+    just merged a batch passes the ``dates`` it rewrote, which skips the search.
     """
     as_of = resolve_as_of(as_of)
     since = as_of - dt.timedelta(hours=24) if since is None else resolve_as_of(since)
+    if dates is not None and observations is None:
+        if not dates:
+            return []
+        touched = wh.read_partitions("weather_current", dates).drop("obs_date")
+        wh.upsert("weather_daily", daily_summary(touched, run_time if run_time is not None else as_of))
+        return sorted(dates)
     if observations is None:
         obs = wh.read("weather_current", with_partition=True)
         day_of = F.col("obs_date")
@@ -68,45 +76,52 @@ def rollup_touched_days(
     return sorted(dates)
 
 
-def refresh_trends(wh: Warehouse, as_of=None, days: int = 90, run_time=None, whole_months: bool = False) -> None:
-    """Upsert the monthly trend rows of the trailing window; other months survive."""
-    trends = temperature_trends(
-        wh.read("weather_daily"), as_of, days, run_time if run_time is not None else as_of, whole_months)
+def refresh_trends(
+    wh: Warehouse, as_of=None, days: int = 90, run_time=None, whole_months: bool = False,
+    daily: DataFrame | None = None,
+) -> None:
+    """Upsert the monthly trend rows of the trailing window; other months survive.
+    The daily rows come from the warehouse unless ``daily`` is given."""
+    daily = wh.read("weather_daily") if daily is None else daily
+    trends = temperature_trends(daily, as_of, days, run_time if run_time is not None else as_of, whole_months)
     wh.upsert("temperature_trends", trends)
 
 
-def refresh_patterns(wh: Warehouse, as_of=None, days: int = 365, run_time=None) -> None:
+def refresh_patterns(
+    wh: Warehouse, as_of=None, days: int = 365, run_time=None, daily: DataFrame | None = None,
+) -> None:
     """Replace the whole pattern table with the trailing year's condition counts."""
-    patterns = weather_patterns(wh.read("weather_daily"), as_of, days, run_time if run_time is not None else as_of)
+    daily = wh.read("weather_daily") if daily is None else daily
+    patterns = weather_patterns(daily, as_of, days, run_time if run_time is not None else as_of)
     wh.replace("weather_patterns", patterns, reads_target=False)
 
 
 # ------------------------------------------------------------------ ingestion
-def ingest_current_observations(wh: Warehouse, responses: DataFrame, run_time=None) -> DataFrame:
+def ingest_current_observations(wh: Warehouse, responses: DataFrame, run_time=None) -> list[str]:
     """Validate and flatten current-weather responses, quarantine the bad ones and merge
     the rows into ``weather_current`` (only the dates present in the batch are
-    rewritten; the latest fetch of a reading wins).  Returns the quarantined rows."""
+    rewritten; the latest fetch of a reading wins).  Returns the dates rewritten."""
     checked = check_current(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows, rejected = flatten_current(responses, checked)
         wh.upsert("quarantine", rejected.withColumn("ingested_at", ts_literal(run_time)), latest_by=["ingested_at"])
-        wh.upsert("weather_current", rows, latest_by=["extracted_at"])
+        dates = wh.upsert("weather_current", rows, latest_by=["extracted_at"])
     finally:
         checked.unpersist()
-    return rejected
+    return dates
 
 
-def ingest_forecasts(wh: Warehouse, responses: DataFrame, run_time=None) -> DataFrame:
+def ingest_forecasts(wh: Warehouse, responses: DataFrame, run_time=None) -> list[str]:
     """Validate forecast responses (a bad step rejects its whole response), explode the
     rest into steps and merge them into ``weather_forecast`` by forecast key."""
     checked = check_forecast(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         steps, rejected = explode_forecast(responses, checked)
         wh.upsert("quarantine", rejected.withColumn("ingested_at", ts_literal(run_time)), latest_by=["ingested_at"])
-        wh.upsert("weather_forecast", steps, latest_by=["extracted_at"])
+        dates = wh.upsert("weather_forecast", steps, latest_by=["extracted_at"])
     finally:
         checked.unpersist()
-    return rejected
+    return dates
 
 
 def ingest_climate(wh: Warehouse, responses: DataFrame) -> None:
@@ -134,10 +149,9 @@ def weather_ingestion_run(
         batch = responses
     batch = batch.persist()
     try:
-        ingest_current_observations(wh, batch, as_of)
+        dates = ingest_current_observations(wh, batch, as_of)
         ingest_forecasts(wh, batch, as_of)
-        since = batch.agg(F.min("fetched_at")).first()[0]
-        touched = rollup_touched_days(wh, since=since, as_of=as_of) if since is not None else []
+        touched = rollup_touched_days(wh, as_of=as_of, dates=dates)
         report = [
             ("responses_failed", failed.count()),
             ("responses_accepted", accepted.count()),
@@ -152,12 +166,12 @@ def weather_ingestion_run(
     return wh.spark.createDataFrame(report, "step string, rows long")
 
 
-def climate_analysis_run(wh: Warehouse, responses: DataFrame, as_of=None) -> DataFrame:
+def climate_analysis_run(wh: Warehouse, responses: DataFrame, as_of=None, daily: DataFrame | None = None) -> DataFrame:
     """The daily job: load landed station records, upsert the monthly trends of the
     last 90 days and replace the condition pattern table.  Returns row counts."""
     ingest_climate(wh, responses)
-    refresh_trends(wh, as_of)
-    refresh_patterns(wh, as_of)
+    refresh_trends(wh, as_of, daily=daily)
+    refresh_patterns(wh, as_of, daily=daily)
     report = [
         ("climate_data_rows", wh.read("climate_data").count()),
         ("temperature_trends_rows", wh.read("temperature_trends").count()),

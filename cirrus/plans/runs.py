@@ -53,14 +53,14 @@ def daily_rollup_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = working_warehouse(spark, tables_dir, seed=("weather_daily", "temperature_trends"))
-    jobs.refresh_trends(wh, AS_OF)
+    wh = working_warehouse(spark, tables_dir, seed=("temperature_trends",))
+    jobs.refresh_trends(wh, AS_OF, daily=Snapshot(spark, tables_dir).weather_daily)
     return wh.read("temperature_trends")
 
 
 def refresh_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = working_warehouse(spark, tables_dir, seed=("weather_daily",))
-    jobs.refresh_patterns(wh, AS_OF)
+    wh = working_warehouse(spark, tables_dir)
+    jobs.refresh_patterns(wh, AS_OF, daily=Snapshot(spark, tables_dir).weather_daily)
     return wh.read("weather_patterns")
 
 
@@ -182,8 +182,8 @@ def weather_ingestion_run(spark, tables_dir):
 
 def climate_analysis_run(spark, tables_dir):
     snap = Snapshot(spark, tables_dir)
-    wh = working_warehouse(spark, tables_dir, seed=("climate_data", "weather_daily", "temperature_trends"))
-    return jobs.climate_analysis_run(wh, snap.responses, AS_OF)
+    wh = working_warehouse(spark, tables_dir, seed=("climate_data", "temperature_trends"))
+    return jobs.climate_analysis_run(wh, snap.responses, AS_OF, daily=snap.weather_daily)
 
 
 def compact_observations(spark, tables_dir):

@@ -209,8 +209,9 @@ class Warehouse:
         table: str,
         batch: DataFrame,
         latest_by: Sequence[str | Column] | None = None,
-    ) -> None:
-        """Insert the batch's rows or replace stored rows with the same key.
+    ) -> list[str]:
+        """Insert the batch's rows or replace stored rows with the same key; returns the
+        partition values rewritten (empty for an unpartitioned table).
 
         With ``latest_by`` (raw tables) stored and new versions compete together and the
         greatest ``latest_by`` wins, so an old batch replayed late cannot overwrite a
@@ -226,14 +227,14 @@ class Warehouse:
             else:
                 merged = replace_by_key(stored, new, spec.key)
             self.replace(table, merged)
-            return
+            return []
         # The batch is used twice (its partition values, then the merge); keep it rather
         # than recompute it (for ingestion that would parse every payload again).
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = self._touched(spec, new)
             if not touched:
-                return
+                return []
             old = self.read_partitions(table, touched)
             if latest_by is not None:
                 merged = latest_per_key(old.unionByName(new), list(spec.key), latest_by)
@@ -243,6 +244,7 @@ class Warehouse:
         finally:
             new.unpersist()
         self._publish(spec, staged, staging, "overwrite", "dynamic")
+        return sorted(touched)
 
     def append(self, table: str, batch: DataFrame, on_conflict: str = "ignore",
                latest_by: Sequence[str | Column] = ("extracted_at",)) -> DataFrame:

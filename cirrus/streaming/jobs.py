@@ -60,16 +60,11 @@ def stream_ingest(
 def rollup_batch(wh: Warehouse, observations: DataFrame, run_time=None) -> None:
     """Merge a batch of raw observations, then recompute every UTC date it touches
     from all readings stored so far (late rows included) and upsert those days."""
-    observations = observations.persist()
-    try:
-        dates = [r[0] for r in observations.select(F.to_date("dt").cast("string")).distinct().collect()]
-        if not dates:
-            return
-        wh.upsert("weather_current", observations, latest_by=["extracted_at"])
-        stored = wh.read_partitions("weather_current", dates)
-        wh.upsert("weather_daily", daily_summary(stored.drop("obs_date"), run_time, deduplicate=False))
-    finally:
-        observations.unpersist()
+    dates = wh.upsert("weather_current", observations, latest_by=["extracted_at"])
+    if not dates:
+        return
+    stored = wh.read_partitions("weather_current", dates).drop("obs_date")
+    wh.upsert("weather_daily", daily_summary(stored, run_time, deduplicate=False))
 
 
 def stream_daily_rollup(
