@@ -124,6 +124,25 @@ def ingest_forecasts(wh: Warehouse, responses: DataFrame, run_time=None) -> list
     return dates
 
 
+def ingest_weather_batch(wh: Warehouse, responses: DataFrame, run_time=None) -> list[str]:
+    """One batch of landed current and forecast responses into the raw tables: parse
+    each kind once, quarantine the rejects of both in one write, then merge the
+    observations and forecast steps.  Returns the observation dates rewritten."""
+    current = check_current(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    forecast = check_forecast(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, bad_current = flatten_current(responses, current)
+        steps, bad_forecast = explode_forecast(responses, forecast)
+        rejected = bad_current.unionByName(bad_forecast).withColumn("ingested_at", ts_literal(run_time))
+        wh.upsert("quarantine", rejected, latest_by=["ingested_at"])
+        dates = wh.upsert("weather_current", rows, latest_by=["extracted_at"])
+        wh.upsert("weather_forecast", steps, latest_by=["extracted_at"])
+    finally:
+        current.unpersist()
+        forecast.unpersist()
+    return dates
+
+
 def ingest_climate(wh: Warehouse, responses: DataFrame) -> None:
     """Turn station-data responses into daily records and merge them by record key.
     A malformed item fails the job before anything is written."""
@@ -149,8 +168,7 @@ def weather_ingestion_run(
         batch = responses
     batch = batch.persist()
     try:
-        dates = ingest_current_observations(wh, batch, as_of)
-        ingest_forecasts(wh, batch, as_of)
+        dates = ingest_weather_batch(wh, batch, as_of)
         touched = rollup_touched_days(wh, as_of=as_of, dates=dates)
         report = [
             ("responses_failed", failed.count()),

@@ -41,8 +41,7 @@ def _start(df: DataFrame, handler, checkpoint: str, name: str, trigger: dict | N
 def ingest_batch(wh: Warehouse, responses: DataFrame, run_time: dt.datetime | str | None = None) -> None:
     """One batch of landed responses into the raw tables (used by the stream and the
     hourly job): quarantine the bad ones, merge observations and forecast steps."""
-    jobs.ingest_current_observations(wh, responses, run_time)
-    jobs.ingest_forecasts(wh, responses, run_time)
+    jobs.ingest_weather_batch(wh, responses, run_time)
 
 
 def stream_ingest(
