@@ -32,12 +32,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    The session's setting is used as given.  Only when none is set (a local test
-    session) a fresh folder is created and registered.
+    The session's setting is used as given.  Only a local session without one gets a
+    fresh folder of its own; on a cluster a machine-local folder would be invisible
+    to the executors, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="cirrus-checkpoints-")
         sc.setCheckpointDir(root)
     elif not sc.getCheckpointDir():

@@ -10,8 +10,12 @@ from cirrus.operators.versions import readings
 from cirrus.sources.tables import Snapshot
 
 
-def test_quantiles_within_one_percent_rank(spark, sf001):
-    obs = Snapshot(spark, sf001).weather_current
+import pytest
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_within_one_percent_rank(spark, data_root, folder):
+    obs = Snapshot(spark, f"{data_root}/{folder}").weather_current
     got = {r.id: r for r in approx_temperature_quantiles(obs).collect()}
     temps = {}
     for r in readings(obs).where("temperature IS NOT NULL").select("id", "temperature").collect():
@@ -24,7 +28,7 @@ def test_quantiles_within_one_percent_rank(spark, sf001):
         for q, v in ((0.1, got[i].p10), (0.5, got[i].p50), (0.9, got[i].p90)):
             exact = max(1, math.ceil(q * n))
             positions = [k + 1 for k, x in enumerate(values) if x == v]
-            assert positions and min(abs(p - exact) for p in positions) <= max(0.01 * n, 1), (i, q)
+            assert positions and min(abs(p - exact) for p in positions) <= 0.01 * n, (i, q, n)
 
 
 def test_active_cities_close_to_exact(spark, sf001):
