@@ -10,7 +10,7 @@ from cirrus.session import resolve_as_of
 
 
 def ts_literal(value: dt.datetime | str | None) -> Column:
-    """A timestamp literal for a UTC instant (None means the default reference instant)."""
+    """A timestamp literal for a UTC instant (None means the default as-of instant)."""
     value = resolve_as_of(value)
     return F.to_timestamp(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))
 
@@ -25,7 +25,7 @@ def date_literal(value: dt.date | dt.datetime | str | None) -> Column:
 
 
 def window_start(as_of: dt.datetime | str | None, days: int) -> Column:
-    """First date of a trailing window: the reference date minus ``days`` (inclusive)."""
+    """First date of a trailing window: the as-of date minus ``days`` (inclusive)."""
     return F.date_sub(date_literal(as_of), days)
 
 

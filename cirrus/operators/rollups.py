@@ -20,7 +20,7 @@ TREND_KEY = ("city_name", "country_code", "year", "month")
 
 
 def _run_time(run_time: dt.datetime | str | None) -> Column:
-    """The job's run instant; defaults to the reference instant so replays are identical."""
+    """The job's run instant; defaults to the as-of instant so replays are identical."""
     return ts_literal(run_time)
 
 
@@ -69,7 +69,7 @@ def daily_summary(
 
 
 def trailing_days(df: DataFrame, days: int, as_of=None, column: str = "date") -> DataFrame:
-    """Rows dated on or after the reference date minus ``days``; no upper bound."""
+    """Rows dated on or after the as-of date minus ``days``; no upper bound."""
     return df.where(F.col(column) >= window_start(as_of, days))
 
 

@@ -1,6 +1,6 @@
 """Dashboard views over the raw, clean and analytics tables.
 
-Each view is a pure function of DataFrames with an explicit reference instant
+Each view is a pure function of DataFrames with an explicit as-of instant
 ``as_of``; the caller decides when to collect.  Where the dashboard keys a view by city
 name alone, countries with the same city name are deliberately merged.
 """

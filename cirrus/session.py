@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# The reference instant every relative window is measured from unless a caller passes one.
+# The as-of instant every relative window is measured from unless a caller passes one.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 20, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 SESSION_SETTINGS = {
@@ -54,7 +54,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def resolve_as_of(as_of: dt.datetime | str | None) -> dt.datetime:
-    """A UTC datetime for the reference instant (naive values are read as UTC)."""
+    """A UTC datetime for the as-of instant (naive values are read as UTC)."""
     if as_of is None:
         return DEFAULT_AS_OF
     if isinstance(as_of, str):
