@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cirrus.functions.numeric import count_when, round_half_even_int
-from cirrus.functions.time import date_literal, ts_literal, window_start
+from cirrus.functions.time import ts_literal, window_start
 from cirrus.operators.versions import readings
 from cirrus.schemas import TEMPERATURE_TRENDS, WEATHER_DAILY, WEATHER_PATTERNS, conform
 
@@ -151,13 +151,12 @@ def weather_patterns(
 
 
 def touched_dates(observations: DataFrame, since: Column) -> DataFrame:
-    """UTC dates of readings fetched at or after ``since`` (one row per date)."""
-    return (
-        readings(observations)
-        .where(F.col("extracted_at") >= since)
-        .select(F.to_date("dt").alias("date"))
-        .distinct()
-    )
+    """UTC dates of readings fetched at or after ``since`` (one row per date).
+
+    A reading's counted version is its latest fetch, so it was fetched at or after
+    ``since`` exactly when some stored version was: no version resolution needed.
+    """
+    return observations.where(F.col("extracted_at") >= since).select(F.to_date("dt").alias("date")).distinct()
 
 
 def replace_by_key(stored: DataFrame, fresh: DataFrame, keys) -> DataFrame:
@@ -172,5 +171,5 @@ def replace_by_key(stored: DataFrame, fresh: DataFrame, keys) -> DataFrame:
 
 __all__ = [
     "DAILY_KEY", "TREND_KEY", "daily_summary", "city_baseline", "trailing_days", "temperature_trends",
-    "weather_patterns", "touched_dates", "replace_by_key", "date_literal",
+    "weather_patterns", "touched_dates", "replace_by_key",
 ]

@@ -20,7 +20,7 @@ from cirrus.functions.time import ts_literal
 from cirrus.operators.ingest import (
     check_current, check_forecast, explode_climate, explode_forecast, flatten_current,
 )
-from cirrus.operators.rollups import daily_summary, temperature_trends, weather_patterns
+from cirrus.operators.rollups import daily_summary, temperature_trends, touched_dates, weather_patterns
 from cirrus.sources.responses import accept_responses, source_current, source_forecast
 from cirrus.plans.warehouse import Warehouse
 from cirrus.session import resolve_as_of
@@ -61,11 +61,8 @@ def rollup_touched_days(
     else:
         obs = observations
         day_of = F.to_date("dt").cast("string")
-    # A reading's counted version is its latest fetch, so the reading was fetched at or
-    # after ``since`` exactly when any of its versions was: no need to resolve versions.
-    fresh = obs.where(F.col("extracted_at") >= ts_literal(since))
     # One value per touched day: bounded by the days a fetch window spans.
-    dates = [r[0] for r in fresh.select(F.to_date("dt").cast("string")).distinct().collect()]
+    dates = [r[0].isoformat() for r in touched_dates(obs, ts_literal(since)).collect()]
     if not dates:
         return []
     if observations is None:
