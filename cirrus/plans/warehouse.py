@@ -11,6 +11,7 @@ Parquet has no constraints and no MERGE, so keys are enforced by the writers her
   the staged files rather than the partitions being replaced; the staged rows then
   replace the touched partitions with a dynamic partition overwrite;
 * ``replace`` overwrites the whole table (an empty result empties it);
+* ``rewrite_partitions`` rebuilds every partition keeping one version per key;
 * ``drop_partitions_before`` rewrites the table without its expired partitions.
 
 Every step can be re-run: the same batch merged twice gives the same table.
@@ -26,11 +27,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cirrus.operators.rollups import replace_by_key
 from cirrus.operators.versions import latest_per_key
-from cirrus.schemas import LAYERS, SERVING_TABLES, TableSpec, conform
+from cirrus.schemas import SERVING_TABLES, TableSpec, conform
 from cirrus.schemas import TABLES as WAREHOUSE_TABLES
+from cirrus.session import configure, scratch_path
 
+# The six warehouse tables plus the tables the streaming and ingestion jobs keep.
 TABLES = {**WAREHOUSE_TABLES, **SERVING_TABLES}
-from cirrus.session import configure, scratch_path
 
 
 class KeyConflictError(RuntimeError):
@@ -106,9 +108,9 @@ class Warehouse:
 
     # ---------------------------------------------------------------- DDL
     def create_tables(self) -> list[str]:
-        """Create the three layers and six tables if absent (idempotent).
+        """Create the three layer folders and six tables if absent (idempotent).
 
-        Returns the qualified names of tables created by this call.
+        Returns the qualified names (``layer.table``) of tables created by this call.
         """
         created = []
         for name, spec in WAREHOUSE_TABLES.items():
@@ -117,8 +119,6 @@ class Warehouse:
             empty = self.spark.createDataFrame([], spec.schema)
             self._write(spec, spec.with_partition(empty), self.path(name), "overwrite")
             created.append(spec.qualified_name)
-        for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         return created
 
     def register(self) -> None:
