@@ -45,3 +45,9 @@ def test_trend_plan_pushes_the_window_and_prunes_columns(spark, sf001):
 def test_version_resolution_does_not_read_unused_columns(spark, sf001):
     text = plan_text(runs.data_quality_checks(spark, sf001))
     assert "raw_json" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("name", READ_QUERIES)
+def test_read_queries_run_on_nulls_and_repeated_keys(spark, data_root, name):
+    df = getattr(runs, name)(spark, f"{data_root}/odd")
+    assert df.count() >= 0
