@@ -202,8 +202,9 @@ def compact_observations(wh: Warehouse) -> None:
 
 
 def retention_purge(wh: Warehouse, keep_days: int = 730, as_of=None) -> str:
-    """Drop whole UTC days of observations before ``as_of``'s date − ``keep_days``;
-    returns the first kept date."""
+    """Drop whole UTC days of observations before ``as_of``'s date − ``keep_days``
+    (each expired day partition is cleared; kept days are not rewritten); returns the
+    first kept date."""
     first_kept = (resolve_as_of(as_of).date() - dt.timedelta(days=keep_days)).isoformat()
     wh.drop_partitions_before("weather_current", first_kept)
     return first_kept

@@ -12,13 +12,15 @@ Parquet has no constraints and no MERGE, so keys are enforced by the writers her
   replace the touched partitions with a dynamic partition overwrite;
 * ``replace`` overwrites the whole table (an empty result empties it);
 * ``rewrite_partitions`` rebuilds every partition keeping one version per key;
-* ``drop_partitions_before`` rewrites the table without its expired partitions.
+* ``drop_partitions_before`` clears expired partitions one by one (Spark's static
+  partition overwrite), leaving every other partition untouched.
 
 Every step can be re-run: the same batch merged twice gives the same table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -289,13 +291,35 @@ class Warehouse:
         staged, staging = self._staged(spec, merged)
         self._publish(spec, staged, staging, "overwrite", "dynamic")
 
-    def drop_partitions_before(self, table: str, first_kept: str) -> None:
+    def drop_partitions_before(self, table: str, first_kept: str) -> list[str]:
         """Remove every partition whose value sorts before ``first_kept``; rows of kept
-        partitions are unchanged."""
+        partitions are not touched.  Returns the partition values removed.
+
+        Each expired partition is overwritten with no rows through a static
+        ``INSERT OVERWRITE ... PARTITION`` on a temporary external catalog table over
+        the table's folder: Spark clears only that partition, so the cost follows the
+        number of expired days, not the size of the table.  Dropping the temporary
+        table leaves the data in place.
+        """
         spec = TABLES[table]
-        kept = self.read(table, with_partition=True).where(F.col(spec.partition_column) >= first_kept)
-        staged, staging = self._staged(spec, kept)
-        self._publish(spec, staged, staging, "overwrite", "static")
+        expired = sorted(v for v in self._stored_partitions(table) if v < first_kept)
+        if not expired:
+            return []
+        name = f"cirrus_retention_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._stored_schema(spec).fields)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in spec.schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{spec.partition_column}`) "
+            f"LOCATION '{self.path(table)}'")
+        try:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            for value in expired:
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {name} PARTITION (`{spec.partition_column}` = '{value}') "
+                    f"SELECT {nothing} WHERE false")
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        return expired
 
     # ---------------------------------------------------------------- SQL
     def sql(self, query: str, args: dict | None = None) -> DataFrame:

@@ -41,3 +41,12 @@ def test_weather_ingestion_run_merges_tracked_responses_and_rolls_up_their_days(
     assert_frames_close(rolled, want)
     assert report["days_rolled_up"] == len(days)
     assert report["weather_daily_rows"] == wh.read("weather_daily").count()
+
+
+def test_retention_purge_removes_whole_expired_days_only(spark, sf001):
+    wh = runs.working_warehouse(spark, sf001, seed=("weather_current",))
+    first_kept = jobs.retention_purge(wh, 300, runs.AS_OF)
+    stored = Snapshot(spark, sf001).weather_current
+    want = stored.where(F.to_date("dt") >= F.lit(first_kept).cast("date"))
+    assert_frames_close(wh.read("weather_current"), want)
+    assert all(v >= first_kept for v in wh._stored_partitions("weather_current"))
