@@ -195,10 +195,11 @@ def climate_analysis_run(wh: Warehouse, responses: DataFrame, as_of=None, daily:
     return wh.spark.createDataFrame(report, "step string, rows long")
 
 
-def compact_observations(wh: Warehouse) -> None:
+def compact_observations(wh: Warehouse, bytes_per_pass: int | None = 64 << 30) -> int:
     """Rewrite ``weather_current`` date by date keeping one row per reading (its latest
-    fetch).  Each day partition is rebuilt from its own rows only."""
-    wh.rewrite_partitions("weather_current", latest_by=["extracted_at"])
+    fetch).  Each day partition is rebuilt from its own rows only, consecutive days
+    together up to about ``bytes_per_pass`` of stored data.  Returns the number of passes."""
+    return wh.rewrite_partitions("weather_current", latest_by=["extracted_at"], bytes_per_pass=bytes_per_pass)
 
 
 def retention_purge(wh: Warehouse, keep_days: int = 730, as_of=None) -> str:

@@ -282,14 +282,44 @@ class Warehouse:
         self._publish(spec, staged, staging, "append", "static")
         return kept
 
-    def rewrite_partitions(self, table: str, latest_by: Sequence[str | Column]) -> None:
+    def _partition_bytes(self, table: str) -> list[tuple[str, int]]:
+        """(partition value, bytes on storage) for every partition, in value order."""
+        spec = TABLES[table]
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        out = []
+        for value in sorted(self._stored_partitions(table)):
+            folder = jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/{spec.partition_column}={value}")
+            out.append((value, int(fs.getContentSummary(folder).getLength())))
+        return out
+
+    def rewrite_partitions(
+        self, table: str, latest_by: Sequence[str | Column], bytes_per_pass: int | None = 64 << 30,
+    ) -> int:
         """Rebuild every partition from its own rows, keeping one row per key (the
-        greatest ``latest_by``).  Keys never span partitions, so no row moves."""
+        greatest ``latest_by``).  Keys never span partitions, so no row moves.
+
+        Consecutive partitions are rebuilt together up to about ``bytes_per_pass`` of
+        stored data per pass (None: one pass), which bounds the staged copy and what a
+        failure has to redo.  Returns the number of passes.
+        """
         spec = TABLES[table]
-        stored = self.read(table, with_partition=True)
-        merged = latest_per_key(stored, list(spec.key), latest_by)
-        staged, staging = self._staged(spec, merged)
-        self._publish(spec, staged, staging, "overwrite", "dynamic")
+        sized = self._partition_bytes(table)
+        chunks, current, total = [], [], 0
+        for value, size in sized:
+            if current and bytes_per_pass is not None and total + size > bytes_per_pass:
+                chunks.append(current)
+                current, total = [], 0
+            current.append(value)
+            total += size
+        if current:
+            chunks.append(current)
+        for chunk in chunks:
+            merged = latest_per_key(self.read_partitions(table, chunk), list(spec.key), latest_by)
+            staged, staging = self._staged(spec, merged)
+            self._publish(spec, staged, staging, "overwrite", "dynamic")
+        return len(chunks)
 
     def drop_partitions_before(self, table: str, first_kept: str) -> list[str]:
         """Remove every partition whose value sorts before ``first_kept``; rows of kept

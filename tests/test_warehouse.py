@@ -85,3 +85,13 @@ def test_drop_partitions_before_keeps_newer_days_whole(spark):
                                            (1, ts(3), ts(3, 1), 3.0)]))
     wh.drop_partitions_before("weather_current", "2025-01-02")
     assert [r.temperature for r in wh.read("weather_current").collect()] == [3.0]
+
+
+def test_rewrite_in_passes_keeps_one_version_per_key(spark):
+    wh = Warehouse(spark, scratch_path(spark, "test-wh"))
+    rows = [(1, ts(d), ts(d, 1), 1.0) for d in (1, 2, 3)] + [(1, ts(d), ts(d, 2), 2.0) for d in (1, 2, 3)]
+    wh.load("weather_current", obs(spark, rows))
+    passes = wh.rewrite_partitions("weather_current", ["extracted_at"], bytes_per_pass=1)
+    assert passes == 3
+    got = sorted((r.dt.day, r.temperature) for r in wh.read("weather_current").collect())
+    assert got == [(1, 2.0), (2, 2.0), (3, 2.0)]
