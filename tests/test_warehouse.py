@@ -95,3 +95,11 @@ def test_rewrite_in_passes_keeps_one_version_per_key(spark):
     assert passes == 3
     got = sorted((r.dt.day, r.temperature) for r in wh.read("weather_current").collect())
     assert got == [(1, 2.0), (2, 2.0), (3, 2.0)]
+
+
+def test_sql_runs_over_registered_tables(spark):
+    wh = Warehouse(spark, scratch_path(spark, "test-wh"))
+    wh.load("weather_current", obs(spark, [(1, ts(1), ts(1, 1), 1.0), (2, ts(2), ts(2, 1), 3.0)]))
+    got = wh.sql("SELECT count(*) AS n, max(temperature) AS t FROM raw_weather_current WHERE id >= :low", {"low": 1}).first()
+    assert (got.n, got.t) == (2, 3.0)
+    assert wh.sql("SELECT count(*) AS n FROM temperature_trends").first().n == 0
