@@ -21,7 +21,8 @@ from cirrus.operators.ingest import (
     check_current, check_forecast, explode_climate, explode_forecast, flatten_current,
 )
 from cirrus.operators.rollups import daily_summary, temperature_trends, touched_dates, weather_patterns
-from cirrus.sources.responses import accept_responses, source_current, source_forecast
+from cirrus.functions.json import is_json
+from cirrus.sources.responses import source_current, source_forecast
 from cirrus.plans.warehouse import Warehouse
 from cirrus.session import resolve_as_of
 
@@ -155,7 +156,8 @@ def weather_ingestion_run(
     Returns one row per step with the rows it produced.
     """
     as_of = resolve_as_of(as_of)
-    accepted, failed = accept_responses(responses)
+    ok = F.col("error").isNull() & is_json(F.col("body"))
+    counts = responses.agg(F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("failed")).first()
     if tracked_cities is not None:
         current = source_current(responses, tracked_cities).select("response_id")
         forecast = source_forecast(responses, tracked_cities).select("response_id")
@@ -168,8 +170,8 @@ def weather_ingestion_run(
         dates = ingest_weather_batch(wh, batch, as_of)
         touched = rollup_touched_days(wh, as_of=as_of, dates=dates)
         report = [
-            ("responses_failed", failed.count()),
-            ("responses_accepted", accepted.count()),
+            ("responses_failed", counts["failed"]),
+            ("responses_accepted", counts["accepted"]),
             ("quarantined", wh.read("quarantine").count()),
             ("days_rolled_up", len(touched)),
             ("weather_current_rows", wh.read("weather_current").count()),
