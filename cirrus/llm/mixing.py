@@ -94,16 +94,36 @@ def source_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     return found.drop("left")
 
 
+def measured(docs: DataFrame, key: str, text: str, source: str) -> DataFrame:
+    """Words, source and hash of each document, stored because every level reads them."""
+    return stored(
+        docs.select(F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"),
+                    n_words(F.col(text)).alias("size"), document_hash(F.col(key)).alias("hash")), "sizes")
+
+
+def times_taken(hash_: Column) -> Column:
+    """How often the mix takes a document of that hash, beside its source's threshold."""
+    return F.col("copies") + F.when(hash_ < F.col("threshold"), 1).otherwise(0)
+
+
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """``doc_id, size, source_size, target, taken`` for each row of ``docs``.
 
     ``size`` is the number of words and ``taken`` the words that the mix takes of the document,
     repeats counted.  A null text has no words.  Rows that share a key are taken together.
     """
-    sized = stored(
-        docs.select(F.col(key).alias("doc_id"), F.col(source).cast("string").alias("source"),
-                    n_words(F.col(text)).alias("size"), document_hash(F.col(key)).alias("hash")), "sizes")
+    sized = measured(docs, key, text, source)
     chosen = source_thresholds(sized, source_budgets(sized)).withColumnRenamed("source", "of")
-    times = F.col("copies") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
     return sized.join(chosen, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("size") * times_taken(F.col("hash"))).alias("taken"))
+
+
+def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The documents that the mix takes, with ``times_taken`` beside their own columns."""
+    sized = measured(docs, key, text, source)
+    chosen = source_thresholds(sized, source_budgets(sized)).select(
+        F.col("source").alias("_of"), "copies", "threshold")
+    own = docs.select(F.struct(*docs.columns).alias("_doc"))
+    taken = own.join(chosen, F.col(f"_doc.{source}").cast("string").eqNullSafe(F.col("_of"))).select(
+        "_doc", times_taken(document_hash(F.col(f"_doc.{key}"))).alias("_times")).where("_times > 0")
+    return taken.select("_doc.*", F.col("_times").alias("times_taken"))

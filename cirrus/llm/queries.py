@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cirrus.llm import (chat_format, decontaminate, license_scan, mixing, quality_rules, simhash, token_counts,
-                        url_filter, warc)
+from cirrus.llm import (chat_format, decontaminate, license_scan, mixing, quality_rules, repeats, simhash,
+                        token_counts, url_filter, warc)
 from cirrus.llm.batches import read_texts, stored
 from cirrus.session import scratch_path
 
@@ -34,6 +34,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_texts(spark, tables_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document earlier documents already have, and a digest of the rest."""
+    return repeats.repeated_passages(read_texts(spark, tables_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's counts and tokeniser figures, and whether it is kept."""
     docs = read_texts(spark, tables_dir, "documents").select("doc_id", "text", "lang")
