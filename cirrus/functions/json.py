@@ -9,8 +9,20 @@ CORRUPT = "_corrupt_record"
 
 
 def is_json(col: Column) -> Column:
-    """True when ``col`` holds one valid JSON value; NULL text is not JSON."""
-    return F.coalesce(F.try_parse_json(col).isNotNull(), F.lit(False))
+    """True when ``col`` holds one valid JSON value and nothing else; NULL text is not JSON.
+
+    The parser stops after the first value.  Text behind it can't stay unnoticed both inside
+    an array and inside an object.
+    """
+    def parses(before: str, after: str) -> Column:
+        return F.try_parse_json(F.concat(F.lit(before), col, F.lit(after))).isNotNull()
+
+    return F.coalesce(parses("[", "]") & parses('{"k":', "}"), F.lit(False))
+
+
+def json_type(col: Column, path: str) -> Column:
+    """The type of the JSON value at ``path`` (``STRING``, ``BIGINT``, ``ARRAY<...>``); NULL if absent."""
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(col), path, "variant"))
 
 
 def with_corrupt_column(schema: StructType) -> StructType:
@@ -23,5 +35,5 @@ def parse_strict(col: Column, schema: StructType) -> Column:
     a JSON object."""
     return F.from_json(
         col, with_corrupt_column(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"},
     )

@@ -37,3 +37,8 @@ def title_case(col: Column) -> Column:
 def one_decimal(col: Column) -> Column:
     """Fixed one-decimal text, rounding the stored double half to even, no grouping."""
     return F.regexp_replace(F.format_number(col, 1), ",", "")
+
+
+def thousands(col: Column) -> Column:
+    """A whole number with a comma between groups of three digits."""
+    return F.format_number(col, 0)

@@ -3,7 +3,7 @@ extremes and a wide daily view."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cirrus.functions.time import days_in_month
 from cirrus.operators.versions import station_records
@@ -72,3 +72,17 @@ def station_daily_pivot(climate: DataFrame) -> DataFrame:
         F.max("location_id").alias("location_id"),
         element("TMAX"), element("TMIN"), element("PRCP"), element("SNOW"),
     )
+
+
+def station_anomalies(climate: DataFrame, z_min: float = 3.0) -> DataFrame:
+    """Each record beside the normal of its station, element and calendar month; an anomaly lies
+    at least ``z_min`` standard deviations away.  Without spread there is no score."""
+    rows = station_records(climate).where(F.col("value").isNotNull())
+    usual = Window.partitionBy("station_id", "datatype", F.month("date"))
+    value = F.col("value")
+    return rows.select(
+        "record_id", "station_id", "datatype", "date", "value",
+        F.avg(value).over(usual).alias("normal_mean"), F.stddev_samp(value).over(usual).alias("normal_std"),
+        (F.min(value).over(usual) < F.max(value).over(usual)).alias("_varies"),
+    ).withColumn("z", F.when(F.col("_varies"), (value - F.col("normal_mean")) / F.col("normal_std"))).withColumn(
+        "anomaly", F.coalesce(F.abs("z") >= z_min, F.lit(False))).drop("_varies")

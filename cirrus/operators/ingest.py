@@ -21,9 +21,9 @@ from pyspark.sql.types import (
 )
 
 from cirrus.functions.arrays import first_element
-from cirrus.functions.json import CORRUPT, is_json, parse_strict
+from cirrus.functions.json import CORRUPT, is_json, json_type, parse_strict
 from cirrus.functions.time import epoch_to_timestamp
-from cirrus.schemas import CLIMATE_DATA, WEATHER_CURRENT, WEATHER_FORECAST, conform
+from cirrus.schemas import AIR_QUALITY, CLIMATE_DATA, WEATHER_CURRENT, WEATHER_FORECAST, conform
 
 
 def _struct(*fields: tuple[str, object]) -> StructType:
@@ -70,12 +70,28 @@ STEP_REQUIRED = (
 )
 
 
+REJECTED = ("response_id", "endpoint", "reason", "fetched_at")
+
+
 def _field(parent: Column, path: str) -> Column:
     for part in path.split("."):
         parent = parent.getField(part)
     return parent
 
 
+def _not_text(text: Column, *paths: str) -> Column:
+    """Whether a value at one of ``paths`` has a JSON type other than text; the parser would
+    turn it into text."""
+    wrong = [F.coalesce(json_type(text, path) != "STRING", F.lit(False)) for path in paths]
+    return F.array_contains(F.array(*wrong), True)
+
+
+def _odd_conditions(text: Column) -> Column:
+    """Whether an entry of the weather list has a name or description that is no text."""
+    kind = json_type(text, "$.weather")
+    return F.coalesce(kind.rlike(r"\b(main|description): (?!STRING|VOID)"), F.lit(False))
+
+
 def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     """The text of the first failing check, NULL when all pass."""
     return F.coalesce(*[F.when(failed, F.lit(reason)) for failed, reason in checks], F.lit(None).cast("string"))
@@ -95,6 +111,8 @@ def _checked_current(responses: DataFrame) -> DataFrame:
         (p.getField(CORRUPT).isNotNull(), "a field has the wrong JSON type or the body is not an object"),
     ]
     checks += [(_field(p, f).isNull(), f"missing {f}") for f in CURRENT_REQUIRED]
+    checks.append((_not_text(F.col("body"), "$.name", "$.sys.country") | _odd_conditions(F.col("body")),
+                   "a text field is no text"))
     checks.append((F.size(p.weather) == 0, "empty weather list"))
     return (
         _of(responses, "openweathermap", ("weather",))
@@ -113,7 +131,7 @@ def flatten_current(responses: DataFrame, checked: DataFrame | None = None) -> t
     """Current-weather responses → ``(observations, rejected)``.
 
     ``observations`` has the raw observation schema, one row per accepted payload;
-    ``rejected`` has ``response_id, endpoint, reason``.  Pass ``checked`` (from
+    ``rejected`` has ``response_id, endpoint, reason, fetched_at``.  Pass ``checked`` (from
     :func:`check_current`, possibly persisted) to reuse one parse for both outputs.
     """
     checked = _checked_current(responses) if checked is None else checked
@@ -134,7 +152,7 @@ def flatten_current(responses: DataFrame, checked: DataFrame | None = None) -> t
         F.col("fetched_at").alias("extracted_at"), F.col("provider").alias("source"),
         F.col("body").alias("raw_json"),
     )
-    rejected = checked.where(F.col("reason").isNotNull()).select("response_id", "endpoint", "reason")
+    rejected = checked.where(F.col("reason").isNotNull()).select(*REJECTED)
     return conform(rows, WEATHER_CURRENT), rejected
 
 
@@ -155,6 +173,8 @@ def _checked_forecast(responses: DataFrame) -> DataFrame:
         (p.getField(CORRUPT).isNotNull(), "a field has the wrong JSON type or the body is not an object"),
     ]
     checks += [(_field(p, f).isNull(), f"missing {f}") for f in FORECAST_REQUIRED]
+    odd_step = F.exists(p.getField("list"), _odd_conditions)
+    checks.append((_not_text(F.col("body"), "$.city.name", "$.city.country") | odd_step, "a text field is no text"))
     # forall over a NULL array is NULL; treat that as a failure, never as a pass.
     checks.append((~F.coalesce(step_ok, F.lit(False)), "a forecast step is missing a field or has a wrong type"))
     return (
@@ -198,7 +218,7 @@ def explode_forecast(responses: DataFrame, checked: DataFrame | None = None) ->
         F.col("fetched_at").alias("extracted_at"), F.col("provider").alias("source"),
         F.col("_i.text").alias("raw_json"),
     )
-    rejected = checked.where(F.col("reason").isNotNull()).select("response_id", "endpoint", "reason")
+    rejected = checked.where(F.col("reason").isNotNull()).select(*REJECTED)
     return conform(rows, WEATHER_FORECAST), rejected
 
 
@@ -213,6 +233,37 @@ def quarantine_payloads(responses: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ air quality
+POLLUTANTS = ("co", "no2", "o3", "pm2_5", "pm10")
+AIR_STEP = _struct(("dt", L), ("main", _struct(("aqi", I))), ("components", _struct(*[(p, D) for p in POLLUTANTS])))
+AIR_PAYLOAD = _struct(("coord", COORD), ("list", ArrayType(AIR_STEP)))
+
+
+def explode_air_quality(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Air-quality responses → ``(measurements, rejected)``, one measurement per list item; a
+    response with any bad item is rejected whole."""
+    p = F.col("_p")
+    item_ok = F.forall(p.getField("list"), lambda i: i.dt.isNotNull() & i.main.aqi.isNotNull())
+    checks = [
+        (F.col("error").isNotNull(), "request failed"),
+        (~is_json(F.col("body")) | p.isNull(), "body is not JSON"),
+        (p.getField(CORRUPT).isNotNull(), "a field has the wrong JSON type or the body is not an object"),
+        (p.coord.lat.isNull() | p.coord.lon.isNull(), "missing coord"),
+        (~F.coalesce(item_ok, F.lit(False)), "missing list, or an item without dt or main.aqi"),
+    ]
+    checked = (
+        _of(responses, "openweathermap", ("air_pollution",))
+        .withColumn("_p", parse_strict(F.col("body"), AIR_PAYLOAD))
+        .withColumn("reason", _first_reason(checks))
+    )
+    items = checked.where(F.col("reason").isNull()).select("_p.coord", "fetched_at", F.explode("_p.list").alias("i"))
+    rows = items.select(
+        F.col("coord.lat").alias("latitude"), F.col("coord.lon").alias("longitude"),
+        epoch_to_timestamp(F.col("i.dt")).alias("dt"), F.col("i.main.aqi").alias("aqi"),
+        *[F.col(f"i.components.{p}").alias(p) for p in POLLUTANTS], F.col("fetched_at").alias("extracted_at"))
+    return conform(rows, AIR_QUALITY), checked.where(F.col("reason").isNotNull()).select(*REJECTED)
+
+
 # ------------------------------------------------------------------ station records
 def station_items(responses: DataFrame) -> DataFrame:
     """Every ``results`` item of accepted station-data responses, typed and as text.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cirrus.functions.json import is_json
 from cirrus.functions.time import hours_between, ts_literal
+from cirrus.operators.versions import latest_per_key
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -74,15 +75,22 @@ class SphereGrid:
         return bands.withColumn("_cell", F.explode(cells)).drop("_cells", "_home")
 
 
+def newest_located(observations: DataFrame) -> DataFrame:
+    """The newest observation with coordinates of each city id.
+
+    The latest ``dt`` is a small hash aggregate; only the rows that have it compete further.
+    """
+    located = observations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    latest = located.groupBy(F.col("id").alias("_id")).agg(F.max("dt").alias("_dt"))
+    newest = located.join(latest, (F.col("id") == F.col("_id")) & (F.col("dt") == F.col("_dt"))).drop("_id", "_dt")
+    return latest_per_key(newest, ["id"])
+
+
 def weather_at_points(points: DataFrame, observations: DataFrame, max_km: float = 50.0) -> DataFrame:
     """Each point's nearest observed place within ``max_km`` and that place's newest
     observation; ties on the (6-decimal) distance go to the lowest id."""
-    located = observations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    newest = located.groupBy("id").agg(F.max_by(
-        F.struct("city_name", "country_code", "latitude", "longitude", "temperature", "humidity",
-                 "weather_main", "dt"),
-        F.struct("dt", "extracted_at"),
-    ).alias("o")).select("id", "o.*")
+    newest = newest_located(observations).select(
+        "id", "city_name", "country_code", "latitude", "longitude", "temperature", "humidity", "weather_main", "dt")
 
     grid = SphereGrid(max_km)
     places = grid.with_candidate_key(newest, "latitude", "longitude")
@@ -144,3 +152,76 @@ def city_freshness(
         "id", "city_name", "country_code", "last_dt", hours.alias("hours_since"),
         F.coalesce(hours > max_hours, F.lit(True)).alias("stale"),
     )
+
+
+def observation_station_match(
+    daily: DataFrame, stations: DataFrame, climate: DataFrame, max_km: float = 50.0
+) -> DataFrame:
+    """Each daily summary with the nearest station within ``max_km`` and that station's highest
+    and lowest temperature of the day.
+
+    Places repeat every day, so stations are looked up once for each distinct coordinate pair.
+    """
+    grid = SphereGrid(max_km)
+    sites = grid.with_candidate_key(
+        stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        .select("station_id", F.col("name").alias("station_name"), F.col("latitude").alias("_lat"),
+                F.col("longitude").alias("_lon")), "_lat", "_lon")
+    places = daily.select("latitude", "longitude").distinct().where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    distance = F.round(haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")), 6)
+    nearest = (
+        grid.with_probe_keys(places, "latitude", "longitude").join(sites, ["_band", "_cell"])
+        .withColumn("distance_km", distance).where(F.col("distance_km") <= max_km)
+        .groupBy("latitude", "longitude")
+        .agg(F.min_by(F.struct("station_id", "station_name", "distance_km"),
+                      F.struct("distance_km", "station_id")).alias("s"))
+        .select("latitude", "longitude", "s.*"))
+
+    def reported(element: str) -> Column:
+        return F.max_by("value", F.when(F.col("datatype") == element, F.col("extracted_at"))).alias(element.lower())
+
+    extremes = climate.where(F.col("datatype").isin("TMAX", "TMIN")).groupBy("station_id", "date").agg(
+        reported("TMAX"), reported("TMIN"))
+    return (
+        daily.join(nearest, ["latitude", "longitude"], "left").join(extremes, ["station_id", "date"], "left")
+        .select("date", "city_name", "country_code", "avg_temperature", "min_temperature", "max_temperature",
+                "station_id", "station_name", "distance_km", "tmax", "tmin"))
+
+
+MAP_STEP = 0.5  # degrees between the points of the map
+
+
+def temperature_map(observations: DataFrame, max_km: float = 150.0, as_of=None) -> DataFrame:
+    """Current temperature on a half-degree grid, from each city's newest reading within
+    ``max_km``, weighted by the inverse square of its distance.
+
+    Each city meets only the grid points of its own surroundings: a band of latitudes and, in
+    each, the longitudes that can be near enough.
+    """
+    known = observations.where(F.col("temperature").isNotNull() & (F.col("dt") <= ts_literal(as_of)))
+    sources = newest_located(known).select("latitude", "longitude", "temperature")
+    reach = math.degrees(max_km / EARTH_RADIUS_KM) * 1.001
+
+    def steps(low: Column, high: Column) -> Column:
+        return F.explode(F.sequence(F.ceil(low / MAP_STEP), F.floor(high / MAP_STEP)))
+
+    rows = sources.withColumn("row", steps(F.greatest(F.col("latitude") - reach, F.lit(-90.0)),
+                                           F.least(F.col("latitude") + reach, F.lit(90.0))))
+    lat = F.col("row") * MAP_STEP
+    # Widest difference of longitude within reach, over all latitudes of the city's surroundings.
+    worst = F.least(F.abs("latitude") + reach, F.lit(90.0))
+    ratio = F.sin(F.radians(F.lit(reach / 2))) / F.cos(F.radians(worst))
+    width = F.when((worst >= 89.9) | (ratio >= 1), 180.0 - MAP_STEP / 2).otherwise(
+        F.least(F.degrees(2 * F.asin(F.least(ratio, F.lit(1.0)))), F.lit(180.0 - MAP_STEP / 2)))
+    around = 360 / MAP_STEP
+    points = rows.withColumn("lat", lat).withColumn(
+        "column", steps(F.col("longitude") - width, F.col("longitude") + width)
+    ).withColumn("lon", F.pmod(F.col("column") + around / 2, F.lit(around)) * MAP_STEP - 180)
+    km = F.round(haversine_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude")), 6)
+    near = points.withColumn("km", km).where(F.col("km") <= max_km)
+    weight = F.when(F.col("km") > 0, 1 / F.nullif(F.col("km") * F.col("km"), F.lit(0.0)))
+    return near.groupBy("lat", "lon").agg(
+        F.count(F.lit(1)).alias("cities"), F.min("km").alias("nearest_km"),
+        F.coalesce(F.avg(F.when(F.col("km") == 0, F.col("temperature"))),
+                   F.sum(weight * F.col("temperature")) / F.sum(weight)).alias("temperature"))

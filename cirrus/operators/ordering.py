@@ -1,51 +1,35 @@
 """Numbering rows of a sorted result without funnelling them through one task.
 
-A ``row_number()`` over an unpartitioned window moves every row into a single
-partition.  ``with_position`` instead sorts with Spark's range partitioning, counts the
-rows of each sorted partition (one small row per partition), turns the counts into
-offsets and adds each row's index within its partition: the same positions, computed
-in parallel.  The offsets table has one row per sorted partition, so broadcasting it
-is bounded by the partition count, never by the data.
-
-The sorted rows are checkpointed (reliably, under the session's checkpoint folder)
-before they are numbered: the counts and the rows must see exactly the same
-partitions, which two independent evaluations of a sort cannot promise once adaptive
-execution may coalesce their shuffles differently.
+A ``row_number()`` over an unpartitioned window moves every row into a single partition.
+``with_position`` numbers the rows inside groups that follow each other in the order, such as
+the dates of a listing by date, and adds the number of rows in the groups before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from cirrus.session import checkpoint_root
 
-_PARTITION_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
-
-
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def with_position(
+    df: DataFrame, order: Sequence[Column], name: str = "position", group: Column | None = None,
+    group_order: Callable[[str], Column] = F.asc,
+) -> DataFrame:
     """``df`` with a 1-based ``name`` column giving each row's place in ``order``.
 
-    ``order`` should identify rows uniquely; otherwise tied rows get distinct
-    positions in an arbitrary order.
+    ``order`` should identify rows uniquely; otherwise tied rows get distinct positions in an
+    arbitrary order.  ``group`` is a value that never goes back along ``order`` (sorted by
+    ``group_order``) and has few distinct values, since one row for each is added up in one
+    task.  Without it all rows form one group.
     """
-    checkpoint_root(df.sparkSession)
-    ordered = (
-        df.orderBy(*order).checkpoint(eager=True)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    local_index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _PARTITION_BITS)
-    numbered = ordered.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.col("_offset") + local_index + 1).cast("int")
-    )
-    return numbered.select(name, *df.columns)
+    rows = df.withColumn("_group", F.lit(0) if group is None else group)
+    before = Window.orderBy(group_order("_group")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_group").agg(F.count("*").alias("_rows")).select(
+        F.col("_group").alias("_of"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
+    numbered = rows.withColumn("_inside", inside).join(offsets, F.col("_group").eqNullSafe(F.col("_of")))
+    return numbered.select((F.col("_before") + F.col("_inside")).cast("int").alias(name), *df.columns)
 
 
 def top_with_position(df: DataFrame, order: Sequence[Column], limit: int, name: str = "position") -> DataFrame:

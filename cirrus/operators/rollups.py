@@ -20,7 +20,7 @@ TREND_KEY = ("city_name", "country_code", "year", "month")
 
 
 def _run_time(run_time: dt.datetime | str | None) -> Column:
-    """The job's run instant; defaults to the as-of instant so replays are identical."""
+    """The job's run instant, now by default."""
     return ts_literal(run_time)
 
 
@@ -112,7 +112,7 @@ def temperature_trends(
             count_when(F.col("avg_temperature") > F.col("_baseline")).cast("int").alias("days_above_avg"),
             count_when(F.col("avg_temperature") < F.col("_baseline")).cast("int").alias("days_below_avg"),
         )
-        .withColumn("created_at", _run_time(run_time))
+        .withColumn("created_at", _run_time(as_of if run_time is None else run_time))
     )
     return conform(trends, TEMPERATURE_TRENDS)
 
@@ -145,7 +145,7 @@ def weather_patterns(
             F.avg("avg_temperature").alias("avg_temperature"),
             F.avg("total_precipitation").alias("avg_precipitation"),
         )
-        .withColumn("created_at", _run_time(run_time))
+        .withColumn("created_at", _run_time(as_of if run_time is None else run_time))
     )
     return conform(patterns, WEATHER_PATTERNS)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cirrus.functions.time import date_literal
 
@@ -77,7 +77,7 @@ def temperature_trend_slope(daily: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- next-day model
-FEATURES = ("lag1", "lag2", "mean7", "mean30", "seasonal")
+FEATURES = ("day_before", "week", "month", "season")
 
 
 def _features(daily: DataFrame) -> DataFrame:
@@ -97,23 +97,29 @@ def _features(daily: DataFrame) -> DataFrame:
     seasonal = F.avg("y").over(by_city.rangeBetween(-372, -358))
     out = rows.select(*CITY, "date", "y", lag1.alias("lag1"), lag2.alias("_lag2"), mean7.alias("mean7"),
                       mean30.alias("_mean30"), seasonal.alias("_seasonal"))
+    def apart(*known: str) -> Column:
+        """How the first known value differs from yesterday's."""
+        return F.coalesce(*known, "lag1") - F.col("lag1")
+
     return out.select(
-        *CITY, "date", "y", "lag1",
-        F.coalesce("_lag2", "lag1").alias("lag2"),
-        "mean7",
-        F.coalesce("_mean30", "mean7").alias("mean30"),
-        F.coalesce("_seasonal", "_mean30", "mean7").alias("seasonal"),
+        *CITY, "date", "y", "lag1", (F.col("y") - F.col("lag1")).alias("change"),
+        apart("_lag2").alias("day_before"), apart("mean7").alias("week"),
+        apart("_mean30", "mean7").alias("month"), apart("_seasonal", "_mean30", "mean7").alias("season"),
     )
 
 
-def fit_linear(rows: DataFrame, features=FEATURES, target: str = "y", ridge: float = 1e-6) -> np.ndarray:
-    """Least squares with an intercept from distributed sums (``XᵀX`` and ``Xᵀy``);
-    only the (k+1)² sums reach the driver."""
-    cols = ["_one", *features]
+# Days of training data at which the fitted correction has about half its weight.
+SHRINKAGE = 200.0
+
+
+def fit_correction(rows: DataFrame, ridge: float = SHRINKAGE) -> np.ndarray:
+    """Coefficients for the change from yesterday's value, by ridge regression from distributed
+    sums; only the k² sums reach the driver.  With little data they shrink towards zero."""
+    cols = ["_one", *FEATURES]
     x = rows.withColumn("_one", F.lit(1.0))
     sums = x.agg(
         *[F.sum(F.col(a) * F.col(b)).alias(f"{a}*{b}") for i, a in enumerate(cols) for b in cols[i:]],
-        *[F.sum(F.col(a) * F.col(target)).alias(f"{a}*y") for a in cols],
+        *[F.sum(F.col(a) * F.col("change")).alias(f"{a}*y") for a in cols],
     ).first()
     k = len(cols)
     xtx = np.zeros((k, k))
@@ -125,34 +131,17 @@ def fit_linear(rows: DataFrame, features=FEATURES, target: str = "y", ridge: flo
 
 
 def temperature_forecast_model(daily: DataFrame, cutoff: dt.date | str = "2024-12-20") -> DataFrame:
-    """Predict each city's next-day mean temperature with a linear model trained on
-    days before ``cutoff``, evaluated on every later day whose previous day is known.
+    """Predict each city's next-day mean temperature, trained on days before ``cutoff`` and
+    applied to every later day whose previous day is known.
 
-    Features use only the city's earlier days: the previous two days, the trailing
-    7- and 30-day means and the same season a year earlier.  If the fitted model does
-    not beat persistence (tomorrow = today) on the last training month, persistence is
-    used, so the model is never worse than that baseline on held-in data.
+    The prediction is yesterday's value plus a linear correction from how it differs from the
+    day before, the trailing 7- and 30-day means and the same season a year earlier.
     """
     cut = date_literal(cutoff)
-    feats = _features(daily).where(F.col("lag1").isNotNull())
-    train = feats.where(F.col("date") < cut)
-    fit_part = train.where(F.col("date") < F.date_sub(cut, 30))
-    check_part = train.where(F.col("date") >= F.date_sub(cut, 30))
-
-    def predict(coef) -> F.Column:
-        expr = F.lit(float(coef[0]))
-        for c, name in zip(coef[1:], FEATURES):
-            expr = expr + F.lit(float(c)) * F.col(name)
-        return expr
-
-    coef = fit_linear(fit_part if fit_part.limit(1).count() else train)
-    scores = check_part.agg(
-        F.avg(F.abs(predict(coef) - F.col("y"))).alias("model"),
-        F.avg(F.abs(F.col("lag1") - F.col("y"))).alias("persistence"),
-    ).first()
-    use_model = scores["model"] is not None and scores["model"] <= scores["persistence"]
-    if use_model:
-        coef = fit_linear(train)
-    predicted = predict(coef) if use_model else F.col("lag1")
-    test = feats.where(F.col("date") >= cut)
-    return test.select(*CITY, "date", F.col("y").alias("actual"), predicted.alias("predicted"))
+    days = _features(daily).where(F.col("lag1").isNotNull())
+    coefficients = fit_correction(days.where(F.col("date") < cut))
+    predicted = F.col("lag1") + F.lit(float(coefficients[0]))
+    for coefficient, name in zip(coefficients[1:], FEATURES):
+        predicted += F.lit(float(coefficient)) * F.col(name)
+    return days.where(F.col("date") >= cut).select(
+        *CITY, "date", F.col("y").alias("actual"), predicted.alias("predicted"))

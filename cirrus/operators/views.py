@@ -13,10 +13,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cirrus.functions.numeric import percent, round2_half_even
-from cirrus.functions.text import one_decimal, title_case
+from cirrus.functions.text import one_decimal, thousands, title_case
 from cirrus.functions.time import ts_literal
 from cirrus.operators.ordering import top_with_position, with_position
-from cirrus.operators.rollups import trailing_days
+from cirrus.operators.rollups import trailing_days, weather_patterns
 from cirrus.operators.versions import forecast_steps
 
 LATEST_COLUMNS = (
@@ -33,14 +33,18 @@ def newest_per_city(
     the lowest ``id``.  Pass ``keys=("city_name", "country_code")`` to keep same-named
     cities of different countries apart.
 
-    An aggregation rather than a ranked window: partial aggregates are combined
-    before the shuffle, so a city holding a large share of all rows costs no more
-    than any other.
+    The latest ``dt`` of each city is a small hash aggregate.  Only the rows that have it, a
+    few for each city, are compared further.
     """
     keys = list(keys)
     columns = [c for c in columns if c not in keys]
-    rank = F.struct("dt", "extracted_at", (-F.col("id")).alias("_neg_id"))
-    picked = observations.groupBy(*keys).agg(F.max_by(F.struct(*columns), rank).alias("_row"))
+    latest = observations.groupBy(*keys).agg(F.max("dt").alias("_latest")).select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys], "_latest")
+    same_city = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    newest = observations.select(*dict.fromkeys([*keys, *columns, "id", "dt", "extracted_at"])).join(
+        latest, [*same_city, F.col("dt").eqNullSafe(F.col("_latest"))])
+    rank = F.struct("extracted_at", (-F.col("id")).alias("_neg_id"))
+    picked = newest.groupBy(*keys).agg(F.max_by(F.struct(*columns), rank).alias("_row"))
     ordered = [c for c in LATEST_COLUMNS if c in keys or c in columns] + [c for c in columns if c not in LATEST_COLUMNS]
     return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in ordered])
 
@@ -62,6 +66,21 @@ def current_tiles(observations: DataFrame) -> DataFrame:
     )
 
 
+def observation_texts(observations: DataFrame) -> DataFrame:
+    """The texts that stand for an observation elsewhere: the request that fetched it, its file
+    in the landing area, its key, and how a page shows its conditions and visibility."""
+    place = F.when(F.coalesce("country_code", F.lit("")) == "", F.col("city_name")).otherwise(
+        F.concat("city_name", F.lit(","), "country_code"))
+    return observations.select(
+        "id", "dt", "extracted_at", place.alias("request_text"),
+        F.concat(F.lit("current_weather_"), "city_name", F.lit("_"),
+                 F.date_format("extracted_at", "yyyyMMdd_HHmmss"), F.lit(".json")).alias("file_name"),
+        F.concat(F.col("id").cast("string"), F.lit("_"), F.unix_seconds("dt").cast("string")).alias("record_key"),
+        title_case(F.col("weather_description")).alias("conditions"),
+        thousands(F.col("visibility")).alias("visibility_text"),
+    )
+
+
 def last_updated(observations: DataFrame) -> DataFrame:
     newest = observations.agg(F.max("dt").alias("last_updated"))
     return newest.select(
@@ -75,10 +94,18 @@ DAILY_LISTING = (
 )
 
 
-def daily_history(daily: DataFrame, days: int = 30, as_of=None) -> DataFrame:
+def of_cities(rows: DataFrame, cities: Iterable[str] | None) -> DataFrame:
+    """The rows of the selected city names; all rows without a selection."""
+    return rows if cities is None else rows.where(F.col("city_name").isin(list(cities)))
+
+
+def daily_history(
+    daily: DataFrame, days: int = 30, as_of=None, cities: Iterable[str] | None = None
+) -> DataFrame:
     """Daily rows of the trailing ``days``, newest date first, then city and country."""
-    rows = trailing_days(daily, days, as_of).select(*DAILY_LISTING)
-    return with_position(rows, [F.desc("date"), F.asc("city_name"), F.asc("country_code")])
+    rows = of_cities(trailing_days(daily, days, as_of), cities).select(*DAILY_LISTING)
+    return with_position(rows, [F.desc("date"), F.asc("city_name"), F.asc("country_code")],
+                         group=F.col("date"), group_order=F.desc)
 
 
 TREND_LISTING = (
@@ -89,7 +116,17 @@ TREND_LISTING = (
 
 def trends_listing(trends: DataFrame) -> DataFrame:
     rows = trends.select(*TREND_LISTING)
-    return with_position(rows, [F.desc("year"), F.desc("month"), F.asc("city_name"), F.asc("country_code")])
+    return with_position(rows, [F.desc("year"), F.desc("month"), F.asc("city_name"), F.asc("country_code")],
+                         group=12 * F.col("year") + F.col("month"), group_order=F.desc)
+
+
+def patterns_listing(daily: DataFrame, days: int = 365, as_of=None) -> DataFrame:
+    """The trailing year's condition patterns by city, month, condition and country."""
+    order = [F.asc("city_name"), F.asc("month"), F.asc_nulls_last("weather_condition"), F.asc("country_code")]
+    # Names that begin alike follow each other.
+    listed = with_position(weather_patterns(daily, as_of, days), order, group=F.substring("city_name", 1, 2))
+    return listed.select("position", "city_name", "month", "weather_condition", "frequency", "avg_temperature",
+                         "avg_precipitation")
 
 
 def upcoming_steps(forecast: DataFrame, as_of=None) -> DataFrame:
@@ -106,20 +143,22 @@ def _upcoming_order() -> list[Column]:
     return [F.asc_nulls_last("city_name"), F.asc("forecast_time"), F.asc("forecast_id")]
 
 
-def upcoming_forecast(forecast: DataFrame, limit: int = 200, as_of=None) -> DataFrame:
-    """The first ``limit`` upcoming steps over all cities, by city, time and key."""
-    steps = upcoming_steps(forecast, as_of).select(
+def upcoming_forecast(
+    forecast: DataFrame, limit: int = 200, as_of=None, cities: Iterable[str] | None = None
+) -> DataFrame:
+    """The first ``limit`` upcoming steps over all (selected) cities, by city, time and key."""
+    steps = of_cities(upcoming_steps(forecast, as_of), cities).select(
         "forecast_id", "city_name", "forecast_time", "temperature", "weather_main",
         "weather_description", F.col("pop").alias("precipitation_probability"), "wind_speed",
     )
     return top_with_position(steps, _upcoming_order(), limit)
 
 
-def forecast_by_day(forecast: DataFrame, limit: int = 200, days: int = 5, as_of=None) -> DataFrame:
+def forecast_by_day(
+    forecast: DataFrame, limit: int = 200, days: int = 5, as_of=None, cities: Iterable[str] | None = None
+) -> DataFrame:
     """The shown upcoming steps grouped into each city's first ``days`` forecast dates."""
-    shown = upcoming_forecast(forecast, limit, as_of).join(
-        upcoming_steps(forecast, as_of).select("forecast_id", "pop"), "forecast_id"
-    )
+    shown = upcoming_forecast(forecast, limit, as_of, cities)
     ranked = shown.withColumn("date", F.to_date("forecast_time")).withColumn(
         "day_rank", F.dense_rank().over(Window.partitionBy("city_name").orderBy("date")).cast("int")
     )
@@ -127,7 +166,7 @@ def forecast_by_day(forecast: DataFrame, limit: int = 200, days: int = 5, as_of=
         "forecast_id", "city_name", "date", "day_rank",
         F.date_format("forecast_time", "HH:mm").alias("time"),
         "temperature", "weather_description",
-        percent(F.col("pop")).alias("rain_percent"),
+        percent(F.col("precipitation_probability")).alias("rain_percent"),
     )
 
 
@@ -159,7 +198,8 @@ def latest_trends(trends: DataFrame, whole_row: bool = False) -> DataFrame:
 def variance_ranking(trends: DataFrame) -> DataFrame:
     latest = latest_trends(trends).select(
         "city_name", "temperature_variance", "days_above_avg", "days_below_avg")
-    return with_position(latest, [F.desc_nulls_last("temperature_variance"), F.asc("city_name")])
+    return with_position(latest, [F.desc_nulls_last("temperature_variance"), F.asc("city_name")],
+                         group=F.floor("temperature_variance"), group_order=F.desc_nulls_last)
 
 
 def city_summary(
@@ -168,9 +208,7 @@ def city_summary(
 ) -> DataFrame:
     """Per selected city name (or ``keys``) over the trailing window; every value
     rounded to 2 places."""
-    rows = trailing_days(daily, days, as_of)
-    if cities is not None:
-        rows = rows.where(F.col("city_name").isin(list(cities)))
+    rows = of_cities(trailing_days(daily, days, as_of), cities)
     return rows.groupBy(*keys).agg(
         round2_half_even(F.avg("avg_temperature")).alias("avg_temp"),
         round2_half_even(F.min("avg_temperature")).alias("min_temp"),
@@ -220,13 +258,15 @@ def distinct_cities(daily: DataFrame, forecast: DataFrame, days: int = 365, as_o
         names(trailing_days(daily, days, as_of), "patterns"))
 
 
-def temperature_band(daily: DataFrame, days: int = 30, as_of=None) -> DataFrame:
+def temperature_band(
+    daily: DataFrame, days: int = 30, as_of=None, cities: Iterable[str] | None = None
+) -> DataFrame:
     """Outline of each city's min-to-max band: maxima newest first, then minima back.
 
     A city's window holds at most one row per day and country, so the per-city
     window below is bounded by the window length.
     """
-    rows = trailing_days(daily, days, as_of)
+    rows = of_cities(trailing_days(daily, days, as_of), cities)
     by_city = Window.partitionBy("city_name")
     ordered = by_city.orderBy(F.desc("date"), F.asc("country_code"))
     numbered = rows.select(

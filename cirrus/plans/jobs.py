@@ -5,8 +5,8 @@
 * ``refresh_trends`` / ``refresh_patterns``: the two monthly analytics tables;
 * ``weather_ingestion_run`` / ``climate_analysis_run``: the hourly and daily jobs.
 
-Every job takes an explicit ``as_of``; ``run_time`` (stamped as ``created_at``)
-defaults to it, so re-running a job reproduces the same tables.
+Every job takes an ``as_of`` instant, now by default; ``run_time`` (stamped as ``created_at``)
+defaults to it.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, functions as F
 
 from cirrus.functions.time import ts_literal
 from cirrus.operators.ingest import (
-    check_current, check_forecast, explode_climate, explode_forecast, flatten_current,
+    check_current, check_forecast, explode_air_quality, explode_climate, explode_forecast, flatten_current,
 )
+from cirrus.operators.health import check_quality, failing_rows
 from cirrus.operators.rollups import daily_summary, temperature_trends, touched_dates, weather_patterns
 from cirrus.functions.json import is_json
-from cirrus.sources.responses import source_current, source_forecast
+from cirrus.sources.responses import accept_responses as split_responses, source_current, source_forecast
 from cirrus.plans.warehouse import Warehouse
 from cirrus.session import resolve_as_of
 
@@ -58,7 +59,6 @@ def rollup_touched_days(
         return sorted(dates)
     if observations is None:
         obs = wh.read("weather_current", with_partition=True)
-        day_of = F.col("obs_date")
     else:
         obs = observations
         day_of = F.to_date("dt").cast("string")
@@ -69,7 +69,10 @@ def rollup_touched_days(
     if observations is None:
         touched = wh.read_partitions("weather_current", dates).drop("obs_date")
     else:
-        touched = obs.where(day_of.isin(dates)).drop("obs_date")
+        # The range of days reaches the scan, the exact list then picks among them.
+        first, last = min(dates), dt.date.fromisoformat(max(dates)) + dt.timedelta(days=1)
+        in_range = (F.col("dt") >= ts_literal(first)) & (F.col("dt") < ts_literal(last.isoformat()))
+        touched = obs.where(in_range & day_of.isin(dates))
     wh.upsert("weather_daily", daily_summary(touched, run_time if run_time is not None else as_of))
     return sorted(dates)
 
@@ -95,6 +98,22 @@ def refresh_patterns(
 
 
 # ------------------------------------------------------------------ ingestion
+def quarantine(wh: Warehouse, rejected: DataFrame, run_time=None) -> None:
+    """Set responses aside with their reasons.  The first entry of a response stays, so a
+    replay changes nothing."""
+    stamped = rejected.withColumn("ingested_at", ts_literal(run_time))
+    wh.upsert("quarantine", stamped, latest_by=[-F.unix_micros("ingested_at")])
+
+
+def accept_responses(wh: Warehouse, responses: DataFrame, run_time=None) -> DataFrame:
+    """The accepted responses; failed ones are quarantined with their error text, any API key
+    in it masked."""
+    accepted, failed = split_responses(responses)
+    reason = F.coalesce("error", F.lit("body is not JSON"))
+    quarantine(wh, failed.select("response_id", "endpoint", reason.alias("reason"), "fetched_at"), run_time)
+    return accepted
+
+
 def ingest_current_observations(wh: Warehouse, responses: DataFrame, run_time=None) -> list[str]:
     """Validate and flatten current-weather responses, quarantine the bad ones and merge
     the rows into ``weather_current`` (only the dates present in the batch are
@@ -102,7 +121,7 @@ def ingest_current_observations(wh: Warehouse, responses: DataFrame, run_time=No
     checked = check_current(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows, rejected = flatten_current(responses, checked)
-        wh.upsert("quarantine", rejected.withColumn("ingested_at", ts_literal(run_time)), latest_by=["ingested_at"])
+        quarantine(wh, rejected, run_time)
         dates = wh.upsert("weather_current", rows, latest_by=["extracted_at"])
     finally:
         checked.unpersist()
@@ -115,7 +134,7 @@ def ingest_forecasts(wh: Warehouse, responses: DataFrame, run_time=None) -> list
     checked = check_forecast(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         steps, rejected = explode_forecast(responses, checked)
-        wh.upsert("quarantine", rejected.withColumn("ingested_at", ts_literal(run_time)), latest_by=["ingested_at"])
+        quarantine(wh, rejected, run_time)
         dates = wh.upsert("weather_forecast", steps, latest_by=["extracted_at"])
     finally:
         checked.unpersist()
@@ -131,8 +150,7 @@ def ingest_weather_batch(wh: Warehouse, responses: DataFrame, run_time=None) ->
     try:
         rows, bad_current = flatten_current(responses, current)
         steps, bad_forecast = explode_forecast(responses, forecast)
-        rejected = bad_current.unionByName(bad_forecast).withColumn("ingested_at", ts_literal(run_time))
-        wh.upsert("quarantine", rejected, latest_by=["ingested_at"])
+        quarantine(wh, bad_current.unionByName(bad_forecast), run_time)
         dates = wh.upsert("weather_current", rows, latest_by=["extracted_at"])
         wh.upsert("weather_forecast", steps, latest_by=["extracted_at"])
     finally:
@@ -141,6 +159,20 @@ def ingest_weather_batch(wh: Warehouse, responses: DataFrame, run_time=None) ->
     return dates
 
 
+def ingest_air_quality(wh: Warehouse, responses: DataFrame, run_time=None) -> None:
+    """Merge air-quality responses by place and time, the latest fetch winning; bad responses
+    are quarantined."""
+    rows, rejected = explode_air_quality(responses)
+    quarantine(wh, rejected, run_time)
+    wh.upsert("air_quality", rows, latest_by=["extracted_at"])
+
+
+def data_quality_run(wh: Warehouse, tables: dict[str, DataFrame], max_rate: float = 0.01) -> DataFrame:
+    """Check every table's rules and set the failing rows aside in ``failed_rows``."""
+    wh.replace("failed_rows", failing_rows(tables), reads_target=False)
+    return check_quality(tables, max_rate)
+
+
 def ingest_climate(wh: Warehouse, responses: DataFrame) -> None:
     """Turn station-data responses into daily records and merge them by record key.
     A malformed item fails the job before anything is written."""
@@ -162,7 +194,8 @@ def weather_ingestion_run(
         current = source_current(responses, tracked_cities).select("response_id")
         forecast = source_forecast(responses, tracked_cities).select("response_id")
         keep = current.unionByName(forecast)
-        batch = responses.join(keep, "response_id", "left_semi")
+        # Failed responses go along to be quarantined.
+        batch = responses.join(keep, "response_id", "left_semi").unionByName(responses.where(~ok))
     else:
         batch = responses
     batch = batch.persist()
@@ -197,11 +230,9 @@ def climate_analysis_run(wh: Warehouse, responses: DataFrame, as_of=None, daily:
     return wh.spark.createDataFrame(report, "step string, rows long")
 
 
-def compact_observations(wh: Warehouse, bytes_per_pass: int | None = 64 << 30) -> int:
-    """Rewrite ``weather_current`` date by date keeping one row per reading (its latest
-    fetch).  Each day partition is rebuilt from its own rows only, consecutive days
-    together up to about ``bytes_per_pass`` of stored data.  Returns the number of passes."""
-    return wh.rewrite_partitions("weather_current", latest_by=["extracted_at"], bytes_per_pass=bytes_per_pass)
+def compact_observations(wh: Warehouse) -> None:
+    """Rewrite ``weather_current`` keeping one row per reading, its latest fetch."""
+    wh.rewrite_partitions("weather_current", latest_by=["extracted_at"])
 
 
 def retention_purge(wh: Warehouse, keep_days: int = 730, as_of=None) -> str:

@@ -9,6 +9,8 @@ update, and return the stored table as it stands after the job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.operators import climate, forecasts, health, ingest, lookups, observations, rollups, series, views
@@ -17,10 +19,11 @@ from cirrus.plans import jobs
 from cirrus.schemas import TABLES
 from cirrus.sources import archive, responses
 from cirrus.plans.warehouse import Warehouse
-from cirrus.session import DEFAULT_AS_OF, scratch_path
+from cirrus.session import scratch_path
 from cirrus.sources.tables import Snapshot
 
-AS_OF = DEFAULT_AS_OF
+# The instant at which the tables were taken; the queries judge them as of then.
+AS_OF = dt.datetime(2025, 1, 20, 12, tzinfo=dt.timezone.utc)
 
 
 def working_warehouse(spark: SparkSession, tables_dir: str, seed: tuple[str, ...] = ()) -> Warehouse:
@@ -42,7 +45,7 @@ def monthly_trends_from_observations(spark: SparkSession, tables_dir: str) -> Da
 
 def daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = working_warehouse(spark, tables_dir)
-    jobs.rebuild_daily(wh, Snapshot(spark, tables_dir).weather_current)
+    jobs.rebuild_daily(wh, Snapshot(spark, tables_dir).weather_current, AS_OF)
     return wh.read("weather_daily")
 
 
@@ -247,7 +250,9 @@ def sql_query(spark, tables_dir, query: str = SAMPLE_SQL):
 
 # ------------------------------------------------------------------ responses
 def accept_responses(spark, tables_dir):
-    return responses.accept_responses(Snapshot(spark, tables_dir).responses)[0]
+    """Accepted responses; the failed ones go to quarantine with their error text."""
+    wh = working_warehouse(spark, tables_dir)
+    return jobs.accept_responses(wh, Snapshot(spark, tables_dir).responses, AS_OF)
 
 
 def source_current(spark, tables_dir):
@@ -414,3 +419,56 @@ def city_baseline(spark, tables_dir):
     """Each city name's mean daily temperature over the last 90 days: the line the
     monthly trend counts days above and below."""
     return rollups.city_baseline(Snapshot(spark, tables_dir).weather_daily, AS_OF, 90)
+
+
+# ------------------------------------------------------------------ further views and jobs
+def patterns_listing(spark, tables_dir):
+    return views.patterns_listing(Snapshot(spark, tables_dir).weather_daily, 365, AS_OF)
+
+
+def observation_texts(spark, tables_dir):
+    return views.observation_texts(Snapshot(spark, tables_dir).weather_current)
+
+
+def station_anomalies(spark, tables_dir):
+    return climate.station_anomalies(Snapshot(spark, tables_dir).climate_data, 3.0)
+
+
+def forecast_skill_trend(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    return forecasts.forecast_skill_trend(snap.weather_forecast, snap.weather_current, AS_OF)
+
+
+def forecast_bias_correction(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    return forecasts.forecast_bias_correction(snap.weather_forecast, snap.weather_current, AS_OF, 5)
+
+
+def weather_alerts(spark, tables_dir):
+    return forecasts.weather_alerts(Snapshot(spark, tables_dir).weather_forecast, AS_OF)
+
+
+def observation_station_match(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    return lookups.observation_station_match(snap.weather_daily, snap.stations, snap.climate_data, 50.0)
+
+
+def temperature_map(spark, tables_dir):
+    return lookups.temperature_map(Snapshot(spark, tables_dir).weather_current, 150.0, AS_OF)
+
+
+def daily_layer_reconciliation(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    return health.daily_layer_reconciliation(snap.weather_current, snap.weather_daily)
+
+
+def data_quality_run(spark, tables_dir):
+    snap = Snapshot(spark, tables_dir)
+    wh = working_warehouse(spark, tables_dir)
+    return jobs.data_quality_run(wh, {name: getattr(snap, name) for name in health.quality_rules()})
+
+
+def ingest_air_quality(spark, tables_dir):
+    wh = working_warehouse(spark, tables_dir)
+    jobs.ingest_air_quality(wh, Snapshot(spark, tables_dir).responses, AS_OF)
+    return wh.read("air_quality")

@@ -1,10 +1,16 @@
--- Per forecast key: issues, first and last temperature, revision and spread.
+-- Per forecast key: issues, first and last temperature, revision and spread.  Of several rows of
+-- one issue the one with the lowest temperature counts.
+WITH issues AS (
+  SELECT * FROM weather_forecast
+  QUALIFY row_number() OVER (PARTITION BY forecast_id, extracted_at
+                             ORDER BY temperature NULLS FIRST, city_name NULLS FIRST, forecast_time) = 1
+)
 SELECT forecast_id,
   arg_max(city_name, extracted_at) AS city_name,
   arg_max(forecast_time, extracted_at) AT TIME ZONE 'UTC' AS forecast_time,
-  count(DISTINCT extracted_at) AS issues,
+  count(*) AS issues,
   arg_min(temperature, extracted_at) AS first_temperature,
   arg_max(temperature, extracted_at) AS last_temperature,
   arg_max(temperature, extracted_at) - arg_min(temperature, extracted_at) AS revision,
   max(temperature) - min(temperature) AS spread
-FROM weather_forecast GROUP BY forecast_id
+FROM issues GROUP BY forecast_id

@@ -20,6 +20,7 @@ Every step can be re-run: the same batch merged twice gives the same table.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -58,19 +59,43 @@ class Warehouse:
         return StructType(fields)
 
     def _fs_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hpath = self._fs(path)
         return fs.exists(hpath)
 
     def _fs_delete_own(self, path: str) -> None:
-        """Remove a staging folder this warehouse created in the same call."""
+        """Remove a staging folder or note that this warehouse wrote."""
+        fs, hpath = self._fs(path)
+        fs.delete(hpath, True)
+
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.delete(hpath, True)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _fs_list(self, path: str) -> list[str]:
+        fs, hpath = self._fs(path)
+        return sorted(str(s.getPath()) for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+    def _fs_write(self, path: str, text: str) -> None:
+        fs, hpath = self._fs(path)
+        out = fs.create(hpath, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def _fs_read(self, path: str) -> str:
+        fs, hpath = self._fs(path)
+        file = fs.open(hpath)
+        try:
+            return bytes(file.readAllBytes()).decode()
+        finally:
+            file.close()
 
     def exists(self, table: str) -> bool:
+        """Whether the table has been written, after finishing an interrupted write."""
+        self._finish(table)
+        return self._has_rows(table)
+
+    def _has_rows(self, table: str) -> bool:
         """A table exists once a write committed: a ``_SUCCESS`` marker, or (after a
         first dynamic partition overwrite, which leaves no marker) a partition folder."""
         if self._fs_exists(self.path(table) + "/_SUCCESS"):
@@ -98,6 +123,7 @@ class Warehouse:
         The partition folders are read by path, so the cost does not grow with the
         number of partitions the table holds (no full listing per batch).
         """
+        self._finish(table)
         spec = TABLES[table]
         present = sorted(set(values) & self._stored_partitions(table))
         cols = [f.name for f in spec.schema.fields] + [spec.partition_column]
@@ -137,12 +163,15 @@ class Warehouse:
         if not self.exists(table):
             empty = self.spark.createDataFrame([], spec.schema)
             return spec.with_partition(empty) if with_partition else empty
-        df = self.spark.read.schema(self._stored_schema(spec)).parquet(self.path(table))
+        df = self._stored(table)
         cols = [f.name for f in spec.schema.fields]
         if with_partition and spec.partition_column:
             cols.append(spec.partition_column)
         return df.select(*cols)
 
+    def _stored(self, table: str) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema(TABLES[table])).parquet(self.path(table))
+
     # ---------------------------------------------------------------- writes
     def _write(self, spec: TableSpec, df: DataFrame, path: str, mode: str,
                partitions: str = "static") -> None:
@@ -170,15 +199,32 @@ class Warehouse:
     def _publish(self, spec: TableSpec, staged: DataFrame, staging: str, mode: str, partitions: str) -> None:
         """Write staged rows into the table, then drop the staging folder.
 
-        If the write fails the staged rows are kept, so the merge can be published
-        again without recomputing it; the error names the folder.
+        A note beside the tables says what is being published.  If the write fails, the note and
+        the staged rows stay, and the table's next use publishes them first.
         """
-        try:
-            self._write(spec, staged, self.path(spec.name), mode, partitions)
-        except Exception as exc:
-            raise RuntimeError(f"publishing {spec.qualified_name} failed; merged rows kept in {staging}") from exc
+        note = f"{self._notes(spec.name)}/{uuid.uuid4().hex}"
+        self._fs_write(note, json.dumps({"staging": staging, "mode": mode, "partitions": partitions}))
+        self._write(spec, staged, self.path(spec.name), mode, partitions)
+        self._fs_delete_own(note)
         self._fs_delete_own(staging)
 
+    def _notes(self, table: str) -> str:
+        return f"{self.root}/_publishing/{table}"
+
+    def _finish(self, table: str) -> None:
+        """Publish what an interrupted write of ``table`` left."""
+        spec = TABLES[table]
+        for note in self._fs_list(self._notes(table)):
+            left = json.loads(self._fs_read(note))
+            if self._fs_exists(f"{left['staging']}/_SUCCESS"):
+                staged = self.spark.read.parquet(left["staging"])
+                if left["mode"] == "append" and self._has_rows(table):
+                    stored = self._stored(table).select(*spec.key)
+                    staged = staged.join(stored, list(spec.key), "left_anti").select(*staged.columns)
+                self._write(spec, staged, self.path(table), left["mode"], left["partitions"])
+                self._fs_delete_own(left["staging"])
+            self._fs_delete_own(note)
+
     def _prepare(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
         return spec.with_partition(conform(batch, spec.schema))
 
@@ -282,44 +328,13 @@ class Warehouse:
         self._publish(spec, staged, staging, "append", "static")
         return kept
 
-    def _partition_bytes(self, table: str) -> list[tuple[str, int]]:
-        """(partition value, bytes on storage) for every partition, in value order."""
+    def rewrite_partitions(self, table: str, latest_by: Sequence[str | Column]) -> None:
+        """Rebuild every partition from its own rows, keeping one row per key (the greatest
+        ``latest_by``).  Keys never span partitions."""
         spec = TABLES[table]
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        out = []
-        for value in sorted(self._stored_partitions(table)):
-            folder = jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/{spec.partition_column}={value}")
-            out.append((value, int(fs.getContentSummary(folder).getLength())))
-        return out
-
-    def rewrite_partitions(
-        self, table: str, latest_by: Sequence[str | Column], bytes_per_pass: int | None = 64 << 30,
-    ) -> int:
-        """Rebuild every partition from its own rows, keeping one row per key (the
-        greatest ``latest_by``).  Keys never span partitions, so no row moves.
-
-        Consecutive partitions are rebuilt together up to about ``bytes_per_pass`` of
-        stored data per pass (None: one pass), which bounds the staged copy and what a
-        failure has to redo.  Returns the number of passes.
-        """
-        spec = TABLES[table]
-        sized = self._partition_bytes(table)
-        chunks, current, total = [], [], 0
-        for value, size in sized:
-            if current and bytes_per_pass is not None and total + size > bytes_per_pass:
-                chunks.append(current)
-                current, total = [], 0
-            current.append(value)
-            total += size
-        if current:
-            chunks.append(current)
-        for chunk in chunks:
-            merged = latest_per_key(self.read_partitions(table, chunk), list(spec.key), latest_by)
-            staged, staging = self._staged(spec, merged)
-            self._publish(spec, staged, staging, "overwrite", "dynamic")
-        return len(chunks)
+        stored = self.read_partitions(table, sorted(self._stored_partitions(table)))
+        staged, staging = self._staged(spec, latest_per_key(stored, list(spec.key), latest_by))
+        self._publish(spec, staged, staging, "overwrite", "dynamic")
 
     def drop_partitions_before(self, table: str, first_kept: str) -> list[str]:
         """Remove every partition whose value sorts before ``first_kept``; rows of kept

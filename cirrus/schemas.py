@@ -114,9 +114,7 @@ TABLES: dict[str, TableSpec] = {
         "record_month", "date_format(date, 'yyyy-MM')"),
     "weather_daily": TableSpec(
         "clean", "weather_daily", WEATHER_DAILY, ("date", "city_name", "country_code"),
-        # A month of daily rows per partition: the clean table is small next to the
-        # raw one, and a touched day rewrites only its month.
-        "period", "date_format(date, 'yyyy-MM')"),
+        "day", "cast(date AS string)"),
     "temperature_trends": TableSpec(
         "analytics", "temperature_trends", TEMPERATURE_TRENDS,
         ("city_name", "country_code", "year", "month"),
@@ -132,14 +130,26 @@ LATEST_CONDITIONS = _schema(
     ("weather_description", S), ("dt", T), ("extracted_at", T),
 )
 
-QUARANTINE = _schema(("response_id", L), ("endpoint", S), ("reason", S), ("ingested_at", T))
+QUARANTINE = _schema(("response_id", L), ("endpoint", S), ("reason", S), ("fetched_at", T), ("ingested_at", T))
+
+AIR_QUALITY = _schema(
+    ("latitude", D), ("longitude", D), ("dt", T), ("aqi", I), ("co", D), ("no2", D), ("o3", D), ("pm2_5", D),
+    ("pm10", D), ("extracted_at", T),
+)
+
+FAILED_ROWS = _schema(("table_name", S), ("rule", S), ("row", S))
 
 # Tables kept by the streaming and ingestion jobs beside the six warehouse tables.
 SERVING_TABLES: dict[str, TableSpec] = {
     "latest_conditions": TableSpec("clean", "latest_conditions", LATEST_CONDITIONS, ("id",)),
+    "air_quality": TableSpec(
+        "raw", "air_quality", AIR_QUALITY, ("latitude", "longitude", "dt"),
+        "measured_on", "cast(to_date(dt) AS string)"),
+    "failed_rows": TableSpec("raw", "failed_rows", FAILED_ROWS, ("table_name", "rule", "row")),
     "quarantine": TableSpec(
         "raw", "quarantine", QUARANTINE, ("response_id",),
-        "ingest_date", "cast(to_date(ingested_at) AS string)"),
+        # The fetch time never changes, so a response replayed later meets its own row.
+        "fetch_date", "cast(to_date(fetched_at) AS string)"),
 }
 
 LAYERS = ("raw", "clean", "analytics")

@@ -8,9 +8,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# The as-of instant every relative window is measured from unless a caller passes one.
-DEFAULT_AS_OF = dt.datetime(2025, 1, 20, 12, 0, 0, tzinfo=dt.timezone.utc)
-
 SESSION_SETTINGS = {
     # All timestamps are UTC; dates are UTC days.
     "spark.sql.session.timeZone": "UTC",
@@ -54,9 +51,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def resolve_as_of(as_of: dt.datetime | str | None) -> dt.datetime:
-    """A UTC datetime for the as-of instant (naive values are read as UTC)."""
+    """A UTC datetime for the as-of instant: now by default; naive values are read as UTC."""
     if as_of is None:
-        return DEFAULT_AS_OF
+        return dt.datetime.now(dt.timezone.utc)
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
     if as_of.tzinfo is None:

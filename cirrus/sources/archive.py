@@ -98,5 +98,5 @@ def scan_raw_json(spark: SparkSession, path: str) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], SCANNED)
     files = spark.read.text(path, wholetext=True).select(
-        F.url_decode(F.col("_metadata.file_name")).alias("file_name"), F.col("value"))
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"), F.col("value"))
     return files.select("file_name", F.when(is_json(F.col("value")), F.col("value")).alias("document"))

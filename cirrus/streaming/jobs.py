@@ -46,12 +46,12 @@ def ingest_batch(wh: Warehouse, responses: DataFrame, run_time: dt.datetime | st
 
 def stream_ingest(
     spark: SparkSession, wh: Warehouse, responses_path: str, checkpoint: str,
-    trigger: dict | None = None, max_files: int | None = None,
+    trigger: dict | None = None, max_files: int | None = None, run_time: dt.datetime | str | None = None,
 ) -> StreamingQuery:
     """Keep ``weather_current`` and ``weather_forecast`` current from a folder of
     landed responses."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(wh, batch)
+        ingest_batch(wh, batch, run_time)
 
     return _start(_stream(spark, responses_path, RESPONSES, max_files), handle, checkpoint, "stream_ingest", trigger)
 
@@ -68,11 +68,11 @@ def rollup_batch(wh: Warehouse, observations: DataFrame, run_time=None) -> None:
 
 def stream_daily_rollup(
     spark: SparkSession, wh: Warehouse, observations_path: str, checkpoint: str,
-    trigger: dict | None = None, max_files: int | None = None,
+    trigger: dict | None = None, max_files: int | None = None, run_time: dt.datetime | str | None = None,
 ) -> StreamingQuery:
     """Keep ``weather_daily`` current from a folder of raw observation files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rollup_batch(wh, batch)
+        rollup_batch(wh, batch, run_time)
 
     stream = _stream(spark, observations_path, WEATHER_CURRENT, max_files)
     return _start(stream, handle, checkpoint, "stream_daily_rollup", trigger)

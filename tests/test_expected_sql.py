@@ -17,7 +17,7 @@ def test_query_matches_expected_sql(spark, sf001, name, sql):
 
 # On the odd tables two versions of a key can share the latest fetch time while differing
 # in other columns; these queries may then return either version.
-TIED_ON_ODD = {"daily_weather", "forecast_revisions"}
+TIED_ON_ODD = {"daily_weather"}
 ODD_CASES = [c for c in CASES if c[0] not in TIED_ON_ODD]
 
 

@@ -5,8 +5,15 @@ import json
 
 import pytest
 
-from cirrus.operators.ingest import explode_climate, explode_forecast, flatten_current, quarantine_payloads
+from pyspark.sql import functions as F
+
+from cirrus.operators.ingest import (
+    explode_air_quality, explode_climate, explode_forecast, flatten_current, quarantine_payloads,
+)
+from cirrus.plans.jobs import accept_responses, weather_ingestion_run
+from cirrus.plans.warehouse import Warehouse
 from cirrus.schemas import RESPONSES
+from cirrus.session import scratch_path
 
 T0 = dt.datetime(2025, 1, 20, 10, 0, tzinfo=dt.timezone.utc)
 
@@ -130,3 +137,46 @@ def test_raw_archive_is_idempotent(spark):
     by_id = {r.response_id: r for r in stored}
     assert by_id[0].body == current_body() and by_id[0].kind == "current_weather"
     assert by_id[0].file_name == "current_weather_Testford_20250120_100000.json"
+
+
+def test_only_strict_payloads_are_accepted(spark):
+    bad = [
+        current_body() + " x", current_body() + current_body(), current_body() + "}", current_body(name=5),
+        current_body(name={"a": 1}), current_body(timezone=0.0),
+        current_body(main={"temp": "NaN", "feels_like": 2.0, "temp_min": 3.0, "temp_max": 6.0, "pressure": 1012,
+                           "humidity": 80}),
+        current_body(weather=[{"main": 1, "description": "light rain"}]),
+    ]
+    df = responses(spark, [("openweathermap", "weather", body, None) for body in [*bad, current_body()]])
+    rows, rejected = flatten_current(df)
+    assert sorted(r.response_id for r in rejected.collect()) == list(range(len(bad)))
+    assert rows.count() == 1
+    steps = [forecast_body([step(1737370800, weather=[{"main": "Snow", "description": 3}])]), forecast_body([])]
+    df = responses(spark, [("openweathermap", "forecast", body, None) for body in steps])
+    assert [r.response_id for r in explode_forecast(df)[1].collect()] == [0]
+
+
+def test_failed_responses_are_quarantined_once(spark):
+    wh = Warehouse(spark, scratch_path(spark, "test-wh"))
+    df = responses(spark, [
+        ("openweathermap", "weather", None, "timeout with appid=made-up-key"),
+        ("openweathermap", "weather", '{"coord": {"lon": 1', None), ("openweathermap", "weather", "{}", None),
+        ("openweathermap", "weather", current_body(), None),
+    ])
+    tracked = spark.createDataFrame([(1, "Testford", "GB")], "entry_id long, city string, country string")
+    for day in (20, 21):
+        weather_ingestion_run(wh, df, tracked, dt.datetime(2025, 1, day, 12))
+        assert sorted(r.response_id for r in wh.read("quarantine").collect()) == [0, 1, 2]
+    assert accept_responses(wh, df.withColumn("response_id", F.col("response_id") + 10)).count() == 2
+    reasons = {r.response_id: r.reason for r in wh.read("quarantine").collect()}
+    assert reasons[10] == "timeout with appid=***" and reasons[11] == "body is not JSON"
+
+
+def test_air_quality_measurements(spark):
+    good = {"coord": {"lat": 1.5, "lon": 2.5}, "list": [
+        {"dt": 1737367200, "main": {"aqi": 2}, "components": {"co": 200.5, "o3": 60}}]}
+    odd = {"coord": {"lat": 1.5, "lon": 2.5}, "list": [{"dt": 1737367200, "main": {}}]}
+    df = responses(spark, [("openweathermap", "air_pollution", json.dumps(b), None) for b in (good, odd)])
+    rows, rejected = explode_air_quality(df)
+    assert [(r.latitude, r.longitude, r.aqi, r.co, r.no2, r.o3) for r in rows.collect()] == [(1.5, 2.5, 2, 200.5, None, 60.0)]
+    assert [r.response_id for r in rejected.collect()] == [1]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cirrus.operators.versions import readings
-from cirrus.plans.warehouse import KeyConflictError, Warehouse
+from cirrus.plans.warehouse import TABLES, KeyConflictError, Warehouse
 from cirrus.schemas import WEATHER_CURRENT, WEATHER_DAILY
 from cirrus.session import scratch_path
 
@@ -87,16 +87,38 @@ def test_drop_partitions_before_keeps_newer_days_whole(spark):
     assert [r.temperature for r in wh.read("weather_current").collect()] == [3.0]
 
 
-def test_rewrite_in_passes_keeps_one_version_per_key(spark):
+def test_compaction_keeps_one_version_per_key(spark):
     wh = Warehouse(spark, scratch_path(spark, "test-wh"))
     rows = [(1, ts(d), ts(d, 1), 1.0) for d in (1, 2, 3)] + [(1, ts(d), ts(d, 2), 2.0) for d in (1, 2, 3)]
     wh.load("weather_current", obs(spark, rows))
-    passes = wh.rewrite_partitions("weather_current", ["extracted_at"], bytes_per_pass=1)
-    assert passes == 3
+    wh.rewrite_partitions("weather_current", ["extracted_at"])
     got = sorted((r.dt.day, r.temperature) for r in wh.read("weather_current").collect())
     assert got == [(1, 2.0), (2, 2.0), (3, 2.0)]
 
 
+@pytest.mark.parametrize("table", ["latest_conditions", "weather_current"])
+def test_rows_survive_a_failed_write_and_a_retry(spark, monkeypatch, table):
+    wh = Warehouse(spark, scratch_path(spark, "test-wh"))
+
+    def batch(*ids):
+        rows = obs(spark, [(i, ts(1), ts(1, 1), float(i)) for i in ids])
+        return rows.select(*[f.name for f in TABLES[table].schema])
+
+    wh.upsert(table, batch(1, 2), latest_by=["extracted_at"])
+
+    def lost(spec, df, path, mode, partitions="static"):
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)  # the old rows are gone
+        raise OSError("made-up loss of the storage connection")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(wh, "_write", lost)
+        with pytest.raises(OSError):
+            wh.upsert(table, batch(3), latest_by=["extracted_at"])
+    again = Warehouse(spark, wh.root)
+    again.upsert(table, batch(3), latest_by=["extracted_at"])
+    assert sorted(r.id for r in again.read(table).collect()) == [1, 2, 3]
+
+
 def test_sql_runs_over_registered_tables(spark):
     wh = Warehouse(spark, scratch_path(spark, "test-wh"))
     wh.load("weather_current", obs(spark, [(1, ts(1), ts(1, 1), 1.0), (2, ts(2), ts(2, 1), 3.0)]))
