@@ -39,7 +39,8 @@ def source_budgets(sized: DataFrame) -> DataFrame:
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weight = F.element_at(F.array(*map(F.lit, WEIGHTS)), ((F.col("position") - 1) % len(WEIGHTS) + 1).cast("int"))
     ranked = stored(
-        with_position(sources, [F.col("source").asc_nulls_last()])
+        with_position(sources, [F.col("source").asc_nulls_last()],
+                      group=F.substring("source", 1, 2), group_order=F.asc_nulls_last)
         .select("source", "source_size", weight.cast("double").alias("weight"),
                 (MOST_REPEATS * F.col("source_size")).cast("double").alias("most")), "sources")
 
@@ -119,11 +120,11 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 
 
 def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The documents that the mix takes, with ``times_taken`` beside their own columns."""
+    """The documents that the mix takes, with ``times_taken`` beside (or for) their own columns."""
     sized = measured(docs, key, text, source)
     chosen = source_thresholds(sized, source_budgets(sized)).select(
         F.col("source").alias("_of"), "copies", "threshold")
-    own = docs.select(F.struct(*docs.columns).alias("_doc"))
+    own = docs.select(F.struct(*docs.drop("times_taken").columns).alias("_doc"))
     taken = own.join(chosen, F.col(f"_doc.{source}").cast("string").eqNullSafe(F.col("_of"))).select(
         "_doc", times_taken(document_hash(F.col(f"_doc.{key}"))).alias("_times")).where("_times > 0")
     return taken.select("_doc.*", F.col("_times").alias("times_taken"))

@@ -145,5 +145,6 @@ def judge(measured: DataFrame, language: str = "lang", name: str = "quality") ->
 
 def keep_good(docs: DataFrame, ranks_path: str) -> DataFrame:
     """The documents that pass, with the columns they came with."""
-    measured = stored(measure(docs, ranks_path), "quality")
-    return judge(measured).where("kept").select(*docs.columns)
+    own = docs.select(F.struct(*docs.columns).alias("doc"))
+    measured = stored(measure(own, ranks_path, "doc.text"), "quality")
+    return judge(measured, "doc.lang").where("kept").select("doc.*")

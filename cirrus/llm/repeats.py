@@ -148,12 +148,13 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     table, buckets = f"texts_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         docs.join(copies, docs["doc_id"] == copies["copy_id"], "left")
-        .withColumn("_copy", F.col("copy_id").isNotNull()).drop("copy_id")
+        .withColumn("_copy", copies["copy_id"].isNotNull()).drop(copies["copy_id"])
         .repartition(buckets, "doc_id")
         .write.bucketBy(buckets, "doc_id").sortBy("doc_id").option("compression", "zstd")
         .option("path", scratch_path(spark, "texts")).saveAsTable(table)
     )
     everything = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # from the catalog only; the files stay
     texts = everything.where("not _copy").select("doc_id", "text")
 
     # First digit: grams in more than one document.
