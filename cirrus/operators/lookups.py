@@ -127,18 +127,18 @@ def geocode_cities(place_names: DataFrame, locations: DataFrame, limit: int = 1)
     """Up to ``limit`` known locations per requested name (exact match; the country
     must match when given), ordered by country code then id; unmatched requests get
     one row of NULLs."""
-    loc = locations.select(
-        F.col("city_name").alias("_name"), "id", "city_name", "country_code", "latitude", "longitude")
-    matched = place_names.join(
-        loc, (F.col("city") == F.col("_name"))
-        & (F.col("country").isNull() | (F.col("country") == F.col("country_code"))),
-    )
-    ranked = matched.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("request_id").orderBy("country_code", "id")).cast("int")
-    ).where(F.col("rank") <= limit)
-    hits = ranked.select("request_id", "rank", "id", "city_name", "country_code", "latitude", "longitude")
-    return place_names.join(hits, "request_id", "left").select(
-        "request_id", "city", "country", "rank", "id", "city_name", "country_code", "latitude", "longitude")
+    in_name = Window.partitionBy("city_name").orderBy("country_code", "id")
+    in_country = Window.partitionBy("city_name", "country_code").orderBy("id")
+    # Ranked before they meet the requests, so a popular name brings at most ``limit`` places along.
+    places = locations.select(
+        "id", "city_name", "country_code", "latitude", "longitude",
+        F.row_number().over(in_name).alias("_of_name"), F.row_number().over(in_country).alias("_of_country"),
+    ).where((F.col("_of_name") <= limit) | (F.col("_of_country") <= limit))
+    rank = F.when(F.col("country").isNull(), F.col("_of_name")).when(
+        F.col("country") == F.col("country_code"), F.col("_of_country"))
+    return place_names.join(places, (F.col("city") == F.col("city_name")) & (rank <= limit), "left").select(
+        "request_id", "city", "country", F.when(F.col("id").isNotNull(), rank).cast("int").alias("rank"),
+        "id", "city_name", "country_code", "latitude", "longitude")
 
 
 def city_freshness(

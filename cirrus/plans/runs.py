@@ -3,7 +3,7 @@
 ``tables_dir`` is a folder holding one Parquet dataset per input table
 (``<tables_dir>/<table>.parquet``).  Read-only queries return their result lazily.
 Jobs that must write (upserts, refreshes, ingestion) run against a working warehouse
-created under the session's checkpoint folder, seeded with the stored tables they
+created under the session's checkpoint folder that starts from the stored tables they
 update, and return the stored table as it stands after the job.
 """
 
@@ -26,13 +26,10 @@ from cirrus.sources.tables import Snapshot
 AS_OF = dt.datetime(2025, 1, 20, 12, tzinfo=dt.timezone.utc)
 
 
-def working_warehouse(spark: SparkSession, tables_dir: str, seed: tuple[str, ...] = ()) -> Warehouse:
-    """A new warehouse below the checkpoint root, holding copies of ``seed`` tables."""
-    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+def working_warehouse(spark: SparkSession, tables_dir: str, base: tuple[str, ...] = ()) -> Warehouse:
+    """A new warehouse below the checkpoint root that starts from the ``base`` tables."""
     snap = Snapshot(spark, tables_dir)
-    for name in seed:
-        wh.load(name, getattr(snap, name))
-    return wh
+    return Warehouse(spark, scratch_path(spark, "warehouse"), {name: getattr(snap, name) for name in base})
 
 
 # ------------------------------------------------------------------ roll-ups and jobs
@@ -50,13 +47,13 @@ def daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_rollup_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = working_warehouse(spark, tables_dir, seed=("weather_daily",))
+    wh = working_warehouse(spark, tables_dir, base=("weather_daily",))
     jobs.rollup_touched_days(wh, Snapshot(spark, tables_dir).weather_current, as_of=AS_OF)
     return wh.read("weather_daily")
 
 
 def refresh_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = working_warehouse(spark, tables_dir, seed=("temperature_trends",))
+    wh = working_warehouse(spark, tables_dir, base=("temperature_trends",))
     jobs.refresh_trends(wh, AS_OF, daily=Snapshot(spark, tables_dir).weather_daily)
     return wh.read("temperature_trends")
 
@@ -154,21 +151,21 @@ def ingest_current_observations(spark, tables_dir):
     """Merge landed current-weather responses into the raw observation table; returns
     the stored table with versions resolved (one row per reading)."""
     snap = Snapshot(spark, tables_dir)
-    wh = working_warehouse(spark, tables_dir, seed=("weather_current",))
+    wh = working_warehouse(spark, tables_dir, base=("weather_current",))
     jobs.ingest_current_observations(wh, snap.responses, AS_OF)
     return readings(wh.read("weather_current"))
 
 
 def ingest_forecasts(spark, tables_dir):
     snap = Snapshot(spark, tables_dir)
-    wh = working_warehouse(spark, tables_dir, seed=("weather_forecast",))
+    wh = working_warehouse(spark, tables_dir, base=("weather_forecast",))
     jobs.ingest_forecasts(wh, snap.responses, AS_OF)
     return forecast_steps(wh.read("weather_forecast"))
 
 
 def ingest_climate(spark, tables_dir):
     snap = Snapshot(spark, tables_dir)
-    wh = working_warehouse(spark, tables_dir, seed=("climate_data",))
+    wh = working_warehouse(spark, tables_dir, base=("climate_data",))
     jobs.ingest_climate(wh, snap.responses)
     return station_records(wh.read("climate_data"))
 
@@ -179,24 +176,25 @@ def quarantine_payloads(spark, tables_dir):
 
 def weather_ingestion_run(spark, tables_dir):
     snap = Snapshot(spark, tables_dir)
-    wh = working_warehouse(spark, tables_dir, seed=("weather_current", "weather_forecast", "weather_daily"))
+    wh = working_warehouse(spark, tables_dir, base=("weather_current", "weather_forecast", "weather_daily"))
     return jobs.weather_ingestion_run(wh, snap.responses, snap.tracked_cities, AS_OF)
 
 
 def climate_analysis_run(spark, tables_dir):
     snap = Snapshot(spark, tables_dir)
-    wh = working_warehouse(spark, tables_dir, seed=("climate_data", "temperature_trends"))
+    wh = working_warehouse(spark, tables_dir, base=("climate_data", "temperature_trends"))
     return jobs.climate_analysis_run(wh, snap.responses, AS_OF, daily=snap.weather_daily)
 
 
 def compact_observations(spark, tables_dir):
-    wh = working_warehouse(spark, tables_dir, seed=("weather_current",))
+    wh = working_warehouse(spark, tables_dir, base=("weather_current",))
     jobs.compact_observations(wh)
     return wh.read("weather_current")
 
 
 def retention_purge(spark, tables_dir):
-    wh = working_warehouse(spark, tables_dir, seed=("weather_current",))
+    wh = working_warehouse(spark, tables_dir)
+    wh.load("weather_current", Snapshot(spark, tables_dir).weather_current)
     jobs.retention_purge(wh, 730, AS_OF)
     return wh.read("weather_current")
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -43,9 +43,16 @@ class KeyConflictError(RuntimeError):
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """The tables below ``root``.
+
+    ``base`` may name tables to start from.  They are read and never written: a partition
+    comes from its base until the first write to it, so nothing is copied that doesn't change.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: Mapping[str, DataFrame] | None = None):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self.base = dict(base or {})
 
     # ---------------------------------------------------------------- layout
     def path(self, table: str) -> str:
@@ -93,7 +100,7 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         """Whether the table has been written, after finishing an interrupted write."""
         self._finish(table)
-        return self._has_rows(table)
+        return table in self.base or self._has_rows(table)
 
     def _has_rows(self, table: str) -> bool:
         """A table exists once a write committed: a ``_SUCCESS`` marker, or (after a
@@ -125,8 +132,14 @@ class Warehouse:
         """
         self._finish(table)
         spec = TABLES[table]
-        present = sorted(set(values) & self._stored_partitions(table))
+        written = self._stored_partitions(table)
         cols = [f.name for f in spec.schema.fields] + [spec.partition_column]
+        unchanged = sorted(set(values) - written)
+        if table in self.base and unchanged:
+            rows = self._prepare(spec, self.base[table]).where(F.col(spec.partition_column).isin(unchanged))
+            changed = set(values) & written
+            return rows.unionByName(self.read_partitions(table, sorted(changed))) if changed else rows
+        present = sorted(set(values) & written)
         if not present:
             return spec.with_partition(self.spark.createDataFrame([], spec.schema)).select(*cols)
         root = self.path(table)
@@ -163,7 +176,14 @@ class Warehouse:
         if not self.exists(table):
             empty = self.spark.createDataFrame([], spec.schema)
             return spec.with_partition(empty) if with_partition else empty
-        df = self._stored(table)
+        df = self._stored(table) if self._has_rows(table) else None
+        if table in self.base and (df is None or spec.partition_column):
+            rows = self._prepare(spec, self.base[table])
+            if df is not None:
+                written = sorted(self._stored_partitions(table))
+                unchanged = ~F.coalesce(F.col(spec.partition_column).isin(written), F.lit(False))
+                rows = rows.where(unchanged).unionByName(df)
+            df = rows
         cols = [f.name for f in spec.schema.fields]
         if with_partition and spec.partition_column:
             cols.append(spec.partition_column)
@@ -216,14 +236,13 @@ class Warehouse:
         spec = TABLES[table]
         for note in self._fs_list(self._notes(table)):
             left = json.loads(self._fs_read(note))
-            if self._fs_exists(f"{left['staging']}/_SUCCESS"):
+            if left:
                 staged = self.spark.read.parquet(left["staging"])
                 if left["mode"] == "append" and self._has_rows(table):
                     stored = self._stored(table).select(*spec.key)
                     staged = staged.join(stored, list(spec.key), "left_anti").select(*staged.columns)
                 self._write(spec, staged, self.path(table), left["mode"], left["partitions"])
-                self._fs_delete_own(left["staging"])
-            self._fs_delete_own(note)
+                self._fs_write(note, "{}")  # nothing left to do; what another run made is not removed
 
     def _prepare(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
         return spec.with_partition(conform(batch, spec.schema))
@@ -232,6 +251,7 @@ class Warehouse:
         """Store ``rows`` as the whole table (used to seed a warehouse from a snapshot)."""
         spec = TABLES[table]
         self._write(spec, self._prepare(spec, rows), self.path(table), "overwrite")
+        self.base.pop(table, None)
 
     def replace(self, table: str, rows: DataFrame, reads_target: bool = True) -> None:
         """Full refresh: the table becomes exactly ``rows`` (empty rows empty it).
@@ -243,9 +263,10 @@ class Warehouse:
         spec = TABLES[table]
         if not reads_target:
             self._write(spec, self._prepare(spec, rows), self.path(table), "overwrite", "static")
-            return
-        staged, staging = self._staged(spec, self._prepare(spec, rows))
-        self._publish(spec, staged, staging, "overwrite", "static")
+        else:
+            staged, staging = self._staged(spec, self._prepare(spec, rows))
+            self._publish(spec, staged, staging, "overwrite", "static")
+        self.base.pop(table, None)
 
     def _touched(self, spec: TableSpec, batch: DataFrame) -> list[str]:
         # The distinct partition values of a batch: one value per day or month touched,
@@ -324,7 +345,14 @@ class Warehouse:
             kept = latest_per_key(new.join(stored_keys, keys, "left_anti"), keys, latest_by)
         else:
             raise ValueError(f"on_conflict must be 'ignore', 'error' or 'replace', not {on_conflict!r}")
-        staged, staging = self._staged(spec, spec.with_partition(kept))
+        rows = spec.with_partition(kept)
+        if table in self.base and spec.partition_column:
+            # The first write to a partition takes its base rows along.
+            fresh = sorted(set(touched) - self._stored_partitions(table))
+            rows = rows.unionByName(self.read_partitions(table, fresh)) if fresh else rows
+        elif table in self.base and not self._has_rows(table):
+            rows = rows.unionByName(stored)
+        staged, staging = self._staged(spec, rows)
         self._publish(spec, staged, staging, "append", "static")
         return kept
 
@@ -332,7 +360,7 @@ class Warehouse:
         """Rebuild every partition from its own rows, keeping one row per key (the greatest
         ``latest_by``).  Keys never span partitions."""
         spec = TABLES[table]
-        stored = self.read_partitions(table, sorted(self._stored_partitions(table)))
+        stored = self.read(table, with_partition=True)
         staged, staging = self._staged(spec, latest_per_key(stored, list(spec.key), latest_by))
         self._publish(spec, staged, staging, "overwrite", "dynamic")
 

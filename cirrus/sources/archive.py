@@ -54,8 +54,12 @@ def sink_raw_json(responses: DataFrame, path: str) -> DataFrame:
     rows = archive_rows(responses)
     merged = rows
     if _exists(spark, path):
-        touched = rows.select("kind", "ingest_date").distinct()
-        stored = read_raw_archive(spark, path).join(touched, ["kind", "ingest_date"], "left_semi")
+        # One value per kind and day, so that only these folders are read.
+        touched = rows.groupBy("kind").agg(F.collect_set("ingest_date").alias("dates")).collect()
+        here = F.lit(False)
+        for kind, dates in touched:
+            here |= (F.col("kind") == kind) & F.col("ingest_date").isin(dates)
+        stored = read_raw_archive(spark, path).where(here)
         merged = stored.unionByName(rows)
     merged = merged.dropDuplicates(["response_id"])
     staging = scratch_path(spark, "archive-staging")

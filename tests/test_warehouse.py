@@ -119,6 +119,19 @@ def test_rows_survive_a_failed_write_and_a_retry(spark, monkeypatch, table):
     assert sorted(r.id for r in again.read(table).collect()) == [1, 2, 3]
 
 
+def test_base_tables_are_read_until_a_partition_changes(spark):
+    base = obs(spark, [(1, ts(1), ts(1, 1), 1.0), (1, ts(2), ts(2, 1), 2.0), (1, ts(2), ts(2, 1), 2.0)])
+    wh = Warehouse(spark, scratch_path(spark, "test-wh"), {"weather_current": base})
+    wh.upsert("weather_current", obs(spark, [(1, ts(1), ts(1, 2), 1.5), (2, ts(3), ts(3), 3.0)]), latest_by=["extracted_at"])
+    temperatures = lambda: sorted(r.temperature for r in wh.read("weather_current").collect())
+    assert temperatures() == [1.5, 2.0, 2.0, 3.0]
+    wh.append("weather_current", obs(spark, [(3, ts(2), ts(2), 4.0)]))
+    assert temperatures() == [1.5, 2.0, 2.0, 3.0, 4.0]
+    wh.rewrite_partitions("weather_current", ["extracted_at"])
+    assert temperatures() == [1.5, 2.0, 3.0, 4.0]
+    assert base.count() == 3
+
+
 def test_sql_runs_over_registered_tables(spark):
     wh = Warehouse(spark, scratch_path(spark, "test-wh"))
     wh.load("weather_current", obs(spark, [(1, ts(1), ts(1, 1), 1.0), (2, ts(2), ts(2, 1), 3.0)]))
