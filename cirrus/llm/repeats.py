@@ -146,10 +146,11 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     bound_batches(spark)
     copies = later_copies(docs)
     table, buckets = f"texts_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Dealt before the join, which needs the same partitions, so that the texts move once.
+    dealt = docs.repartition(buckets, "doc_id")
     (
-        docs.join(copies, docs["doc_id"] == copies["copy_id"], "left")
+        dealt.join(copies, dealt["doc_id"] == copies["copy_id"], "left")
         .withColumn("_copy", copies["copy_id"].isNotNull()).drop(copies["copy_id"])
-        .repartition(buckets, "doc_id")
         .write.bucketBy(buckets, "doc_id").sortBy("doc_id").option("compression", "zstd")
         .option("path", scratch_path(spark, "texts")).saveAsTable(table)
     )
