@@ -54,11 +54,11 @@ def find_contained(docs: DataFrame, items: DataFrame) -> DataFrame:
     sketch = F.slice("item_shingles", F.lit(1), sketch_length(F.size("item_shingles")))
     sketches = wanted.where(F.size("item_shingles") > 0).select("item_id", F.explode(sketch).alias("shingle"))
     # An outer explode, since Spark would compute the shingles twice to skip empty arrays.
-    candidates = (
+    # Stored, so that Spark knows how few there are before it decides whether to move the texts.
+    candidates = stored(
         with_shingles(docs.select("doc_id", "text"), "text")
         .select("doc_id", F.explode_outer("shingles").alias("shingle"))
-        .join(sketches, "shingle").select("doc_id", "item_id").distinct()
-    )
+        .join(sketches, "shingle").select("doc_id", "item_id").distinct(), "candidates")
     compared = with_shingles(
         docs.select("doc_id", "text").join(candidates, "doc_id").join(wanted, "item_id"), "text")
     shared = F.size(F.array_intersect("shingles", "item_shingles"))

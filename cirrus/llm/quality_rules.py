@@ -129,7 +129,8 @@ def judge(measured: DataFrame, language: str = "lang", name: str = "quality") ->
     ``measured`` is read twice, so it should come from storage.  A document goes if it fails
     a simple rule, or if a tokeniser figure lies outside its language's band.
     """
-    bands = language_bands(measured, language, name)
+    # Stored, so that Spark knows how small they are and leaves the documents where they lie.
+    bands = stored(language_bands(measured, language, name), "bands")
     inside = F.lit(True)
     for figure in LEAST_SPREAD:
         band = F.col(f"{figure}_band")

@@ -126,5 +126,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, as it came."""
-    extra = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id"))
+    # Stored, so that Spark knows its size before it decides whether to move the texts.
+    extra = stored(near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id")),
+                   "extra-copies")
     return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
