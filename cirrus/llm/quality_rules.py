@@ -3,7 +3,8 @@
 A tokeniser trained on ordinary text spends few, varied tokens on ordinary text.  Text that
 is shouted, garbled, encoded or repeated costs more tokens for each character, falls back to
 single bytes, or uses few distinct tokens.  What is ordinary depends on the language, so the
-limits are bands around the median of each language's own documents.
+limits are bands around the median of each language's own documents.  How varied the tokens are
+also depends on their number, so documents of similar length have a narrower band for that.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ MAX_REPEATED_PERCENT = 50
 BAND_WIDTH = 4.0
 # Bands never get narrower than this, so languages with few or uniform documents keep them.
 LEAST_SPREAD = {"chars_per_token": 0.05, "byte_share": 0.01, "token_entropy": 0.25}
+# The same for the token entropy among documents of one language and similar length.
+LENGTH_BAND_WIDTH = 3.0
+LENGTH_LEAST_SPREAD = 0.1
 
 COUNTS = pa.struct([
     ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
@@ -102,42 +106,54 @@ def measure(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "q
     return docs.withColumn(name, measured(F.col(text)))
 
 
+def ordinary_range(figure: Column, width: float, least_spread: float) -> Column:
+    """An aggregate: the values up to ``width`` interquartile ranges from the median."""
+    q = F.percentile_approx(figure, [0.25, 0.5, 0.75], 1000)
+    reach = width * F.greatest(q[2] - q[0], F.lit(least_spread))
+    return F.struct((q[1] - reach).alias("low"), (q[1] + reach).alias("high"))
+
+
 def language_bands(measured: DataFrame, language: str = "lang", name: str = "quality") -> DataFrame:
     """For each language the lowest and highest ordinary value of each tokeniser figure,
     from all documents that pass the simple rules.  Documents without a language form a
     group of their own."""
-    quartiles = [
-        F.percentile_approx(f"{name}.{figure}", [0.25, 0.5, 0.75], 1000).alias(figure)
-        for figure in LEAST_SPREAD
-    ]
-
-    def bound(figure: str, sign: int) -> Column:
-        q = F.col(figure)
-        spread = F.greatest(q[2] - q[0], F.lit(LEAST_SPREAD[figure]))
-        return q[1] + sign * BAND_WIDTH * spread
-
-    return measured.groupBy(F.col(language).alias("band_language")).agg(*quartiles).select(
-        "band_language",
-        *[F.struct(bound(figure, -1).alias("low"), bound(figure, 1).alias("high")).alias(f"{figure}_band")
-          for figure in LEAST_SPREAD],
-    )
+    return measured.groupBy(F.col(language).alias("band_language")).agg(*[
+        ordinary_range(F.col(f"{name}.{figure}"), BAND_WIDTH, least).alias(f"{figure}_band")
+        for figure, least in LEAST_SPREAD.items()])
+
+
+def length_class(n_tokens: Column) -> Column:
+    """The number of binary digits: a class reaches from one power of two to the next."""
+    return F.length(F.bin(n_tokens))
+
+
+def length_bands(measured: DataFrame, language: str = "lang", name: str = "quality") -> DataFrame:
+    """For each language and length class the lowest and highest ordinary token entropy."""
+    return measured.where(F.col(f"{name}.n_tokens").isNotNull()).groupBy(
+        F.col(language).alias("length_language"), length_class(F.col(f"{name}.n_tokens")).alias("length_class"),
+    ).agg(ordinary_range(F.col(f"{name}.token_entropy"), LENGTH_BAND_WIDTH, LENGTH_LEAST_SPREAD).alias("length_band"))
 
 
 def judge(measured: DataFrame, language: str = "lang", name: str = "quality") -> DataFrame:
     """``measured`` with booleans ``base_failed`` and ``kept``.
 
-    ``measured`` is read twice, so it should come from storage.  A document goes if it fails
-    a simple rule, or if a tokeniser figure lies outside its language's band.
+    ``measured`` is read three times, so it should come from storage.  A document goes if it
+    fails a simple rule, if a tokeniser figure lies outside its language's band, or if its token
+    entropy lies outside the band of its language and length.
     """
     # Stored, so that Spark knows how small they are and leaves the documents where they lie.
     bands = stored(language_bands(measured, language, name), "bands")
-    inside = F.lit(True)
+    by_length = stored(length_bands(measured, language, name), "length-bands")
+    inside = F.col(f"{name}.token_entropy").between(F.col("length_band.low"), F.col("length_band.high"))
     for figure in LEAST_SPREAD:
         band = F.col(f"{figure}_band")
         inside &= F.col(f"{name}.{figure}").between(band["low"], band["high"])
     failed = base_failed(F.col(f"{name}.n_words"), F.col(f"{name}.n_repeat_words"))
+    same_length = (F.col(language).eqNullSafe(F.col("length_language"))
+                   & (length_class(F.col(f"{name}.n_tokens")) == F.col("length_class")))
     return (
         measured.join(bands, F.col(language).eqNullSafe(F.col("band_language")), "left")
+        .join(by_length, same_length, "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
         .select(*measured.columns, "base_failed", "kept")

@@ -39,6 +39,17 @@ def test_garbled_text_goes_and_ordinary_text_stays(spark, ranks):
     assert quality_rules.keep_good(docs.where("false"), ranks).count() == 0
 
 
+def test_entropy_is_judged_among_texts_of_similar_length(spark):
+    # Made-up figures: long texts use more varied tokens than short ones.
+    rows = [(i, "en", 100, 5 + i % 5 / 50) for i in range(40)] + [(i, "en", 3000, 7 + i % 5 / 50) for i in range(40, 80)]
+    rows += [(80, "en", 3000, 5.5), (81, "en", 100, 6.5), (82, None, 100, 6.5)]
+    figures = spark.createDataFrame(rows, "doc_id long, lang string, n_tokens long, token_entropy double")
+    measured = figures.select("doc_id", "lang", F.struct(
+        F.lit(90).alias("n_words"), F.lit(0).alias("n_repeat_words"), "n_tokens", F.lit(4.0).alias("chars_per_token"),
+        F.lit(0.0).alias("byte_share"), "token_entropy").alias("quality"))
+    assert {r.doc_id for r in quality_rules.judge(measured).where("not kept").collect()} == {80, 81}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_token_counts_equal_whole_encodings(spark, ranks, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
