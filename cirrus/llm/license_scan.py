@@ -1,13 +1,14 @@
 """Licence notices in texts, found through their rarest words.
 
-Each known notice is indexed under its rarest word, judged by how many documents hold each
-word of the notices.  A text is only looked at where it holds an indexed word: the word's place
-in the notice says where the notice would begin, and the words around decide.
+Each known notice is indexed under several of its rarest words, judged by how many documents hold
+each word of the notices.  Where such a word stands in a text, its place in the notice says where
+the notice would begin.  Where two words imply the same beginning, the words around decide.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,33 +20,35 @@ from cirrus.llm.batches import bound_batches, utf8
 class Notice(NamedTuple):
     label: str
     text: str
-    key: str  # must stand word for word where the notice has it
 
 
 # Phrases that count wherever they stand.
 PHRASES = (
-    Notice("cc-by", "cc by", "cc by"),
-    Notice("gpl", "general public license", "general public license"),
-    Notice("reserved", "all rights reserved", "all rights reserved"),
+    Notice("cc-by", "cc by"),
+    Notice("gpl", "general public license"),
+    Notice("reserved", "all rights reserved"),
 )
-# Opening sentences of common licences and the lines that refer to them.
-NOTICES = (
-    Notice("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-           "source and binary forms"),
-    Notice("cc-by-nc", "cc by nc", "cc by nc"),
-    Notice("cc-by-sa", "cc by sa", "cc by sa"),
-    Notice("gpl-3.0", "gnu general public license version 3", "general public license version 3"),
-    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee",
-           "permission to use copy modify"),
-    Notice("lgpl", "gnu lesser general public license", "lesser general public license"),
-    Notice("mit", "under the mit license", "mit license"),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-           "permission is hereby granted free of charge"),
-    Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+# Names of licences, which are found word for word whatever stands around them.
+NAMES = (
+    Notice("apache-2.0", "apache license version 2 0"),
+    Notice("cc-by-nc", "cc by nc"),
+    Notice("cc-by-sa", "cc by sa"),
+    Notice("gpl-3.0", "general public license version 3"),
+    Notice("lgpl", "lesser general public license"),
+    Notice("mit", "mit license"),
+    Notice("mpl-2.0", "mozilla public license v 2 0"),
 )
-# Share of a notice's words that must stand in their places.
+# Opening sentences of common licences, which may differ in a few words.
+SENTENCES = (
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+)
+# Share of a sentence's words that must stand in their places.
 MIN_MATCH = 0.8
+# One word more or less may shift the rest of a sentence.  With two, the sentences of other
+# licences would match, such as "to any person or organization obtaining a copy".
+MAX_SHIFT = 1
 
 # A-Z become a-z, digits and a-z stay, all other ASCII characters separate words.
 _FOLD = bytes(
@@ -78,33 +81,55 @@ def document_frequencies(docs: DataFrame, vocabulary: set[bytes], text: str = "t
     return {row["word"].encode(): row["count"] for row in counts.collect()}
 
 
+def share_in_place(words: list[bytes], expected: list[bytes], start: int) -> float:
+    """The share of ``expected`` that stands in ``words`` from ``start`` on, where the words before
+    or after some point may be shifted by up to ``MAX_SHIFT``."""
+
+    def in_place(first: int) -> list[bool]:
+        return [0 <= first + i < len(words) and words[first + i] == word for i, word in enumerate(expected)]
+
+    here = in_place(start)
+    best = sum(here)
+    for shift in range(-MAX_SHIFT, MAX_SHIFT + 1):
+        there = in_place(start + shift)
+        for turn in range(1, len(expected)):
+            best = max(best, sum(here[:turn]) + sum(there[turn:]), sum(there[:turn]) + sum(here[turn:]))
+    return best / len(expected)
+
+
 class NoticeIndex:
-    """The notices by their rarest word, with that word's place in each."""
+    """The notices by their rarest words, with each word's place in them.
+
+    A notice has two indexed words more than may be missing, so two are always there.
+    """
 
     def __init__(self, frequencies: dict[bytes, int]):
         self.places = defaultdict(list)
-        for notice in (*PHRASES, *NOTICES):
-            words, key = words_of(notice.text.encode()), words_of(notice.key.encode())
-            key_at = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
-            # The rarest word of the key: it must be there whatever else is missing.
-            at = min(range(key_at, key_at + len(key)), key=lambda i: (frequencies.get(words[i], 0), i))
-            self.places[words[at]].append((notice, words, key, key_at, at))
+        self.notices = [(notice, words_of(notice.text.encode())) for notice in (*PHRASES, *NAMES, *SENTENCES)]
+        for number, (notice, words) in enumerate(self.notices):
+            missing = len(words) - math.ceil(MIN_MATCH * len(words)) if notice in SENTENCES else 0
+            for at in sorted(range(len(words)), key=lambda i: (frequencies.get(words[i], 0), i))[:missing + 2]:
+                self.places[words[at]].append((number, at))
 
     def scan(self, text: bytes) -> dict:
         words = words_of(text)
-        starts, base, labels, score = [], set(), set(), 0.0
+        implied = defaultdict(Counter)  # by notice, how many indexed words imply each beginning
         for place, word in enumerate(words):
-            if word not in self.places:
-                continue
-            for notice, expected, key, key_at, at in self.places[word]:
-                start = place - at
-                key_start = start + key_at
-                if key_start < 0 or words[key_start:key_start + len(key)] != key:
-                    continue
-                around = words[max(start, 0):start + len(expected)]
-                missing = max(-start, 0)
-                match = sum(map(bytes.__eq__, expected[missing:], around)) / len(expected)
-                if match < MIN_MATCH:
+            if word in self.places:
+                for number, at in self.places[word]:
+                    implied[number][place - at] += 1
+        starts, base, labels, score = [], set(), set(), 0.0
+        for number, begins in implied.items():
+            notice, expected = self.notices[number]
+            for start, agreeing in begins.items():
+                if notice in SENTENCES:
+                    near = sum(begins.get(start + shift, 0) for shift in range(-MAX_SHIFT, MAX_SHIFT + 1))
+                    match = share_in_place(words, expected, start) if near > 1 else 0.0
+                    if match < MIN_MATCH:
+                        continue
+                elif agreeing > 1 and words[start:start + len(expected)] == expected:
+                    match = 1.0
+                else:
                     continue
                 labels.add(notice.label)
                 score = max(score, match)
@@ -123,7 +148,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", name: str = "licenses") -
     the phrases; the phrases' labels and all labels (sorted, comma-joined, empty if none); and
     the best match from 0 to 1.  A null text is empty."""
     bound_batches(docs.sparkSession)
-    vocabulary = {word for notice in (*PHRASES, *NOTICES) for word in words_of(notice.text.encode())}
+    vocabulary = {word for notice in (*PHRASES, *NAMES, *SENTENCES) for word in words_of(notice.text.encode())}
     index = NoticeIndex(document_frequencies(docs, vocabulary, text))
 
     @F.arrow_udf(FOUND_DDL)

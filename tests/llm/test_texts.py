@@ -80,6 +80,21 @@ def test_licenses(spark):
     assert license_scan.scan_licenses(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("text, label", [
+    ("licensed under the terms of the MIT License", "mit"),
+    ("MIT License", "mit"),
+    ("Apache License, Version 2.0", "apache-2.0"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee", "isc"),
+    ("Redistribution and any use in source or binary forms, with or without modification, are permitted", "bsd"),
+    ("is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software", ""),
+    ("source and binary forms, free of charge, for any purpose", ""),
+])
+def test_license_wordings(text, label):
+    for frequencies in ({}, {b"mit": 9, b"permission": 9, b"software": 5, b"redistribution": 7}):
+        assert license_scan.NoticeIndex(frequencies).scan(f"{text}. More".encode())["labels"] == label
+
+
 def test_items_inside_documents(spark):
     item = "what is the name of the river that flows through the old town near the northern bridge"
     changed = item.replace("what", "which")
