@@ -105,13 +105,9 @@ def _digit(cell: Column, i: Column) -> Column:
     return F.call_function("shiftright", cell, 2 * i).bitwiseAND(F.lit(3))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for each row of ``docs``.
-
-    Documents whose fingerprints differ in at most ``MAX_BITS`` bits are linked, and a component
-    is named after its smallest document.  Equal fingerprints are handled once, so a text with
-    very many copies costs no more than one.
-    """
+def fingerprint_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """``doc_id, bits`` for each row of ``docs``, and ``bits, root, component_id`` for each
+    fingerprint: its group, and the smallest id in the group, null if no row there has an id."""
     marked = stored(
         docs.select(F.col(key).alias("doc_id"), fingerprints(docs, text).alias("bits")), "fingerprints")
     prints = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
@@ -119,14 +115,43 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rooted = prints.join(groups, F.col("bits") == F.col("node"), "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = stored(rooted.join(smallest, "root").select("bits", "component_id"), "components")
+    return marked, stored(rooted.join(smallest, "root").select("bits", "root", "component_id"), "components")
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, fingerprint, component_id`` for each row of ``docs``.
+
+    Documents whose fingerprints differ in at most ``MAX_BITS`` bits are linked, and a component
+    is named after its smallest document.  Equal fingerprints are handled once, so a text with
+    very many copies costs no more than one.
+    """
+    marked, named = fingerprint_groups(docs, key, text)
     return marked.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, as it came."""
+    """One row of each group of near duplicates, as it came: one with the smallest id.
+
+    Only texts make rows duplicates.  A repeated row stays once, while different texts under one
+    id all stay.  A row without an id stays only if no row of its group has one, and then once.
+    """
+    marked, named = fingerprint_groups(docs)
+    ids = marked.join(named, "bits").groupBy("doc_id").agg(
+        F.count("*").alias("n_rows"), F.min("component_id").alias("first_id"))
+    # Such an id doesn't tell which of its rows to keep.
+    unclear = F.col("doc_id").isNull() | (F.col("n_rows") > 1)
     # Stored, so that Spark knows its size before it decides whether to move the texts.
-    extra = stored(near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id")),
-                   "extra-copies")
-    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+    extra = stored(ids.where(unclear | (F.col("doc_id") != F.col("first_id")))
+                   .select(F.col("doc_id").alias("extra_id"), unclear.alias("unclear")), "extra-copies")
+    clear = docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+    if extra.where("unclear").isEmpty():
+        return clear
+    unclear_ids = stored(extra.where("unclear").select("extra_id"), "unclear-ids")
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).join(
+        unclear_ids, F.col("doc.doc_id").eqNullSafe(F.col("extra_id")), "left_semi")
+    first = (
+        rows.withColumn("bits", fingerprints(rows, "doc.text")).join(named, "bits")
+        .where(F.col("doc.doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["root"])
+    )
+    return clear.where(F.col("doc_id").isNotNull()).unionByName(first.select("doc.*"))

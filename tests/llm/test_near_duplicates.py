@@ -61,3 +61,15 @@ def test_documents_with_odd_texts(spark):
     one = simhash.one_of_each(docs)
     assert one.columns == docs.columns and {r.doc_id for r in one.collect()} == {w + 1 for w in want}
     assert simhash.near_duplicates(docs.where("false")).count() == 0
+
+
+def test_repeated_rows_and_rows_without_an_id(spark):
+    rows = [(1, "rain over the town"), (1, "rain over the town"), (2, "a stone bridge"), (2, "the evening market"),
+            (3, "Rain over the town"), (None, "rain over the town"), (None, "small river"), (None, "small river"),
+            (None, "winter light"), (4, "the evening market"), (5, "people in the garden")]
+    docs = spark.createDataFrame([(*row, "own") for row in rows], "doc_id long, text string, bits string")
+    one = simhash.one_of_each(docs)
+    assert one.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in one.collect()) == [
+        (0, "small river"), (0, "winter light"), (1, "rain over the town"), (2, "a stone bridge"),
+        (2, "the evening market"), (5, "people in the garden")]
