@@ -4,10 +4,15 @@ A document contains an item if it holds at least 80% of the item's five-word shi
 can miss only so many of them, and must hold one of that many, plus one, with the smallest
 hashes.  These few hashes are the item's sketch: they find short items in documents of any length,
 and none is overlooked.  Items are grouped by size, and each size has its sketch length.
+
+An item of fewer than five words is one shingle of its own length.  Documents get shingles of that
+length too, but only if there is such an item.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cirrus.llm.batches import stored
@@ -16,23 +21,31 @@ SHINGLE_WORDS = 5
 MIN_CONTAINED = 0.8
 
 
-def with_shingles(rows: DataFrame, text: str) -> DataFrame:
-    """``rows`` with ``shingles``, the hashes of each five consecutive words in lower case.
+def words_of(text: str) -> Column:
+    """The words of a text in lower case; only letters and digits make words."""
+    return F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
-    Only letters and digits make words.  A text of fewer words is one shingle; a text without
-    words, or a null text, has none.
-    """
-    words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    several = F.transform(
-        F.sequence(F.lit(1), F.size("_words") - SHINGLE_WORDS + 1),
-        lambda i: F.xxhash64(*[F.element_at("_words", (i + k).cast("int")) for k in range(SHINGLE_WORDS)]),
+
+def word_runs(length: int) -> Column:
+    """The hashes of each ``length`` consecutive words of ``_words``, which has as many at least."""
+    return F.transform(
+        F.sequence(F.lit(1), F.size("_words") - length + 1),
+        lambda i: F.xxhash64(*[F.element_at("_words", (i + k).cast("int")) for k in range(length)]),
     )
+
+
+def with_shingles(rows: DataFrame, text: str, short: Iterable[int] = ()) -> DataFrame:
+    """``rows`` with ``shingles``, the hashes of each five consecutive words, and of each run of
+    as many words as ``short`` names.
+
+    A text of fewer than five words is one shingle; a text without words, or a null text, has none.
+    """
     none = F.array().cast("array<bigint>")
-    return rows.withColumn("_words", words).withColumn(
-        "shingles",
-        F.when(F.size("_words") >= SHINGLE_WORDS, several)
-        .when(F.size("_words") > 0, F.array(F.xxhash64("_words"))).otherwise(none),
-    ).drop("_words")
+    shingles = (F.when(F.size("_words") >= SHINGLE_WORDS, word_runs(SHINGLE_WORDS))
+                .when(F.size("_words") > 0, F.array(F.xxhash64("_words"))).otherwise(none))
+    for length in short:
+        shingles = F.concat(shingles, F.when(F.size("_words") >= length, word_runs(length)).otherwise(none))
+    return rows.withColumn("_words", words_of(text)).withColumn("shingles", shingles).drop("_words")
 
 
 def sketch_length(n_shingles: Column) -> Column:
@@ -47,20 +60,25 @@ def find_contained(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``items`` has item_id and text.  The small sketches meet the
     documents' shingles; only documents that hold a sketched shingle are compared in full.
+    An item of one to four words is contained wherever these words stand in a row.
     """
-    wanted = stored(
+    sized = stored(
         with_shingles(items.select("item_id", F.col("text").alias("item_text")), "item_text")
-        .select("item_id", F.array_sort(F.array_distinct("shingles")).alias("item_shingles")), "items")
+        .select("item_id", F.array_sort(F.array_distinct("shingles")).alias("item_shingles"),
+                F.size(words_of("item_text")).alias("item_words")), "items")
+    short = [row["item_words"] for row in sized.where(F.col("item_words").between(1, SHINGLE_WORDS - 1))
+             .select("item_words").distinct().collect()]
+    wanted = sized.drop("item_words")
     sketch = F.slice("item_shingles", F.lit(1), sketch_length(F.size("item_shingles")))
     sketches = wanted.where(F.size("item_shingles") > 0).select("item_id", F.explode(sketch).alias("shingle"))
     # An outer explode, since Spark would compute the shingles twice to skip empty arrays.
     # Stored, so that Spark knows how few there are before it decides whether to move the texts.
     candidates = stored(
-        with_shingles(docs.select("doc_id", "text"), "text")
+        with_shingles(docs.select("doc_id", "text"), "text", short)
         .select("doc_id", F.explode_outer("shingles").alias("shingle"))
         .join(sketches, "shingle").select("doc_id", "item_id").distinct(), "candidates")
     compared = with_shingles(
-        docs.select("doc_id", "text").join(candidates, "doc_id").join(wanted, "item_id"), "text")
+        docs.select("doc_id", "text").join(candidates, "doc_id").join(wanted, "item_id"), "text", short)
     shared = F.size(F.array_intersect("shingles", "item_shingles"))
     # Stored before it is filtered, since Spark would move the filter to where each use of a
     # text's words splits the text again.

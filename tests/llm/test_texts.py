@@ -108,6 +108,15 @@ def test_items_inside_documents(spark):
     assert decontaminate.find_contained(docs, items.where("false")).count() == 0
 
 
+def test_short_items_inside_longer_documents(spark):
+    texts = ["They crossed the old stone BRIDGE, then went home.", "stone bridge", "a bridge of stone", "Stone, bridge here",
+             "bridge stone bridge", None, "One two three four five six", "one two three five"]
+    items = spark.createDataFrame([(1, "Stone bridge"), (2, "two three four five"), (3, "home"), (4, "one two three four five")],
+                                  "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.containment) for r in decontaminate.find_contained(documents(spark, texts), items).collect()}
+    assert got == {(1, 1, 1.0), (2, 1, 1.0), (4, 1, 1.0), (5, 1, 1.0), (7, 2, 1.0), (1, 3, 1.0), (7, 4, 1.0)}
+
+
 def test_the_mix_meets_its_targets(spark):
     sizes = {"a": [10] * 300, "b": [40] * 200, "c": [5] * 20, None: [30] * 100}
     rows, i = [], 0
