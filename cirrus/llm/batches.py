@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,9 @@ from cirrus.sources.tables import table_path
 
 # Rows of one Arrow batch: even very long texts then fit in a Python worker's memory.
 ROWS_PER_BATCH = 1000
+# The public tokenisers all cut a text here.
+BREAK = re.compile(r"(?<=\S) (?=\S)")
+PART_CHARS = 20_000
 
 
 def read_texts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,6 +33,15 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
+    """``text`` cut before the first safe blank after every ``size`` characters."""
+    start = 0
+    while found := BREAK.search(text, start + size):
+        yield text[start:found.start()]
+        start = found.start()
+    yield text[start:]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared scratch folder and read again.
 

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cirrus.llm.batches import bound_batches, stored, utf8
-from cirrus.llm.vocabularies import partial_characters, rank_encoding
+from cirrus.llm.byte_bpe import rank_tokens
+from cirrus.llm.vocabularies import partial_characters
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
@@ -67,7 +68,7 @@ def base_failed(n_words, n_repeat_words):
 
 
 def _measure(texts: pa.Array, ranks_path: str) -> pa.Array:
-    encoding, partial = rank_encoding(ranks_path), partial_characters(ranks_path)
+    partial = partial_characters(ranks_path)
     rows = []
     for raw in utf8(texts):
         text, words = raw.decode(errors="replace"), raw.split()
@@ -79,7 +80,7 @@ def _measure(texts: pa.Array, ranks_path: str) -> pa.Array:
             "n_repeat_words": repeated_words(words),
         }
         if not base_failed(row["n_words"], row["n_repeat_words"]):
-            tokens = encoding.encode_to_numpy(text, disallowed_special=())
+            tokens = rank_tokens(text, ranks_path)
             share = np.unique(tokens, return_counts=True)[1] / len(tokens)
             row |= {
                 "n_tokens": len(tokens),

@@ -6,13 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cirrus.llm import (chat_format, decontaminate, license_scan, mixing, quality_rules, repeats, simhash,
-                        token_counts, url_filter, warc)
+from cirrus.llm import (byte_bpe, chat_format, decontaminate, license_scan, mixing, quality_rules, repeats, simhash,
+                        token_alignment, token_counts, url_filter, warc)
 from cirrus.llm.batches import read_texts, stored
 from cirrus.session import scratch_path
 
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
 VOCABULARY = "byte_bpe_50k"
+OTHER_VOCABULARY = "piece_bpe_32k"
 TOKEN_LIMIT = 1024
 ARCHIVE_DATE = "2025-01-20T12:00:00Z"
 
@@ -92,6 +93,22 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(read_texts(spark, tables_dir, "documents"))
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's tokens and of the text decoded from them."""
+    docs = read_texts(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), ranks_path()).alias("ids"))
+    return encoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(F.col("ids"), ranks_path()).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two vocabularies cut each document, and how common its linked tokens are."""
+    return token_alignment.align_tokens(
+        read_texts(spark, tables_dir, "documents"), f"{TOKENIZER_DIR}/{VOCABULARY}.json",
+        f"{TOKENIZER_DIR}/{OTHER_VOCABULARY}.model")
+
+
 def chat_digests(*data_sets: DataFrame) -> DataFrame:
     """Format chats of any known layout and digest what can be read back from the output."""
     turns = chat_format.canonical_turns(data_sets[0])

@@ -16,25 +16,14 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import Column, functions as F
 
-from cirrus.llm.batches import utf8
-from cirrus.llm.vocabularies import rank_encoding
+from cirrus.llm.batches import parts, utf8
+from cirrus.llm.byte_bpe import rank_tokens
 
-BREAK = re.compile(r"(?<=\S) (?=\S)")
-PART_CHARS = 20_000
 BATCH_CHARS = 1_000_000
 # Latin letters, digits and punctuation are in the same classes in every Unicode version.
 BEYOND_LATIN = "[^\x00-ɏ‐-‧‰-⁞]"
 
 
-def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
-    """``text`` cut before the first safe blank after every ``size`` characters."""
-    start = 0
-    while found := BREAK.search(text, start + size):
-        yield text[start:found.start()]
-        start = found.start()
-    yield text[start:]
-
-
 def balanced(pieces: list[str], size: int = BATCH_CHARS) -> Iterator[list[str]]:
     """``pieces`` in runs of about ``size`` characters."""
     run, chars = [], 0
@@ -52,7 +41,7 @@ class TokenCounter:
     """Counts tokens with one of the public tokeniser libraries."""
 
     def __init__(self, path: str, ranks_path: str | None):
-        self.ranks = rank_encoding(ranks_path) if ranks_path else None
+        self.ranks_path = ranks_path
         self.pieces = path.endswith(".model")
         if self.pieces:
             self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -73,8 +62,8 @@ class TokenCounter:
         counts, owners, rest = [0] * len(texts), [], []
         for i, text in enumerate(texts):
             for k, part in enumerate(parts(text)):
-                if self.ranks and not self.special.search(part):
-                    counts[i] += len(self.ranks.encode_to_numpy(part, disallowed_special=()))
+                if self.ranks_path and not self.special.search(part):
+                    counts[i] += len(rank_tokens(part, self.ranks_path))
                 else:
                     owners.append(i)
                     rest.append(part[1:] if k and self.pieces else part)
