@@ -25,8 +25,8 @@ from pyspark.sql import Column, functions as F
 from cirrus.llm.batches import parts, utf8
 from cirrus.llm.vocabularies import SPLIT_PATTERN, rank_encoding, ranks
 
-MAX_STATES = 150_000
-MAX_PIECES = 500_000
+MAX_STATES = 250_000
+MAX_PIECES = 800_000
 PIECE_BYTES = 48           # longer pieces are rarely seen again
 PART_CHARS = 1_000_000     # split into pieces at once
 DECODED_TOKENS = 1 << 16   # decoded at once
@@ -42,20 +42,21 @@ class Transducer:
     def __init__(self, token_ranks: dict[bytes, int], max_states: int = MAX_STATES):
         self.ranks, self.max_states = token_ranks, max_states
         self.strings = {rank: token for token, rank in token_ranks.items()}
-        self.steps: dict[int, int] = {}      # trie: node * 256 + byte -> node
-        self.tokens = {}                     # trie: node -> token that ends there
-        self.inner = set()                   # trie: nodes that others follow
-        size = 1
+        self.steps: dict[int, int] = {}           # trie: node * 256 + byte -> node
+        self.tokens: list[int | None] = [None]    # by node, the token that ends there
+        self.inner = [False]                      # by node, whether others follow
         for token, rank in token_ranks.items():
             node = START
             for byte in token:
-                self.inner.add(node)
+                self.inner[node] = True
                 after = self.steps.get(node << 8 | byte)
                 if after is None:
-                    after = self.steps[node << 8 | byte] = size
-                    size += 1
+                    after = self.steps[node << 8 | byte] = len(self.tokens)
+                    self.tokens.append(None)
+                    self.inner.append(False)
                 node = after
             self.tokens[node] = rank
+        self.edges: dict[int, tuple[list, list]] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -74,48 +75,72 @@ class Transducer:
             self.ends.append(places[-1][2] if places[-1][0] == START else ())
         return number
 
-    def merged(self, text: bytes) -> list[bytes]:
-        """``text`` after all merges, the lowest rank first and the leftmost of equals."""
-        rank = self.ranks.get
-        out = [text[i:i + 1] for i in range(len(text))]
-        joined = [rank(text[i:i + 2], NEVER) for i in range(len(text) - 1)]
-        while joined and (lowest := min(joined)) < NEVER:
+    def merges(self, text: bytes) -> Iterator[tuple[int, list[bytes]]]:
+        """The parts of ``text`` before each merge, with the merge's rank, and in the end.  The lowest
+        rank goes first, and the leftmost of equals."""
+        parts_left = [text[i:i + 1] for i in range(len(text))]
+        while True:
+            joined = [self.ranks.get(a + b, NEVER) for a, b in zip(parts_left, parts_left[1:])]
+            lowest = min(joined, default=NEVER)
+            yield lowest, parts_left
+            if lowest == NEVER:
+                return
             at = joined.index(lowest)
-            out[at] += out.pop(at + 1)
-            del joined[at]
-            if at:
-                joined[at - 1] = rank(out[at - 1] + out[at], NEVER)
-            if at < len(joined):
-                joined[at] = rank(out[at] + out[at + 1], NEVER)
-        return out
+            parts_left[at:at + 2] = [parts_left[at] + parts_left[at + 1]]
+
+    def edges_of(self, token: int) -> tuple[list, list]:
+        """How the first and the last part of a token grow: each part and the rank of the merge that
+        comes next anywhere in the token."""
+        if token not in self.edges:
+            grown = [(rank, left[0], left[-1], len(left)) for rank, left in self.merges(self.strings[token])]
+            whole = grown[-1][3] == 1
+            self.edges[token] = ([x[:2] for x in grown], [(x[0], x[2]) for x in grown]) if whole else ([], [])
+        return self.edges[token]
 
     def may_follow(self, before: int | None, token: int) -> bool:
-        key = (before, token)
-        known = self.neighbours.get(key)
-        if known is None:
-            expected = [self.strings[t] for t in key if t is not None]
-            known = self.neighbours[key] = self.merged(b"".join(expected)) == expected
-        return known
+        """Whether merging the strings of both tokens as one gives the two again.
+
+        Merges go on inside both as they do in each alone, until one joins the parts that meet.
+        """
+        right = self.edges_of(token)[0]
+        if before is None or not right:
+            return bool(right)
+        left, rank, i, k = self.edges_of(before)[1], self.ranks.get, 0, 0
+        while True:
+            next_left, last = left[i]
+            next_right, first = right[k]
+            here = rank(last + first, NEVER)
+            if here < next_left and here <= next_right:
+                return False
+            if next_left <= next_right:
+                if next_left == NEVER:
+                    return True
+                i += 1
+            else:
+                k += 1
 
     def move(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Make the step from a state by ``byte``: the next state and the tokens given out."""
-        places, ended = [], None
+        places, ended, steps, tokens, inner = [], None, self.steps.get, self.tokens, self.inner
         for node, before, held in self.places[number]:
-            after = self.steps.get(node << 8 | byte)
+            after = steps(node << 8 | byte)
             if after is None:
                 continue
-            if ended is None:
-                token = self.tokens.get(after)
-                if token is not None and self.may_follow(before, token):
+            token = tokens[after]
+            if token is not None and ended is None:
+                known = self.neighbours.get((before, token))
+                if known is None:
+                    known = self.neighbours[before, token] = self.may_follow(before, token)
+                if known:
                     ended = (START, token, (*held, token))
-            if after in self.inner:
+            if inner[after]:
                 places.append((after, before, held))
         places.append(ended)
-        given = ended[2]
-        for _, _, held in places:
-            while held[:len(given)] != given:
-                given = given[:-1]
+        given = places[0][2]
         if given:
+            for _, _, held in places:
+                while held[:len(given)] != given:
+                    given = given[:-1]
             places = [(node, before, held[len(given):]) for node, before, held in places]
         if len(self.places) >= self.max_states:
             self.forget()

@@ -31,7 +31,7 @@ from cirrus.llm.batches import bound_batches, stored, utf8
 
 BLOCK_DOCS = 4096          # a multiple of 64
 BLOCK_LINKS = 4_000_000    # a block also ends here, so that long texts need little memory
-MAX_STRETCHES = 300_000
+MAX_STRETCHES = 400_000
 STRETCH_CHARS = 48         # longer ones are rarely seen again
 PIECES = 1 << 32           # a pair's number is its first token times this, plus the second
 WORD_MARK = "▁"
@@ -88,23 +88,27 @@ class Aligner(dict):
         """Align ``text``, which begins with a blank; the second tokeniser puts one there itself."""
         a = self.a.encode(text, add_special_tokens=False).ids
         b = self.b.encode(text[1:])
-        if not b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b]) == text.encode():
+        a_strings, b_strings = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        if not b"".join(a_strings) == b"".join(b_strings) == text.encode():
             return None
-        groups, pairs, i, k, left, right = [], [], 0, 0, 0, 0  # left and right: where tokens i and k begin
-        while i < len(a):
-            i_first, k_first = i, k
-            while True:
-                if left <= right:
-                    left += len(self.a_bytes[a[i]])
-                    i += 1
+        groups, pairs, i, k, in_a, in_b = [], [], 0, 0, [], []
+        ahead = 0  # bytes by which the first tokeniser's tokens so far are longer
+        while i < len(a) or k < len(b):
+            if ahead <= 0 and i < len(a):
+                ahead += len(a_strings[i])
+                in_a.append(a[i])
+                i += 1
+            else:
+                ahead -= len(b_strings[k])
+                in_b.append(b[k])
+                k += 1
+            if not ahead:
+                if len(in_a) == len(in_b) == 1:
+                    groups.append(f"{in_a[0]}|{in_b[0]}")
                 else:
-                    right += len(self.b_bytes[b[k]])
-                    k += 1
-                if left == right:
-                    break
-            in_a, in_b = a[i_first:i], b[k_first:k]
-            groups.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
-            pairs += [x * PIECES + y for x in in_a for y in in_b]
+                    groups.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
+                pairs += [x * PIECES + y for x in in_a for y in in_b]
+                in_a, in_b = [], []
         return Stretch(len(a), len(b), len(groups), ";".join(groups), tuple(pairs))
 
 
