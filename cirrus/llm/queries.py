@@ -106,7 +106,7 @@ def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two vocabularies cut each document, and how common its linked tokens are."""
     return token_alignment.align_tokens(
         read_texts(spark, tables_dir, "documents"), f"{TOKENIZER_DIR}/{VOCABULARY}.json",
-        f"{TOKENIZER_DIR}/{OTHER_VOCABULARY}.model")
+        f"{TOKENIZER_DIR}/{OTHER_VOCABULARY}.model", ranks_path())
 
 
 def chat_digests(*data_sets: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from cirrus.llm.batches import bound_batches, stored, utf8
+from cirrus.llm.byte_bpe import PLAIN
+from cirrus.llm.vocabularies import rank_encoding
 
 BLOCK_DOCS = 4096          # a multiple of 64
 BLOCK_LINKS = 4_000_000    # a block also ends here, so that long texts need little memory
@@ -62,8 +64,9 @@ class Stretch(NamedTuple):
 class Aligner(dict):
     """Aligned stretches of text by their characters; None where a tokeniser changes the text."""
 
-    def __init__(self, bytes_path: str, pieces_path: str):
+    def __init__(self, bytes_path: str, pieces_path: str, ranks_path: str | None = None):
         super().__init__()
+        self.ranks = rank_encoding(ranks_path) if ranks_path else None
         self.a = tokenizers.Tokenizer.from_file(bytes_path)
         self.a.no_truncation()
         self.a.no_padding()
@@ -86,7 +89,10 @@ class Aligner(dict):
 
     def aligned(self, text: str) -> Stretch | None:
         """Align ``text``, which begins with a blank; the second tokeniser puts one there itself."""
-        a = self.a.encode(text, add_special_tokens=False).ids
+        if self.ranks and len(text) <= STRETCH_CHARS and PLAIN.fullmatch(text):
+            a = self.ranks.encode_ordinary(text)
+        else:
+            a = self.a.encode(text, add_special_tokens=False).ids
         b = self.b.encode(text[1:])
         a_strings, b_strings = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if not b"".join(a_strings) == b"".join(b_strings) == text.encode():
@@ -121,8 +127,8 @@ def byte_letters() -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def aligner(bytes_path: str, pieces_path: str) -> Aligner:
-    return Aligner(bytes_path, pieces_path)
+def aligner(*paths: str | None) -> Aligner:
+    return Aligner(*paths)
 
 
 def bitmaps(pairs: np.ndarray, slots: np.ndarray, links: np.ndarray) -> list[pa.Array]:
@@ -156,8 +162,8 @@ def _block(number: int, docs: list[dict], held: list[tuple[np.ndarray, np.ndarra
     return both.set_column(0, "block", numbers).select(_ROWS.names).cast(_ROWS).to_batches()[0]
 
 
-def _align(batches: Iterator[pa.RecordBatch], bytes_path: str, pieces_path: str) -> Iterator[pa.RecordBatch]:
-    known = aligner(bytes_path, pieces_path)
+def _align(batches: Iterator[pa.RecordBatch], *paths: str | None) -> Iterator[pa.RecordBatch]:
+    known = aligner(*paths)
     number, docs, held, n_links = TaskContext.get().partitionId() << 32, [], [], 0
     for batch in batches:
         for doc_id, raw in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
@@ -209,11 +215,11 @@ def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield summed(current, sums)
 
 
-def aligned_texts(docs: DataFrame, bytes_path: str, pieces_path: str) -> tuple[DataFrame, DataFrame]:
+def aligned_texts(docs: DataFrame, *paths: str | None) -> tuple[DataFrame, DataFrame]:
     """One row for each row of ``docs`` (doc_id, text), and the postings of all token pairs."""
     bound_batches(docs.sparkSession)
     rows = stored(docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _align(batches, bytes_path, pieces_path), _ROWS_DDL), "aligned-texts")
+        lambda batches: _align(batches, *paths), _ROWS_DDL), "aligned-texts")
     index = ["pair", "plane", "words", "bits"]
     return rows.where("pair is null").drop(*index), rows.where("pair is not null").select("block", *index)
 
@@ -233,7 +239,7 @@ def pair_counts(postings: DataFrame) -> DataFrame:
     ).withColumn("best", F.col("n_docs") == F.max("n_docs").over(partners))
 
 
-def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFrame:
+def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str, ranks_path: str | None = None) -> DataFrame:
     """``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256`` for each row of ``docs``.
 
     A blank and the text is encoded by a byte-level vocabulary (A) and a vocabulary of pieces (B);
@@ -242,9 +248,10 @@ def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFram
     document counts over the links.  ``groups_sha256`` digests the groups, as ``a1,a2|b1;a3|b2``.
     A text that is null or empty, or that a tokeniser changes, has no tokens and an empty digest.
     Each row counts as a document, also where rows or ids repeat.  The paths name files that every
-    executor has.
+    executor has; ``ranks_path`` may name the byte-level vocabulary as ranks, which encode short
+    stretches of Latin text faster.
     """
-    texts, postings = aligned_texts(docs, bytes_path, pieces_path)
+    texts, postings = aligned_texts(docs, bytes_path, pieces_path, ranks_path)
     counts = pair_counts(postings).select("pair", "n_docs", F.col("best").cast("long").alias("best"))
     scores = (
         postings.join(counts, "pair").select("block", "plane", "n_docs", "best", "words", "bits")

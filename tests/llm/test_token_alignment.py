@@ -46,13 +46,15 @@ def plain(texts, paths):
     return out
 
 
-def test_alignment_equals_plain_version(spark, paths, monkeypatch):
+@pytest.mark.parametrize("with_ranks", [False, True])
+def test_alignment_equals_plain_version(spark, paths, ranks, with_ranks):
+    ranks = ranks if with_ranks else None
     expected = plain(TEXTS, paths)
     held = Counter(pair for _, _, _, links, _ in expected.values() for pair in set(links))
     most = defaultdict(int)
     for (a, _), n in held.items():
         most[a] = max(most[a], n)
-    rows = token_alignment.align_tokens(documents(spark, TEXTS), *paths).collect()
+    rows = token_alignment.align_tokens(documents(spark, TEXTS), *paths, ranks).collect()
     assert len(rows) == len(TEXTS)
     for row in rows:
         n_a, n_b, n_groups, links, digest = expected[row.doc_id]
