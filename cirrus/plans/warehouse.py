@@ -53,6 +53,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.base = dict(base or {})
+        self._published: dict[str, str] = {}  # table -> staged rows of its last write
 
     # ---------------------------------------------------------------- layout
     def path(self, table: str) -> str:
@@ -98,9 +99,8 @@ class Warehouse:
             file.close()
 
     def exists(self, table: str) -> bool:
-        """Whether the table has been written, after finishing an interrupted write."""
-        self._finish(table)
-        return table in self.base or self._has_rows(table)
+        """Whether the table has been written, or has a base to start from."""
+        return table in self.base or self._has_rows(table) or self._unfinished(table) is not None
 
     def _has_rows(self, table: str) -> bool:
         """A table exists once a write committed: a ``_SUCCESS`` marker, or (after a
@@ -130,13 +130,15 @@ class Warehouse:
         The partition folders are read by path, so the cost does not grow with the
         number of partitions the table holds (no full listing per batch).
         """
-        self._finish(table)
         spec = TABLES[table]
         written = self._stored_partitions(table)
         cols = [f.name for f in spec.schema.fields] + [spec.partition_column]
+        unfinished = self._unfinished(table)
+        if unfinished is not None:
+            return self.read(table, with_partition=True).where(F.col(spec.partition_column).isin(list(values)))
         unchanged = sorted(set(values) - written)
         if table in self.base and unchanged:
-            rows = self._prepare(spec, self.base[table]).where(F.col(spec.partition_column).isin(unchanged))
+            rows = self._base_rows(table).where(F.col(spec.partition_column).isin(unchanged))
             changed = set(values) & written
             return rows.unionByName(self.read_partitions(table, sorted(changed))) if changed else rows
         present = sorted(set(values) & written)
@@ -171,19 +173,30 @@ class Warehouse:
 
     # ---------------------------------------------------------------- reads
     def read(self, table: str, with_partition: bool = False) -> DataFrame:
-        """The stored table with its declared schema; a missing table reads as empty."""
+        """The stored table with its declared schema; a missing table reads as empty.
+
+        Reading never writes.  While rows are being replaced, or after that was interrupted, the
+        new rows are read from where they were staged, so a reader sees each row once.
+        """
         spec = TABLES[table]
         if not self.exists(table):
             empty = self.spark.createDataFrame([], spec.schema)
             return spec.with_partition(empty) if with_partition else empty
         df = self._stored(table) if self._has_rows(table) else None
         if table in self.base and (df is None or spec.partition_column):
-            rows = self._prepare(spec, self.base[table])
+            rows = self._base_rows(table)
             if df is not None:
                 written = sorted(self._stored_partitions(table))
                 unchanged = ~F.coalesce(F.col(spec.partition_column).isin(written), F.lit(False))
                 rows = rows.where(unchanged).unionByName(df)
             df = rows
+        unfinished = self._unfinished(table)
+        if unfinished is not None:
+            staged, values = unfinished
+            if values is not None and df is not None:
+                kept = ~F.coalesce(F.col(spec.partition_column).isin(values), F.lit(False))
+                staged = df.where(kept).unionByName(staged)
+            df = staged
         cols = [f.name for f in spec.schema.fields]
         if with_partition and spec.partition_column:
             cols.append(spec.partition_column)
@@ -216,17 +229,43 @@ class Warehouse:
         staged = self.spark.read.schema(df.schema).parquet(staging)
         return staged.select(*df.columns), staging
 
-    def _publish(self, spec: TableSpec, staged: DataFrame, staging: str, mode: str, partitions: str) -> None:
-        """Write staged rows into the table, then drop the staging folder.
+    def _publish(self, spec: TableSpec, staged: DataFrame, staging: str, mode: str, partitions: str,
+                 values: Sequence[str] | None = None) -> None:
+        """Write staged rows into the table.  ``values`` names the partitions that they replace.
 
         A note beside the tables says what is being published.  If the write fails, the note and
-        the staged rows stay, and the table's next use publishes them first.
+        the staged rows stay, readers use them, and the table's next write publishes them first.
+        The staged rows of the write before go only now, since a reader may still have used them.
         """
         note = f"{self._notes(spec.name)}/{uuid.uuid4().hex}"
-        self._fs_write(note, json.dumps({"staging": staging, "mode": mode, "partitions": partitions}))
+        self._fs_write(note, json.dumps(
+            {"staging": staging, "mode": mode, "partitions": partitions, "values": values and list(values)}))
         self._write(spec, staged, self.path(spec.name), mode, partitions)
         self._fs_delete_own(note)
-        self._fs_delete_own(staging)
+        if spec.name in self._published:
+            self._fs_delete_own(self._published[spec.name])
+        self._published[spec.name] = staging
+
+    def _unfinished(self, table: str) -> tuple[DataFrame, list[str] | None] | None:
+        """The staged rows that are replacing rows of ``table`` just now, with the partitions they
+        replace (None for all).  Appended rows count only once they are in the table."""
+        for note in self._fs_list(self._notes(table)):
+            left = json.loads(self._fs_read(note))
+            if left and left["mode"] == "overwrite":
+                return self.spark.read.parquet(left["staging"]), left["values"]
+        return None
+
+    def _base_rows(self, table: str) -> DataFrame:
+        """The base of ``table`` without the partitions that were dropped from it."""
+        spec = TABLES[table]
+        rows = self._prepare(spec, self.base[table])
+        if spec.partition_column and self._fs_exists(self._first_kept(table)):
+            first_kept = self._fs_read(self._first_kept(table))
+            rows = rows.where(F.coalesce(F.col(spec.partition_column) >= first_kept, F.lit(True)))
+        return rows
+
+    def _first_kept(self, table: str) -> str:
+        return f"{self.root}/_first_kept/{table}"
 
     def _notes(self, table: str) -> str:
         return f"{self.root}/_publishing/{table}"
@@ -250,6 +289,7 @@ class Warehouse:
     def load(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table (used to seed a warehouse from a snapshot)."""
         spec = TABLES[table]
+        self._finish(table)
         self._write(spec, self._prepare(spec, rows), self.path(table), "overwrite")
         self.base.pop(table, None)
 
@@ -261,6 +301,7 @@ class Warehouse:
         skips that copy.
         """
         spec = TABLES[table]
+        self._finish(table)
         if not reads_target:
             self._write(spec, self._prepare(spec, rows), self.path(table), "overwrite", "static")
         else:
@@ -288,6 +329,7 @@ class Warehouse:
         Only partitions that the batch touches are read and rewritten.
         """
         spec = TABLES[table]
+        self._finish(table)
         new = self._prepare(spec, batch)
         if spec.partition_column is None:
             stored = self.read(table)
@@ -312,7 +354,7 @@ class Warehouse:
             staged, staging = self._staged(spec, merged)
         finally:
             new.unpersist()
-        self._publish(spec, staged, staging, "overwrite", "dynamic")
+        self._publish(spec, staged, staging, "overwrite", "dynamic", touched)
         return sorted(touched)
 
     def append(self, table: str, batch: DataFrame, on_conflict: str = "ignore",
@@ -325,6 +367,7 @@ class Warehouse:
         repeated; ``'replace'`` upserts instead.
         """
         spec = TABLES[table]
+        self._finish(table)
         keys = list(spec.key)
         new = conform(batch, spec.schema)
         if on_conflict == "replace":
@@ -360,13 +403,15 @@ class Warehouse:
         """Rebuild every partition from its own rows, keeping one row per key (the greatest
         ``latest_by``).  Keys never span partitions."""
         spec = TABLES[table]
+        self._finish(table)
         stored = self.read(table, with_partition=True)
         staged, staging = self._staged(spec, latest_per_key(stored, list(spec.key), latest_by))
         self._publish(spec, staged, staging, "overwrite", "dynamic")
 
     def drop_partitions_before(self, table: str, first_kept: str) -> list[str]:
         """Remove every partition whose value sorts before ``first_kept``; rows of kept
-        partitions are not touched.  Returns the partition values removed.
+        partitions are not touched.  Returns the written partition values removed; those that
+        still come from a base are no longer read.
 
         Each expired partition is overwritten with no rows through a static
         ``INSERT OVERWRITE ... PARTITION`` on a temporary external catalog table over
@@ -375,6 +420,9 @@ class Warehouse:
         table leaves the data in place.
         """
         spec = TABLES[table]
+        self._finish(table)
+        if table in self.base:
+            self._fs_write(self._first_kept(table), first_kept)
         expired = sorted(v for v in self._stored_partitions(table) if v < first_kept)
         if not expired:
             return []

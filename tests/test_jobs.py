@@ -14,7 +14,7 @@ from tests.compare import assert_frames_close, assert_same, duckdb_rows
 
 def test_climate_analysis_run_refreshes_both_tables(spark, sf001):
     snap = Snapshot(spark, sf001)
-    wh = runs.working_warehouse(spark, sf001, seed=("climate_data", "temperature_trends"))
+    wh = runs.working_warehouse(spark, sf001, base=("climate_data", "temperature_trends"))
     report = {r.step: r.rows for r in jobs.climate_analysis_run(wh, snap.responses, runs.AS_OF, daily=snap.weather_daily).collect()}
     sql = expected_sql()
     assert_same(wh.read("temperature_trends"), duckdb_rows(sf001, sql["refresh_trends"]))
@@ -25,7 +25,7 @@ def test_climate_analysis_run_refreshes_both_tables(spark, sf001):
 
 def test_weather_ingestion_run_merges_tracked_responses_and_rolls_up_their_days(spark, sf001):
     snap = Snapshot(spark, sf001)
-    wh = runs.working_warehouse(spark, sf001, seed=("weather_current", "weather_forecast", "weather_daily"))
+    wh = runs.working_warehouse(spark, sf001, base=("weather_current", "weather_forecast", "weather_daily"))
     report = {r.step: r.rows for r in jobs.weather_ingestion_run(wh, snap.responses, snap.tracked_cities, runs.AS_OF).collect()}
 
     tracked = snap.responses.join(source_current(snap.responses, snap.tracked_cities).select("response_id"), "response_id", "left_semi")
@@ -44,7 +44,7 @@ def test_weather_ingestion_run_merges_tracked_responses_and_rolls_up_their_days(
 
 
 def test_retention_purge_removes_whole_expired_days_only(spark, sf001):
-    wh = runs.working_warehouse(spark, sf001, seed=("weather_current",))
+    wh = runs.working_warehouse(spark, sf001, base=("weather_current",))
     first_kept = jobs.retention_purge(wh, 300, runs.AS_OF)
     stored = Snapshot(spark, sf001).weather_current
     want = stored.where(F.to_date("dt") >= F.lit(first_kept).cast("date"))

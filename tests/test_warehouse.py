@@ -119,6 +119,38 @@ def test_rows_survive_a_failed_write_and_a_retry(spark, monkeypatch, table):
     assert sorted(r.id for r in again.read(table).collect()) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("change", ["append", "upsert", "replace"])
+def test_reading_during_a_write_sees_each_row_once_and_writes_nothing(spark, monkeypatch, change):
+    wh = Warehouse(spark, scratch_path(spark, "test-wh"))
+    wh.load("weather_current", obs(spark, [(1, ts(1), ts(1, 1), 1.0), (5, ts(2), ts(2, 1), 5.0)]))
+    seen, write = [], wh._write
+
+    def watched(*args):
+        for _ in range(2):
+            reader = Warehouse(spark, wh.root)
+            seen.append(sorted(r.id for r in reader.read("weather_current").collect()))
+            seen.append(sorted(r.id for r in reader.read_partitions("weather_current", ["2025-01-01", "2025-01-02"]).collect()))
+        write(*args)
+
+    monkeypatch.setattr(wh, "_write", watched)
+    batch = obs(spark, [(2, ts(1), ts(1, 1), 2.0)])
+    if change == "replace":
+        wh.replace("weather_current", wh.read("weather_current").unionByName(batch))
+    else:
+        getattr(wh, change)("weather_current", batch)
+    assert seen == [[1, 5] if change == "append" else [1, 2, 5]] * 4
+    assert sorted(r.id for r in Warehouse(spark, wh.root).read("weather_current").collect()) == [1, 2, 5]
+
+
+def test_dropped_days_of_a_base_table_stay_away(spark):
+    base = {"weather_current": obs(spark, [(1, ts(1), ts(1, 1), 1.0), (1, ts(3), ts(3, 1), 3.0)])}
+    wh = Warehouse(spark, scratch_path(spark, "test-wh"), base)
+    wh.upsert("weather_current", obs(spark, [(2, ts(2), ts(2, 1), 2.0)]), latest_by=["extracted_at"])
+    assert wh.drop_partitions_before("weather_current", "2025-01-03") == ["2025-01-02"]
+    for again in (wh, Warehouse(spark, wh.root, base)):
+        assert [r.temperature for r in again.read("weather_current").collect()] == [3.0]
+
+
 def test_base_tables_are_read_until_a_partition_changes(spark):
     base = obs(spark, [(1, ts(1), ts(1, 1), 1.0), (1, ts(2), ts(2, 1), 2.0), (1, ts(2), ts(2, 1), 2.0)])
     wh = Warehouse(spark, scratch_path(spark, "test-wh"), {"weather_current": base})
