@@ -86,3 +86,23 @@ def station_anomalies(climate: DataFrame, z_min: float = 3.0) -> DataFrame:
         (F.min(value).over(usual) < F.max(value).over(usual)).alias("_varies"),
     ).withColumn("z", F.when(F.col("_varies"), (value - F.col("normal_mean")) / F.col("normal_std"))).withColumn(
         "anomaly", F.coalesce(F.abs("z") >= z_min, F.lit(False))).drop("_varies")
+
+
+def record_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """What loading ``fresh`` station records does to the ``stored`` ones: each is ``inserted``,
+    ``changed`` or ``unchanged``, with its value and attributes before and after.
+
+    Both hold one row for each record.  A record changes if the fresh one was fetched later and its
+    value or attributes differ.
+    """
+    old = stored.select(
+        F.col("record_id").alias("_id"), F.col("extracted_at").alias("_fetched"), F.col("value").alias("old_value"),
+        F.col("attributes").alias("old_attributes"))
+    differs = ~F.col("value").eqNullSafe(F.col("old_value")) | ~F.col("attributes").eqNullSafe(F.col("old_attributes"))
+    change = (F.when(F.col("_id").isNull(), "inserted")
+              .when((F.col("extracted_at") > F.col("_fetched")) & differs, "changed").otherwise("unchanged"))
+    keeps = F.col("change") == "unchanged"
+    return fresh.join(old, F.col("record_id") == F.col("_id"), "left").withColumn("change", change).select(
+        "record_id", "station_id", "date", "datatype", "change", "old_value",
+        F.when(keeps, F.col("old_value")).otherwise(F.col("value")).alias("new_value"), "old_attributes",
+        F.when(keeps, F.col("old_attributes")).otherwise(F.col("attributes")).alias("new_attributes"))

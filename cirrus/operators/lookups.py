@@ -225,3 +225,67 @@ def temperature_map(observations: DataFrame, max_km: float = 150.0, as_of=None)
         F.count(F.lit(1)).alias("cities"), F.min("km").alias("nearest_km"),
         F.coalesce(F.avg(F.when(F.col("km") == 0, F.col("temperature"))),
                    F.sum(weight * F.col("temperature")) / F.sum(weight)).alias("temperature"))
+
+
+# ------------------------------------------------------------------ nearest places at any distance
+DEEPEST = 16            # boxes of the last level are about 200 m wide
+SAME_DISTANCE = 1e-8    # squared chords that may round to the same distance differ by less
+
+
+def _on_sphere(lat: Column, lon: Column) -> list[Column]:
+    """A place as a point on the unit sphere."""
+    across = F.cos(F.radians(lat))
+    return [across * F.cos(F.radians(lon)), across * F.sin(F.radians(lon)), F.sin(F.radians(lat))]
+
+
+def _box(axes: list[Column], level: int) -> list[Column]:
+    """The box that holds a point of the cube around the sphere, when each side is halved ``level`` times."""
+    top = (1 << level) - 1
+    return [F.least(F.floor((a + 1) / 2 * (1 << level)), F.lit(top)).cast("int").alias(f"box_{n}")
+            for n, a in enumerate(axes)]
+
+
+def nearest_places(points: DataFrame, locations: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` known places nearest to each point, without any limit on distance, with their
+    ``rank`` from 1; ties on the (6-decimal) distance go to the lowest id.
+
+    The sphere lies in a cube that is halved again and again.  From level to level a point keeps only
+    the boxes that can still hold one of its nearest places: those not farther away than boxes that
+    are sure to hold ``k``.  These are a few at every level, however many places there are and
+    however remote the point is.  A point without coordinates has one row of NULLs.
+    """
+    boxes = ["box_0", "box_1", "box_2"]
+    # Of places at one position only k can matter.
+    at_position = Window.partitionBy("latitude", "longitude").orderBy("id")
+    places = locations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).withColumn(
+        "_nth", F.row_number().over(at_position)).where(F.col("_nth") <= k)
+    depth = min(DEEPEST, 2 + int(math.log(max(places.count(), 1), 4)))
+    leaves = places.select("id", "city_name", "country_code", "latitude", "longitude",
+                           *_box(_on_sphere(F.col("latitude"), F.col("longitude")), depth))
+    held = leaves.groupBy(*boxes).agg(F.count("*").alias("n"))
+
+    asked = points.select("lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
+    open_boxes = asked.select("lat", "lon", *[F.lit(0).alias(b) for b in boxes])
+    position = _on_sphere(F.col("lat"), F.col("lon"))
+    for level in range(1, depth + 1):
+        size = 2.0 / (1 << level)
+        inner = held.groupBy(*[F.shiftright(b, depth - level).alias(f"in_{b}") for b in boxes]).agg(F.sum("n").alias("n"))
+        lows = [F.col(f"in_{b}") * size - 1 for b in boxes]
+        near = [F.greatest(low - a, a - low - size, F.lit(0.0)) for low, a in zip(lows, position)]
+        far = [F.greatest(F.abs(a - low), F.abs(low + size - a)) for low, a in zip(lows, position)]
+        halved = open_boxes.join(inner, [F.col(b) == F.shiftright(f"in_{b}", 1) for b in boxes]).select(
+            "lat", "lon", *[F.col(f"in_{b}").alias(b) for b in boxes], "n",
+            sum(d * d for d in near).alias("near"), sum(d * d for d in far).alias("far"))
+        point = Window.partitionBy("lat", "lon")
+        enough = F.sum("n").over(point.orderBy("far", *boxes).rowsBetween(Window.unboundedPreceding, 0)) >= k
+        reach = F.min(F.when(F.col("enough"), F.col("far"))).over(point)
+        open_boxes = halved.withColumn("enough", enough).withColumn("reach", reach).where(
+            F.col("reach").isNull() | (F.col("near") <= F.col("reach") + SAME_DISTANCE)).select("lat", "lon", *boxes)
+
+    distance = F.round(haversine_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude")), 6)
+    nearest = (
+        open_boxes.join(leaves, boxes).withColumn("distance_km", distance)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lat", "lon").orderBy("distance_km", "id")))
+        .where(F.col("rank") <= k))
+    return points.join(nearest, ["lat", "lon"], "left").select(
+        "point_id", "lat", "lon", "rank", "id", "city_name", "country_code", "distance_km")

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from cirrus.functions.numeric import count_when, round_half_even_int
 from cirrus.functions.time import ts_literal, window_start
 from cirrus.operators.versions import readings
-from cirrus.schemas import TEMPERATURE_TRENDS, WEATHER_DAILY, WEATHER_PATTERNS, conform
+from cirrus.schemas import (
+    DAILY_CHANGES, MONTHLY_SUMS, SQUARES, TEMPERATURE, TEMPERATURE_TRENDS, TOTAL, WEATHER_DAILY, WEATHER_PATTERNS, conform,
+)
 
 DAILY_KEY = ("date", "city_name", "country_code")
 TREND_KEY = ("city_name", "country_code", "year", "month")
@@ -126,6 +128,59 @@ def city_baseline(daily: DataFrame, as_of: dt.datetime | str | None = None, days
     )
 
 
+# ------------------------------------------------------------------ statistics kept by difference
+def _sums(rows: DataFrame, n_rows: Column, new: Column, old: Column) -> DataFrame:
+    """What ``rows`` add to the sums of each city and month, where ``old`` values go as ``new`` come."""
+    def change(value) -> Column:
+        return F.coalesce(F.sum(value(new)), F.lit(0)) - F.coalesce(F.sum(value(old)), F.lit(0))
+
+    return rows.groupBy("city_name", "country_code", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.sum(n_rows).alias("n_rows"), change(lambda t: t.isNotNull().cast("long")).alias("days"),
+        change(lambda t: t).cast(TOTAL).alias("total"), change(lambda t: (t * t).cast(SQUARES)).cast(SQUARES).alias("squares"),
+        F.max("changed_at").alias("changed_at"))
+
+
+def monthly_sums(daily: DataFrame) -> DataFrame:
+    """Days, temperatures and squared temperatures of each city and month, added up exactly."""
+    rows = daily.withColumn("changed_at", F.lit(None).cast("timestamp"))
+    none = F.lit(None).cast(TEMPERATURE)
+    return conform(_sums(rows, F.lit(1).cast("long"), F.col("avg_temperature").cast(TEMPERATURE), none), MONTHLY_SUMS)
+
+
+def daily_changes(stored: DataFrame, fresh: DataFrame, changed_at) -> DataFrame:
+    """``fresh`` daily rows, each with the temperature of the ``stored`` row that it replaces."""
+    old = stored.select(*[F.col(k).alias(f"_{k}") for k in DAILY_KEY], F.col("avg_temperature").alias("old_temperature"),
+                        F.lit(True).alias("replaces")).dropDuplicates([f"_{k}" for k in DAILY_KEY])
+    match = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in DAILY_KEY]
+    rows = fresh.join(old, match, "left").withColumns(
+        {"replaces": F.coalesce("replaces", F.lit(False)), "changed_at": ts_literal(changed_at)})
+    return conform(rows, DAILY_CHANGES)
+
+
+def changed_sums(sums: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of ``sums`` that ``changes`` alter, as they are afterwards.
+
+    Sums remember their last change, so changes that they have already taken in do nothing.
+    """
+    added = _sums(changes, (~F.col("replaces")).cast("long"), F.col("avg_temperature").cast(TEMPERATURE),
+                  F.col("old_temperature").cast(TEMPERATURE))
+    known = sums.select(F.struct(*sums.columns).alias("s"))
+    both = added.join(known, [F.col(k).eqNullSafe(F.col(f"s.{k}")) for k in TREND_KEY], "left")
+    due = F.col("s.changed_at").isNull() | (F.col("s.changed_at") < F.col("changed_at"))
+    return conform(both.where(due).select(
+        *TREND_KEY, "changed_at",
+        *[(F.coalesce(f"s.{c}", F.lit(0)) + F.col(c)).alias(c) for c in ("n_rows", "days", "total", "squares")]), MONTHLY_SUMS)
+
+
+def monthly_statistics(sums: DataFrame) -> DataFrame:
+    """Mean and sample variance of each city's daily temperatures by month, from their sums."""
+    days, total = F.col("days"), F.col("total").cast("double")
+    apart = F.greatest(F.col("squares").cast("double") - total * total / days, F.lit(0.0))
+    return sums.select(
+        *TREND_KEY, "days", F.when(days > 0, total / days).alias("avg_temperature"),
+        F.when(days > 1, apart / (days - 1)).alias("temperature_variance"))
+
+
 def weather_patterns(
     daily: DataFrame,
     as_of: dt.datetime | str | None = None,

@@ -13,7 +13,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from cirrus.functions.time import date_literal
+from cirrus.functions.time import date_literal, hours_between, ts_literal
 
 CITY = ("city_name", "country_code")
 
@@ -145,3 +145,31 @@ def temperature_forecast_model(daily: DataFrame, cutoff: dt.date | str = "2024-1
         predicted += F.lit(float(coefficient)) * F.col(name)
     return days.where(F.col("date") >= cut).select(
         *CITY, "date", F.col("y").alias("actual"), predicted.alias("predicted"))
+
+
+def reporting_sessions(observations: DataFrame, gap_hours: float = 2.0, as_of=None) -> DataFrame:
+    """``id, session_start, session_end, readings, outage_hours``: each unbroken series of a city's
+    readings up to ``as_of``, and the hours until the next one begins.
+
+    A series breaks where the next reading comes more than ``gap_hours`` later.  Readings are joined
+    into series within each day first, so even a city with very many readings is many tasks' work.
+    """
+    times = observations.where(F.col("dt") <= ts_literal(as_of)).select("id", "dt").distinct()
+
+    def numbered(rows: DataFrame, *keys: str) -> DataFrame:
+        """``rows`` (start, end) with a number that grows by one at each break."""
+        in_order = Window.partitionBy(*keys).orderBy("start")
+        breaks = hours_between(F.col("start"), F.lag("end").over(in_order)) > gap_hours
+        marked = rows.withColumn("_breaks", F.coalesce(breaks, F.lit(False)).cast("int"))
+        return marked.withColumn("_series", F.sum("_breaks").over(in_order))
+
+    def joined(rows: DataFrame, *keys: str) -> DataFrame:
+        return numbered(rows, *keys).groupBy(*keys, "_series").agg(
+            F.min("start").alias("start"), F.max("end").alias("end"), F.sum("readings").alias("readings")).drop("_series")
+
+    single = times.select("id", F.to_date("dt").alias("day"), F.col("dt").alias("start"), F.col("dt").alias("end"),
+                          F.lit(1).cast("long").alias("readings"))
+    series = joined(joined(single, "id", "day").drop("day"), "id")
+    following = F.lead("start").over(Window.partitionBy("id").orderBy("start"))
+    return series.select("id", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "readings",
+                         hours_between(following, F.col("end")).alias("outage_hours"))

@@ -21,7 +21,13 @@ from cirrus.operators.ingest import (
     check_current, check_forecast, explode_air_quality, explode_climate, explode_forecast, flatten_current,
 )
 from cirrus.operators.health import check_quality, failing_rows
-from cirrus.operators.rollups import daily_summary, temperature_trends, touched_dates, weather_patterns
+from cirrus.operators.climate import record_changes
+from cirrus.operators.rollups import (
+    changed_sums, daily_changes, daily_summary, monthly_sums, temperature_trends, touched_dates, weather_patterns,
+)
+from cirrus.operators.sketches import daily_sketches
+from cirrus.operators.versions import station_records
+from cirrus.schemas import DAILY_CHANGES
 from cirrus.functions.json import is_json
 from cirrus.sources.responses import accept_responses as split_responses, source_current, source_forecast
 from cirrus.plans.warehouse import Warehouse
@@ -41,13 +47,15 @@ def rollup_touched_days(
     as_of: dt.datetime | str | None = None,
     run_time=None,
     dates: list[str] | None = None,
+    statistics: bool = False,
 ) -> list[str]:
     """Recompute the daily rows of every UTC date holding a reading fetched at or after
     ``since`` (default ``as_of`` − 24 h) and upsert them; returns the dates touched.
 
     Late readings count: a date is recomputed from all of its readings, however late
     they were fetched.  Only the touched dates' observations are read.  A caller that
-    just merged a batch passes the ``dates`` it rewrote, which skips the search.
+    just merged a batch passes the ``dates`` it rewrote, which skips the search.  With
+    ``statistics`` the monthly sums are brought up to date from the changed rows.
     """
     as_of = resolve_as_of(as_of)
     since = as_of - dt.timedelta(hours=24) if since is None else resolve_as_of(since)
@@ -55,7 +63,7 @@ def rollup_touched_days(
         if not dates:
             return []
         touched = wh.read_partitions("weather_current", dates).drop("obs_date")
-        wh.upsert("weather_daily", daily_summary(touched, run_time if run_time is not None else as_of))
+        _store_days(wh, daily_summary(touched, run_time if run_time is not None else as_of), dates, as_of, statistics)
         return sorted(dates)
     if observations is None:
         obs = wh.read("weather_current", with_partition=True)
@@ -73,10 +81,47 @@ def rollup_touched_days(
         first, last = min(dates), dt.date.fromisoformat(max(dates)) + dt.timedelta(days=1)
         in_range = (F.col("dt") >= ts_literal(first)) & (F.col("dt") < ts_literal(last.isoformat()))
         touched = obs.where(in_range & day_of.isin(dates))
-    wh.upsert("weather_daily", daily_summary(touched, run_time if run_time is not None else as_of))
+    _store_days(wh, daily_summary(touched, run_time if run_time is not None else as_of), dates, as_of, statistics)
     return sorted(dates)
 
 
+def _store_days(wh: Warehouse, fresh: DataFrame, dates: list[str], as_of, statistics: bool) -> None:
+    """Upsert daily rows, and with ``statistics`` the monthly sums too.
+
+    The changes are written down first.  If the job fails between the two tables, the next run
+    finds them and finishes both.
+    """
+    if not statistics:
+        wh.upsert("weather_daily", fresh)
+        return
+    left = wh.read("daily_changes")
+    if not left.isEmpty():
+        apply_daily_changes(wh, left)
+    stored = wh.read_partitions("weather_daily", dates)
+    wh.replace("daily_changes", daily_changes(stored, fresh, as_of), reads_target=False)
+    apply_daily_changes(wh, wh.read("daily_changes"))
+    wh.replace("daily_changes", wh.spark.createDataFrame([], DAILY_CHANGES), reads_target=False)
+
+
+def apply_daily_changes(wh: Warehouse, changes: DataFrame) -> None:
+    """Bring changed daily rows into the daily table and the monthly sums; doing so again changes
+    nothing."""
+    wh.upsert("weather_daily", changes)
+    months = [r[0] for r in changes.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+    wh.upsert("monthly_sums", changed_sums(wh.read_partitions("monthly_sums", months), changes))
+
+
+def store_monthly_statistics(wh: Warehouse) -> None:
+    """Compute the monthly sums from the whole daily table, once; later changes are added to them."""
+    wh.replace("monthly_sums", monthly_sums(wh.read("weather_daily")), reads_target=False)
+
+
+def refresh_daily_sketches(wh: Warehouse, observations: DataFrame) -> None:
+    """Store the sketches of every day that ``observations`` holds.  They replace stored ones, so
+    a day's readings must all be there."""
+    wh.upsert("daily_sketches", daily_sketches(observations))
+
+
 def refresh_trends(
     wh: Warehouse, as_of=None, days: int = 90, run_time=None, whole_months: bool = False,
     daily: DataFrame | None = None,
@@ -179,6 +224,22 @@ def ingest_climate(wh: Warehouse, responses: DataFrame) -> None:
     wh.upsert("climate_data", explode_climate(responses), latest_by=["extracted_at"])
 
 
+def load_station_changes(wh: Warehouse, responses: DataFrame) -> None:
+    """Load landed station data, and store in ``station_changes`` what that does to each record.
+
+    Only inserted and changed records are written, and only the months that they lie in are read.
+    """
+    fresh = station_records(explode_climate(responses)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = [r[0] for r in fresh.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+        stored = station_records(wh.read_partitions("climate_data", months))
+        wh.replace("station_changes", record_changes(fresh, stored), reads_target=False)
+        news = wh.read("station_changes").where("change <> 'unchanged'").select("record_id")
+        wh.upsert("climate_data", fresh.join(news, "record_id", "left_semi"), latest_by=["extracted_at"])
+    finally:
+        fresh.unpersist()
+
+
 def weather_ingestion_run(
     wh: Warehouse, responses: DataFrame, tracked_cities: DataFrame | None = None, as_of=None,
 ) -> DataFrame:

@@ -13,7 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cirrus.operators import climate, forecasts, health, ingest, lookups, observations, rollups, series, views
+from cirrus.operators import (
+    climate, coverage, forecasts, health, ingest, lookups, names, observations, payloads, rollups, series, sketches, views,
+)
 from cirrus.operators.versions import forecast_steps, readings, station_records
 from cirrus.plans import jobs
 from cirrus.schemas import TABLES
@@ -469,3 +471,55 @@ def ingest_air_quality(spark, tables_dir):
     wh = working_warehouse(spark, tables_dir)
     jobs.ingest_air_quality(wh, Snapshot(spark, tables_dir).responses, AS_OF)
     return wh.read("air_quality")
+
+
+# ------------------------------------------------------------------ gaps, near matches and changes
+def station_backfill_plan(spark, tables_dir):
+    """The station dates of the last year that a collector still has to fetch."""
+    snap = Snapshot(spark, tables_dir)
+    return coverage.station_backfill_plan(snap.responses, snap.stations, AS_OF.date() - dt.timedelta(days=365), AS_OF.date())
+
+
+def match_misspelt_places(spark, tables_dir):
+    """The known place that each requested name most likely means."""
+    snap = Snapshot(spark, tables_dir)
+    return names.match_misspelt_places(snap.place_names, snap.locations, 2)
+
+
+def nearest_places(spark, tables_dir):
+    """The three known places nearest to each point, however far away."""
+    snap = Snapshot(spark, tables_dir)
+    return lookups.nearest_places(snap.points, snap.locations, 3)
+
+
+def reporting_sessions(spark, tables_dir):
+    """When each city's polling ran unbroken, and how long the outages between lasted."""
+    return series.reporting_sessions(Snapshot(spark, tables_dir).weather_current, 2.0, AS_OF)
+
+
+def payload_field_changes(spark, tables_dir):
+    """Fields of the landed payloads that appeared, vanished or changed type, by day."""
+    return payloads.field_changes(Snapshot(spark, tables_dir).responses)
+
+
+def trailing_temperature_summary(spark, tables_dir):
+    """Store a sketch of each day's readings, then answer trailing ranges from the sketches alone."""
+    wh = working_warehouse(spark, tables_dir)
+    jobs.refresh_daily_sketches(wh, Snapshot(spark, tables_dir).weather_current)
+    return sketches.trailing_summary(wh.read("daily_sketches"), (7, 30, 90, 365), AS_OF)
+
+
+def station_change_feed(spark, tables_dir):
+    """Load the landed station data, and return what that did to each record."""
+    wh = working_warehouse(spark, tables_dir, base=("climate_data",))
+    jobs.load_station_changes(wh, Snapshot(spark, tables_dir).responses)
+    return wh.read("station_changes")
+
+
+def incremental_trends(spark, tables_dir):
+    """Monthly temperature statistics after the daily roll-up, brought up to date from its changes."""
+    snap = Snapshot(spark, tables_dir)
+    wh = working_warehouse(spark, tables_dir, base=("weather_daily",))
+    jobs.store_monthly_statistics(wh)
+    jobs.rollup_touched_days(wh, snap.weather_current, as_of=AS_OF, statistics=True)
+    return rollups.monthly_statistics(wh.read("monthly_sums"))

@@ -12,7 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -137,14 +140,39 @@ AIR_QUALITY = _schema(
     ("pm10", D), ("extracted_at", T),
 )
 
+DAILY_SKETCHES = _schema(("date", DT), ("n", L), ("temperatures", BinaryType()), ("cities", BinaryType()))
+
+STATION_CHANGES = _schema(
+    ("record_id", S), ("station_id", S), ("date", DT), ("datatype", S), ("change", S), ("old_value", D),
+    ("new_value", D), ("old_attributes", S), ("new_attributes", S),
+)
+
+# Exact sums, so that taking a value off leaves no trace of it.
+TEMPERATURE, TOTAL, SQUARES = DecimalType(18, 9), DecimalType(38, 9), DecimalType(38, 18)
+MONTHLY_SUMS = _schema(
+    ("city_name", S), ("country_code", S), ("year", I), ("month", I), ("n_rows", L), ("days", L), ("total", TOTAL),
+    ("squares", SQUARES), ("changed_at", T),
+)
+
+# Daily rows on their way into the table, each with the temperature of the row it replaces.
+DAILY_CHANGES = StructType([
+    *WEATHER_DAILY.fields, *_schema(("replaces", BooleanType()), ("old_temperature", D), ("changed_at", T)).fields])
+
 FAILED_ROWS = _schema(("table_name", S), ("rule", S), ("row", S))
 
-# Tables kept by the streaming and ingestion jobs beside the six warehouse tables.
+# Tables kept by the streaming, ingestion and analytics jobs beside the six warehouse tables.
 SERVING_TABLES: dict[str, TableSpec] = {
     "latest_conditions": TableSpec("clean", "latest_conditions", LATEST_CONDITIONS, ("id",)),
     "air_quality": TableSpec(
         "raw", "air_quality", AIR_QUALITY, ("latitude", "longitude", "dt"),
         "measured_on", "cast(to_date(dt) AS string)"),
+    "daily_sketches": TableSpec(
+        "analytics", "daily_sketches", DAILY_SKETCHES, ("date",), "sketch_month", "date_format(date, 'yyyy-MM')"),
+    "station_changes": TableSpec("raw", "station_changes", STATION_CHANGES, ("record_id",)),
+    "monthly_sums": TableSpec(
+        "analytics", "monthly_sums", MONTHLY_SUMS, ("city_name", "country_code", "year", "month"),
+        "period", "format_string('%04d-%02d', year, month)"),
+    "daily_changes": TableSpec("clean", "daily_changes", DAILY_CHANGES, ("date", "city_name", "country_code")),
     "failed_rows": TableSpec("raw", "failed_rows", FAILED_ROWS, ("table_name", "rule", "row")),
     "quarantine": TableSpec(
         "raw", "quarantine", QUARANTINE, ("response_id",),

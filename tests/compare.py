@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = (
     "responses", "weather_current", "weather_forecast", "climate_data", "weather_daily",
-    "temperature_trends", "locations", "points", "place_names", "tracked_cities",
+    "temperature_trends", "locations", "points", "place_names", "tracked_cities", "stations",
 )
 
 
