@@ -8,5 +8,6 @@ WITH p AS (
 SELECT point_id, lat, lon,
        CASE WHEN id IS NOT NULL THEN CAST(row_number() OVER w AS INTEGER) END AS rank,
        id, city_name, country_code, distance_km
-FROM p QUALIFY row_number() OVER w <= 3
+FROM p
 WINDOW w AS (PARTITION BY point_id ORDER BY distance_km, id)
+QUALIFY row_number() OVER w <= 3

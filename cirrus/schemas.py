@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DateType,
@@ -158,6 +159,17 @@ MONTHLY_SUMS = _schema(
 DAILY_CHANGES = StructType([
     *WEATHER_DAILY.fields, *_schema(("replaces", BooleanType()), ("old_temperature", D), ("changed_at", T)).fields])
 
+# ``seen`` lists the hour's readings for as long as another version of one can be in time.
+HOURLY_CONDITIONS = _schema(
+    ("id", L), ("hour", T), ("readings", L), ("late_rows", L), ("avg_temperature", D), ("max_wind_speed", D),
+    ("seen", ArrayType(_schema(("dt", T), ("temperature", D), ("wind_speed", D)))), ("batch", L),
+)
+
+FORECAST_ERRORS = _schema(
+    ("forecast_id", S), ("issued_at", T), ("id", L), ("forecast_time", T), ("dt", T), ("forecast", D), ("observed", D),
+    ("error", D), ("fetched_at", T),
+)
+
 FAILED_ROWS = _schema(("table_name", S), ("rule", S), ("row", S))
 
 # Tables kept by the streaming, ingestion and analytics jobs beside the six warehouse tables.
@@ -173,6 +185,11 @@ SERVING_TABLES: dict[str, TableSpec] = {
         "analytics", "monthly_sums", MONTHLY_SUMS, ("city_name", "country_code", "year", "month"),
         "period", "format_string('%04d-%02d', year, month)"),
     "daily_changes": TableSpec("clean", "daily_changes", DAILY_CHANGES, ("date", "city_name", "country_code")),
+    "hourly_conditions": TableSpec(
+        "analytics", "hourly_conditions", HOURLY_CONDITIONS, ("id", "hour"), "day", "cast(to_date(hour) AS string)"),
+    "forecast_errors": TableSpec(
+        "analytics", "forecast_errors", FORECAST_ERRORS, ("forecast_id", "issued_at"),
+        "forecast_date", "cast(to_date(forecast_time) AS string)"),
     "failed_rows": TableSpec("raw", "failed_rows", FAILED_ROWS, ("table_name", "rule", "row")),
     "quarantine": TableSpec(
         "raw", "quarantine", QUARANTINE, ("response_id",),
