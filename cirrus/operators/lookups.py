@@ -212,12 +212,12 @@ def temperature_map(observations: DataFrame, max_km: float = 150.0, as_of=None)
     # Widest difference of longitude within reach, over all latitudes of the city's surroundings.
     worst = F.least(F.abs("latitude") + reach, F.lit(90.0))
     ratio = F.sin(F.radians(F.lit(reach / 2))) / F.cos(F.radians(worst))
-    width = F.when((worst >= 89.9) | (ratio >= 1), 180.0 - MAP_STEP / 2).otherwise(
-        F.least(F.degrees(2 * F.asin(F.least(ratio, F.lit(1.0)))), F.lit(180.0 - MAP_STEP / 2)))
+    width = F.when((worst >= 89.9) | (ratio >= 1), 180.0).otherwise(F.degrees(2 * F.asin(F.least(ratio, F.lit(1.0)))))
     around = 360 / MAP_STEP
-    points = rows.withColumn("lat", lat).withColumn(
-        "column", steps(F.col("longitude") - width, F.col("longitude") + width)
-    ).withColumn("lon", F.pmod(F.col("column") + around / 2, F.lit(around)) * MAP_STEP - 180)
+    # Where the whole circle is in reach, each of its points counts once.
+    west = F.col("longitude") - width
+    east = F.least(F.col("longitude") + width, (F.ceil(west / MAP_STEP) + around - 1) * MAP_STEP)
+    points = rows.withColumn("lat", lat).withColumn("column", steps(west, east)).withColumn("lon", F.pmod(F.col("column") + around / 2, F.lit(around)) * MAP_STEP - 180)
     km = F.round(haversine_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude")), 6)
     near = points.withColumn("km", km).where(F.col("km") <= max_km)
     weight = F.when(F.col("km") > 0, 1 / F.nullif(F.col("km") * F.col("km"), F.lit(0.0)))

@@ -120,11 +120,13 @@ def trends_listing(trends: DataFrame) -> DataFrame:
                          group=12 * F.col("year") + F.col("month"), group_order=F.desc)
 
 
-def patterns_listing(daily: DataFrame, days: int = 365, as_of=None) -> DataFrame:
+def patterns_listing(
+    daily: DataFrame, days: int = 365, as_of=None, cities: Iterable[str] | None = None
+) -> DataFrame:
     """The trailing year's condition patterns by city, month, condition and country."""
     order = [F.asc("city_name"), F.asc("month"), F.asc_nulls_last("weather_condition"), F.asc("country_code")]
     # Names that begin alike follow each other.
-    listed = with_position(weather_patterns(daily, as_of, days), order, group=F.substring("city_name", 1, 2))
+    listed = with_position(weather_patterns(of_cities(daily, cities), as_of, days), order, group=F.substring("city_name", 1, 2))
     return listed.select("position", "city_name", "month", "weather_condition", "frequency", "avg_temperature",
                          "avg_precipitation")
 
@@ -219,14 +221,15 @@ def city_summary(
 
 
 def condition_distribution(
-    daily: DataFrame, days: int = 30, as_of=None, keys: Sequence[str] = ("city_name",)
+    daily: DataFrame, days: int = 30, as_of=None, keys: Sequence[str] = ("city_name",),
+    cities: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Days per city name (or ``keys``) and condition in the trailing window; rows
+    """Days per selected city name (or ``keys``) and condition in the trailing window; rows
     with a NULL key or condition are left out."""
     keep = F.col("weather_condition").isNotNull()
     for k in keys:
         keep = keep & F.col(k).isNotNull()
-    rows = trailing_days(daily, days, as_of).where(keep)
+    rows = of_cities(trailing_days(daily, days, as_of), cities).where(keep)
     return rows.groupBy(*keys, "weather_condition").agg(F.count(F.lit(1)).alias("days"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,6 +17,9 @@ ARCHIVED = (
 )
 
 
+NOTES = "_publishing"  # Spark passes over such folders when it reads the archive
+
+
 def archive_rows(responses: DataFrame) -> DataFrame:
     """One row per archivable payload: ``response_id, kind, ingest_date, file_name, body``.
 
@@ -49,8 +54,14 @@ def sink_raw_json(responses: DataFrame, path: str) -> DataFrame:
     responses again changes nothing: the folders a batch touches are rebuilt from
     their stored records and the batch, one record per ``response_id``, and only
     those folders are replaced.
+
+    What is being replaced stands in a staged copy, named in a note in the folder.  If the job
+    fails then, the next one first puts that copy in place.
     """
     spark = responses.sparkSession
+    for note in _notes(spark, path):
+        _replace_folders(spark.read.parquet(spark.read.text(note).first()[0]), path)
+        _delete_own(spark, note)
     rows = archive_rows(responses)
     merged = rows
     if _exists(spark, path):
@@ -64,14 +75,29 @@ def sink_raw_json(responses: DataFrame, path: str) -> DataFrame:
     merged = merged.dropDuplicates(["response_id"])
     staging = scratch_path(spark, "archive-staging")
     merged.write.parquet(staging)
-    staged = spark.read.parquet(staging)
+    note = f"{path.rstrip('/')}/{NOTES}/{uuid.uuid4().hex}"
+    spark.createDataFrame([(staging,)], "staging string").coalesce(1).write.text(note)
+    _replace_folders(spark.read.parquet(staging), path)
+    _delete_own(spark, note)
+    _delete_own(spark, staging)
+    return rows
+
+
+def _replace_folders(staged: DataFrame, path: str) -> None:
+    """Replace the folders that ``staged`` holds rows for."""
     # Range on (kind, date, id): each task writes a contiguous slice, so a busy day is
     # split over several tasks and a folder still gets few files.
     (staged.repartitionByRange("kind", "ingest_date", "response_id")
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("kind", "ingest_date").json(path))
-    _delete_own(spark, staging)
-    return rows
+
+
+def _notes(spark: SparkSession, path: str) -> list[str]:
+    """Notes of interrupted jobs that were written whole."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{NOTES}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(s.getPath()) for s in fs.listStatus(root)] if fs.exists(root) else []
+    return [note for note in found if _exists(spark, f"{note}/_SUCCESS")]
 
 
 def read_raw_archive(spark: SparkSession, path: str) -> DataFrame:

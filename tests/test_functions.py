@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from cirrus.functions.numeric import round2_half_even, round_half_even_int
-from cirrus.functions.text import one_decimal, strip_space, title_case
+from cirrus.functions.text import one_decimal, strip_space, thousands, title_case
 
 
 def test_title_case_starts_words_after_any_non_letter(spark):
@@ -69,3 +69,8 @@ def test_first_element_of_empty_or_null_array(spark):
 
     df = spark.createDataFrame([([1, 2],), ([],), (None,)], "a array<int>")
     assert [r[0] for r in df.select(first_element(F.col("a"))).collect()] == [1, None, None]
+
+
+def test_thousands_are_grouped(spark):
+    df = spark.createDataFrame([(0,), (999,), (1000,), (-1234567,), (None,)], "n long")
+    assert [r[0] for r in df.select(thousands(F.col("n"))).collect()] == ["0", "999", "1,000", "-1,234,567", None]

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from cirrus.operators import climate, forecasts, health, lookups, rollups, series, views
 from cirrus.schemas import CLIMATE_DATA, RESPONSES, WEATHER_CURRENT, WEATHER_DAILY, WEATHER_FORECAST
 from cirrus.session import resolve_as_of
@@ -118,3 +120,41 @@ def test_scanning_documents_with_odd_names(spark, tmp_path):
     (tmp_path / "bad.json").write_text('{"a": 1} x')
     got = {r.file_name: r.document for r in archive.scan_raw_json(spark, str(tmp_path)).collect()}
     assert got == {"a+b c.json": '{\n "a": 1\n}', "bad.json": None}
+
+
+def test_selected_cities_only(spark):
+    day = dt.date(2025, 1, 19)
+    days = daily(spark, *[{"date": day, "city_name": c, "weather_condition": "Rain", "avg_temperature": 1.0} for c in "AB"])
+    names = lambda df: {r.city_name for r in df.collect()}
+    assert names(views.city_summary(days, 30, ["A"], at(20))) == {"A"}
+    assert names(views.condition_distribution(days, 30, at(20), cities=["B"])) == {"B"}
+    assert names(views.patterns_listing(days, 365, at(20), ["A"])) == {"A"}
+    assert names(views.condition_distribution(days, 30, at(20))) == {"A", "B"}
+
+
+def test_map_around_a_pole_has_every_point_once(spark):
+    here = {"id": 1, "city_name": "P", "latitude": 89.9, "longitude": 20.0, "temperature": -30.0, "dt": at(1), "extracted_at": at(1)}
+    found = lookups.temperature_map(rows(spark, WEATHER_CURRENT, here), 150.0, at(2))
+    by_lat = {r.lat: r["count"] for r in found.groupBy("lat").count().collect()}
+    assert by_lat[90.0] == by_lat[89.5] == by_lat[89.0] == 720
+    assert found.where("cities <> 1").count() == 0
+
+
+def test_an_interrupted_archive_job_loses_nothing(spark, monkeypatch):
+    from cirrus.session import scratch_path
+
+    def landed(number):
+        return rows(spark, RESPONSES, {"response_id": number, "provider": "openweathermap", "endpoint": "weather",
+                                       "params": {"q": "A"}, "body": "{}", "fetched_at": at(1)})
+
+    path = scratch_path(spark, "test-archive")
+    archive.sink_raw_json(landed(1), path)
+    with monkeypatch.context() as broken:
+        def lost(staged, path):
+            staged.where("false").write.mode("overwrite").json(f"{path}/kind=current_weather/ingest_date=2025-01-01")
+            raise OSError("made-up loss of the storage connection")
+        broken.setattr(archive, "_replace_folders", lost)
+        with pytest.raises(OSError):
+            archive.sink_raw_json(landed(2), path)
+    archive.sink_raw_json(landed(3), path)
+    assert sorted(r.response_id for r in archive.read_raw_archive(spark, path).collect()) == [1, 2, 3]

@@ -41,7 +41,7 @@ def test_misspelt_places(spark):
         "id long, city_name string, country_code string")
     got = {r.request_id: tuple(r[3:]) for r in match_misspelt_places(names, known).collect()}
     assert got == {
-        1: (4, "Stowmere", "GB", 0), 2: (5, "Stowmére", "FR", 1) if edits("stowmare", "stowmére") == 1 else (5, "Stowmére", "FR", 1),
+        1: (4, "Stowmere", "GB", 0), 2: (5, "Stowmére", "FR", 1),
         3: (None,) * 4, 4: (7, "Ost", "SE", 1), 5: (None,) * 4, 6: (None,) * 4}
 
 
@@ -59,7 +59,7 @@ def test_nearest_places_equal_all_pairs(spark, n, k):
     rng = random.Random(n)
     # Half of the places lie close together, and several share a position.
     known = places(rng, n // 2 or 1)
-    known += [(1000 + i, 47 + rng.random() / 50, 8 + i % 7 / 100) for i in range(n - len(known))] + [(1, 10.0, 10.0)] * 0
+    known += [(1000 + i, 47 + rng.random() / 50, 8 + i % 7 / 100) for i in range(n - len(known))]
     points = [(i, lat, lon) for i, lat, lon in places(random.Random(5), 40)] + [(90, 47.0, 8.0), (91, None, 3.0), (92, 90.0, 0.0)]
     rows = nearest_places(
         spark.createDataFrame(points, "point_id long, lat double, lon double"),
