@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cirrus.session import configure, scratch_path
 from cirrus.sources.tables import table_path
@@ -42,6 +42,20 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def with_clear_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``given_id`` beside ``doc_id``, which tells rows apart.
+
+    Usually that is the given id.  If an id is missing or repeats, all rows are numbered anew, in the
+    order of their ids; rows without one come last.
+    """
+    docs = docs.withColumn("given_id", F.col("doc_id"))
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs
+    order = [F.col("given_id").asc_nulls_last(), F.xxhash64("text")]
+    return stored(docs.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .withColumn("doc_id", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared scratch folder and read again.
 

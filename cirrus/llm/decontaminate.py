@@ -15,10 +15,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cirrus.llm.batches import stored
+from cirrus.llm.batches import stored, with_clear_ids
 
 SHINGLE_WORDS = 5
 MIN_CONTAINED = 0.8
+MIN_LEAK_WORDS = 2
 
 
 def words_of(text: str) -> Column:
@@ -89,6 +90,14 @@ def find_contained(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no item, with the columns they came with."""
-    found = find_contained(docs, items).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"] == found["found_id"], "left_anti")
+    """The documents that contain no item, with the columns they came with.
+
+    An item of fewer than ``MIN_LEAK_WORDS`` words, such as "Yes", stands in many documents by chance.
+    ``find_contained`` reports it, but no document goes for it.  Each row is judged by itself, also
+    where ids repeat or are missing.
+    """
+    leaks = items.where(F.size(words_of("text")) >= MIN_LEAK_WORDS)
+    rows = with_clear_ids(docs)
+    found = find_contained(rows, leaks).select(F.col("doc_id").alias("found_id")).distinct()
+    return rows.join(found, rows["doc_id"] == found["found_id"], "left_anti").withColumn(
+        "doc_id", F.col("given_id")).select(*docs.columns)

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from cirrus.llm.batches import bound_batches, stored, utf8
+from cirrus.llm.batches import bound_batches, stored, utf8, with_clear_ids
 from cirrus.session import scratch_path
 
 WINDOW = 50
@@ -253,7 +253,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated passages, and without the documents of which nothing is left."""
-    found = with_repeats(docs)
+    """``docs`` without repeated passages, and without the documents of which nothing is left.
+
+    The row with the smaller doc_id keeps a passage.  Rows that share an id are told apart, and rows
+    without one count as later than all others.
+    """
+    found = with_repeats(with_clear_ids(docs))
     text = remaining_text(F.col("text"), F.col("_copy"), F.col("_spans"))
-    return found.withColumn("text", text).where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    return found.withColumns({"text": text, "doc_id": F.col("given_id")}).where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
