@@ -33,7 +33,7 @@ from cirrus.llm.vocabularies import rank_encoding
 
 BLOCK_DOCS = 4096          # a multiple of 64
 BLOCK_LINKS = 4_000_000    # a block also ends here, so that long texts need little memory
-MAX_STRETCHES = 400_000
+MAX_STRETCHES = 700_000
 STRETCH_CHARS = 48         # longer ones are rarely seen again
 PIECES = 1 << 32           # a pair's number is its first token times this, plus the second
 WORD_MARK = "▁"
