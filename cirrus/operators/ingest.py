@@ -71,6 +71,8 @@ STEP_REQUIRED = (
 
 
 REJECTED = ("response_id", "endpoint", "reason", "fetched_at")
+# Reasons of responses that hold no payload at all.
+FAILURES = ("request failed", "empty body", "body is not JSON")
 
 
 def _field(parent: Column, path: str) -> Column:
@@ -105,9 +107,7 @@ def _of(responses: DataFrame, provider: str, endpoints: tuple[str, ...]) -> Data
 def _checked_current(responses: DataFrame) -> DataFrame:
     p = F.col("_p")
     checks = [
-        (F.col("error").isNotNull(), "request failed"),
-        (F.col("body").isNull(), "empty body"),
-        (~is_json(F.col("body")) | p.isNull(), "body is not JSON"),
+        *zip((F.col("error").isNotNull(), F.col("body").isNull(), ~is_json(F.col("body")) | p.isNull()), FAILURES),
         (p.getField(CORRUPT).isNotNull(), "a field has the wrong JSON type or the body is not an object"),
     ]
     checks += [(_field(p, f).isNull(), f"missing {f}") for f in CURRENT_REQUIRED]
@@ -167,9 +167,7 @@ def _checked_forecast(responses: DataFrame) -> DataFrame:
         & F.forall(F.array(*[_field(s, f).isNotNull() for f in STEP_REQUIRED]), lambda b: b),
     )
     checks = [
-        (F.col("error").isNotNull(), "request failed"),
-        (F.col("body").isNull(), "empty body"),
-        (~is_json(F.col("body")) | p.isNull(), "body is not JSON"),
+        *zip((F.col("error").isNotNull(), F.col("body").isNull(), ~is_json(F.col("body")) | p.isNull()), FAILURES),
         (p.getField(CORRUPT).isNotNull(), "a field has the wrong JSON type or the body is not an object"),
     ]
     checks += [(_field(p, f).isNull(), f"missing {f}") for f in FORECAST_REQUIRED]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from cirrus.functions.time import ts_literal
 from cirrus.operators.ingest import (
-    check_current, check_forecast, explode_air_quality, explode_climate, explode_forecast, flatten_current,
+    FAILURES, check_current, check_forecast, explode_air_quality, explode_climate, explode_forecast, flatten_current,
 )
 from cirrus.operators.health import check_quality, failing_rows
 from cirrus.operators.climate import record_changes
@@ -28,8 +28,7 @@ from cirrus.operators.rollups import (
 from cirrus.operators.sketches import daily_sketches
 from cirrus.operators.versions import station_records
 from cirrus.schemas import DAILY_CHANGES
-from cirrus.functions.json import is_json
-from cirrus.sources.responses import accept_responses as split_responses, source_current, source_forecast
+from cirrus.sources.responses import accept_responses as split_responses, tracked_queries
 from cirrus.plans.warehouse import Warehouse
 from cirrus.session import resolve_as_of
 
@@ -186,22 +185,37 @@ def ingest_forecasts(wh: Warehouse, responses: DataFrame, run_time=None) -> list
     return dates
 
 
-def ingest_weather_batch(wh: Warehouse, responses: DataFrame, run_time=None) -> list[str]:
-    """One batch of landed current and forecast responses into the raw tables: parse
-    each kind once, quarantine the rejects of both in one write, then merge the
-    observations and forecast steps.  Returns the observation dates rewritten."""
-    current = check_current(responses).persist(StorageLevel.MEMORY_AND_DISK)
-    forecast = check_forecast(responses).persist(StorageLevel.MEMORY_AND_DISK)
+def ingest_weather_batch(
+    wh: Warehouse, responses: DataFrame, run_time=None, tracked_cities: DataFrame | None = None,
+) -> tuple[list[str], dict[str, int]]:
+    """One batch of landed current and forecast responses into the raw tables.
+
+    Each response is checked and parsed once.  Rejects of both kinds are quarantined in one write;
+    observations and forecast steps are added as new versions, so no stored day is rewritten.
+    With ``tracked_cities`` only what was asked for these cities is loaded; failed responses are
+    quarantined whatever their city.  Returns the observation dates, and the rows by step.
+    """
+    def chosen(checked: DataFrame) -> DataFrame:
+        if tracked_cities is None:
+            return checked
+        wanted = tracked_queries(tracked_cities).select(F.col("q").alias("_wanted"))
+        marked = checked.join(wanted, F.col("params")["q"] == F.col("_wanted"), "left")
+        return marked.where(F.col("_wanted").isNotNull() | F.col("reason").isin(*FAILURES))
+
+    current = chosen(check_current(responses)).persist(StorageLevel.MEMORY_AND_DISK)
+    forecast = chosen(check_forecast(responses)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows, bad_current = flatten_current(responses, current)
         steps, bad_forecast = explode_forecast(responses, forecast)
-        quarantine(wh, bad_current.unionByName(bad_forecast), run_time)
-        dates = wh.upsert("weather_current", rows, latest_by=["extracted_at"])
-        wh.upsert("weather_forecast", steps, latest_by=["extracted_at"])
+        rejected = bad_current.unionByName(bad_forecast)
+        quarantine(wh, rejected, run_time)
+        dates = wh.append_versions("weather_current", rows)
+        wh.append_versions("weather_forecast", steps)
+        counts = {"quarantined": rejected.count(), "observations": rows.count(), "forecast_steps": steps.count()}
     finally:
         current.unpersist()
         forecast.unpersist()
-    return dates
+    return dates, counts
 
 
 def ingest_air_quality(wh: Warehouse, responses: DataFrame, run_time=None) -> None:
@@ -241,40 +255,21 @@ def load_station_changes(wh: Warehouse, responses: DataFrame) -> None:
 
 
 def weather_ingestion_run(
-    wh: Warehouse, responses: DataFrame, tracked_cities: DataFrame | None = None, as_of=None,
+    wh: Warehouse, responses: DataFrame, tracked_cities: DataFrame | None = None, as_of=None, since=None,
 ) -> DataFrame:
-    """The hourly job: accept landed responses (for tracked cities when a list is given),
-    load observations and forecasts, then roll up the days the new fetches touched.
+    """The hourly job: load landed observations and forecasts (for tracked cities when a list is
+    given), then roll up the days they fall in.
 
-    Returns one row per step with the rows it produced.
+    ``since`` leaves out responses fetched earlier; landed data split by time is then not read.
+    Returns one row per step with the rows that it handled in this run.
     """
     as_of = resolve_as_of(as_of)
-    ok = F.col("error").isNull() & is_json(F.col("body"))
-    counts = responses.agg(F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("failed")).first()
-    if tracked_cities is not None:
-        current = source_current(responses, tracked_cities).select("response_id")
-        forecast = source_forecast(responses, tracked_cities).select("response_id")
-        keep = current.unionByName(forecast)
-        # Failed responses go along to be quarantined.
-        batch = responses.join(keep, "response_id", "left_semi").unionByName(responses.where(~ok))
-    else:
-        batch = responses
-    batch = batch.persist()
-    try:
-        dates = ingest_weather_batch(wh, batch, as_of)
-        touched = rollup_touched_days(wh, as_of=as_of, dates=dates)
-        report = [
-            ("responses_failed", counts["failed"]),
-            ("responses_accepted", counts["accepted"]),
-            ("quarantined", wh.read("quarantine").count()),
-            ("days_rolled_up", len(touched)),
-            ("weather_current_rows", wh.read("weather_current").count()),
-            ("weather_forecast_rows", wh.read("weather_forecast").count()),
-            ("weather_daily_rows", wh.read("weather_daily").count()),
-        ]
-    finally:
-        batch.unpersist()
-    return wh.spark.createDataFrame(report, "step string, rows long")
+    if since is not None:
+        responses = responses.where(F.col("fetched_at") >= ts_literal(since))
+    dates, counts = ingest_weather_batch(wh, responses, as_of, tracked_cities)
+    touched = rollup_touched_days(wh, as_of=as_of, dates=dates)
+    counts |= {"days_rolled_up": len(touched), "daily_rows": wh.read_partitions("weather_daily", touched).count()}
+    return wh.spark.createDataFrame(list(counts.items()), "step string, rows long")
 
 
 def climate_analysis_run(wh: Warehouse, responses: DataFrame, as_of=None, daily: DataFrame | None = None) -> DataFrame:
@@ -296,6 +291,11 @@ def compact_observations(wh: Warehouse) -> None:
     wh.rewrite_partitions("weather_current", latest_by=["extracted_at"])
 
 
+def compact_forecasts(wh: Warehouse) -> None:
+    """Rewrite ``weather_forecast`` keeping one row per forecast step, its latest issue."""
+    wh.rewrite_partitions("weather_forecast", latest_by=["extracted_at"])
+
+
 def retention_purge(wh: Warehouse, keep_days: int = 730, as_of=None) -> str:
     """Drop whole UTC days of observations before ``as_of``'s date − ``keep_days``
     (each expired day partition is cleared; kept days are not rewritten); returns the

@@ -6,6 +6,8 @@ Parquet has no constraints and no MERGE, so keys are enforced by the writers her
 
 * ``append`` checks the batch's keys against the stored rows (semi/anti join) and
   either skips, rejects or replaces conflicting rows;
+* ``append_versions`` adds new versions of rows and rewrites nothing; readers choose the
+  version that counts, and ``rewrite_partitions`` drops the others later;
 * ``upsert`` rebuilds only the partitions its batch touches.  Merged rows are staged
   under the checkpoint root first, so the lineage is cut and a lost executor re-reads
   the staged files rather than the partitions being replaced; the staged rows then
@@ -42,6 +44,12 @@ class KeyConflictError(RuntimeError):
     """A batch repeats a key, or meets a stored key, under ``on_conflict='error'``."""
 
 
+def _not_in(rows: DataFrame, stored: DataFrame, same: Sequence[str]) -> DataFrame:
+    """``rows`` without those that ``stored`` has with equal ``same`` columns; nulls are equal."""
+    known = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in same])
+    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in same], "left_anti")
+
+
 class Warehouse:
     """The tables below ``root``.
 
@@ -230,8 +238,9 @@ class Warehouse:
         return staged.select(*df.columns), staging
 
     def _publish(self, spec: TableSpec, staged: DataFrame, staging: str, mode: str, partitions: str,
-                 values: Sequence[str] | None = None) -> None:
-        """Write staged rows into the table.  ``values`` names the partitions that they replace.
+                 values: Sequence[str] | None = None, same: Sequence[str] | None = None) -> None:
+        """Write staged rows into the table.  ``values`` names the partitions that they replace,
+        ``same`` the columns that tell whether an appended row is already there (default: the key).
 
         A note beside the tables says what is being published.  If the write fails, the note and
         the staged rows stay, readers use them, and the table's next write publishes them first.
@@ -239,7 +248,8 @@ class Warehouse:
         """
         note = f"{self._notes(spec.name)}/{uuid.uuid4().hex}"
         self._fs_write(note, json.dumps(
-            {"staging": staging, "mode": mode, "partitions": partitions, "values": values and list(values)}))
+            {"staging": staging, "mode": mode, "partitions": partitions, "values": values and list(values),
+                        "same": list(same or spec.key)}))
         self._write(spec, staged, self.path(spec.name), mode, partitions)
         self._fs_delete_own(note)
         if spec.name in self._published:
@@ -278,8 +288,7 @@ class Warehouse:
             if left:
                 staged = self.spark.read.parquet(left["staging"])
                 if left["mode"] == "append" and self._has_rows(table):
-                    stored = self._stored(table).select(*spec.key)
-                    staged = staged.join(stored, list(spec.key), "left_anti").select(*staged.columns)
+                    staged = _not_in(staged, self._stored(table), left["same"])
                 self._write(spec, staged, self.path(table), left["mode"], left["partitions"])
                 self._fs_write(note, "{}")  # nothing left to do; what another run made is not removed
 
@@ -389,16 +398,42 @@ class Warehouse:
         else:
             raise ValueError(f"on_conflict must be 'ignore', 'error' or 'replace', not {on_conflict!r}")
         rows = spec.with_partition(kept)
-        if table in self.base and spec.partition_column:
-            # The first write to a partition takes its base rows along.
-            fresh = sorted(set(touched) - self._stored_partitions(table))
-            rows = rows.unionByName(self.read_partitions(table, fresh)) if fresh else rows
+        if spec.partition_column:
+            rows = self._with_base_rows(table, rows, touched)
         elif table in self.base and not self._has_rows(table):
             rows = rows.unionByName(stored)
         staged, staging = self._staged(spec, rows)
         self._publish(spec, staged, staging, "append", "static")
         return kept
 
+    def _with_base_rows(self, table: str, rows: DataFrame, touched: Sequence[str]) -> DataFrame:
+        """``rows`` to append; the first write to a partition takes its base rows along."""
+        fresh = sorted(set(touched) - self._stored_partitions(table)) if table in self.base else []
+        return rows.unionByName(self.read_partitions(table, fresh)) if fresh else rows
+
+    def append_versions(self, table: str, batch: DataFrame, version: Sequence[str] = ("extracted_at",)) -> list[str]:
+        """Add the versions of rows that a partitioned table doesn't hold yet; returns the partition
+        values of the whole batch, so that a repeated batch can repeat what follows from it.
+
+        Stored rows stay as they are: the cost follows the batch, not the partitions it falls in.
+        Of those partitions only the key and ``version`` columns are read.  A key may then have
+        several versions, of which readers take the latest.
+        """
+        spec = TABLES[table]
+        self._finish(table)
+        same = [*spec.key, *version]
+        new = self._prepare(spec, batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = self._touched(spec, new)
+            if not touched:
+                return []
+            fresh = latest_per_key(_not_in(new, self.read_partitions(table, touched), same), same, version)
+            staged, staging = self._staged(spec, self._with_base_rows(table, fresh, touched))
+        finally:
+            new.unpersist()
+        self._publish(spec, staged, staging, "append", "static", same=same)
+        return sorted(touched)
+
     def rewrite_partitions(self, table: str, latest_by: Sequence[str | Column]) -> None:
         """Rebuild every partition from its own rows, keeping one row per key (the greatest
         ``latest_by``).  Keys never span partitions."""

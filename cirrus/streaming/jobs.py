@@ -3,9 +3,9 @@
 Each job reads a folder of Parquet files as a stream, processes every micro-batch
 with the same keyed writes as the batch jobs (``foreachBatch``) and records its
 progress in a checkpoint folder, so it can stop and resume without loss or double
-counting.  Merges pick winners by ``extracted_at`` over stored and new rows
-together, so a replayed or late batch never replaces a newer version, and a batch
-delivered twice changes nothing.
+counting.  Raw rows are added as versions, so a micro-batch never rewrites the days it
+falls in.  The version with the latest ``extracted_at`` counts, whatever the order of
+arrival, and a batch delivered twice adds nothing.
 
 ``trigger`` defaults to ``availableNow``: process everything landed, then stop; a
 scheduler (or ``processingTime``) repeats it.
@@ -40,7 +40,7 @@ def _start(df: DataFrame, handler, checkpoint: str, name: str, trigger: dict | N
 
 def ingest_batch(wh: Warehouse, responses: DataFrame, run_time: dt.datetime | str | None = None) -> None:
     """One batch of landed responses into the raw tables (used by the stream and the
-    hourly job): quarantine the bad ones, merge observations and forecast steps."""
+    hourly job): quarantine the bad ones, add observations and forecast steps."""
     jobs.ingest_weather_batch(wh, responses, run_time)
 
 
@@ -57,13 +57,13 @@ def stream_ingest(
 
 
 def rollup_batch(wh: Warehouse, observations: DataFrame, run_time=None) -> None:
-    """Merge a batch of raw observations, then recompute every UTC date it touches
+    """Add a batch of raw observations, then recompute every UTC date it touches
     from all readings stored so far (late rows included) and upsert those days."""
-    dates = wh.upsert("weather_current", observations, latest_by=["extracted_at"])
+    dates = wh.append_versions("weather_current", observations)
     if not dates:
         return
     stored = wh.read_partitions("weather_current", dates).drop("obs_date")
-    wh.upsert("weather_daily", daily_summary(stored, run_time, deduplicate=False))
+    wh.upsert("weather_daily", daily_summary(stored, run_time))
 
 
 def stream_daily_rollup(

@@ -40,7 +40,16 @@ def test_weather_ingestion_run_merges_tracked_responses_and_rolls_up_their_days(
     rolled = wh.read("weather_daily").join(want.select(*keys), keys, "left_semi").drop("created_at")
     assert_frames_close(rolled, want)
     assert report["days_rolled_up"] == len(days)
-    assert report["weather_daily_rows"] == wh.read("weather_daily").count()
+    assert report["daily_rows"] == wh.read("weather_daily").where(F.col("date").isin(days)).count()
+    assert report["observations"] == fresh.count()
+
+    again = jobs.weather_ingestion_run(wh, snap.responses, snap.tracked_cities, runs.AS_OF)
+    assert {r.step: r.rows for r in again.collect()} == report
+    version = ["id", "dt", "extracted_at"]
+    added = fresh.join(snap.weather_current, version, "left_anti").dropDuplicates(version)
+    assert wh.read("weather_current").count() == snap.weather_current.count() + added.count()
+    none = jobs.weather_ingestion_run(wh, snap.responses, as_of=runs.AS_OF, since="2100-01-01")
+    assert {r.rows for r in none.collect()} == {0}
 
 
 def test_retention_purge_removes_whole_expired_days_only(spark, sf001):

@@ -170,3 +170,33 @@ def test_sql_runs_over_registered_tables(spark):
     got = wh.sql("SELECT count(*) AS n, max(temperature) AS t FROM raw_weather_current WHERE id >= :low", {"low": 1}).first()
     assert (got.n, got.t) == (2, 3.0)
     assert wh.sql("SELECT count(*) AS n FROM temperature_trends").first().n == 0
+
+
+def test_versions_are_added_without_rewriting_their_day(spark, monkeypatch):
+    stored = obs(spark, [(1, ts(1), ts(1, 1), 1.0), (1, ts(2), ts(2, 1), 2.0), (3, ts(2), ts(2, 1), 3.0)])
+    wh = Warehouse(spark, scratch_path(spark, "test-wh"), base={"weather_current": stored})
+    files = lambda: set(wh._fs_list(f"{wh.path('weather_current')}/obs_date=2025-01-02"))
+    batch = obs(spark, [(1, ts(2), ts(3), 2.5), (1, ts(2), ts(3), 2.5), (2, ts(2), None, 7.0), (3, ts(2), ts(2, 1), 3.0)])
+    assert wh.append_versions("weather_current", batch) == ["2025-01-02"]
+    assert wh.append_versions("weather_current", batch.where("false")) == []
+    before, rows = files(), sorted(wh.read("weather_current").select("id", "dt", "temperature").collect())
+    assert [r.temperature for r in rows] == [1.0, 2.0, 2.5, 7.0, 3.0]
+
+    assert wh.append_versions("weather_current", batch) == ["2025-01-02"]  # a replay
+    assert sorted(wh.read("weather_current").select("id", "dt", "temperature").collect()) == rows
+
+    # A write that fails after its rows were stored is finished by the next one, without doubles.
+    late = obs(spark, [(1, ts(2), ts(2, 5), 9.9)])
+    write = wh._write
+    with monkeypatch.context() as broken:
+        def stored_then_lost(*args):
+            write(*args)
+            raise OSError("connection lost")
+        broken.setattr(wh, "_write", stored_then_lost)
+        with pytest.raises(OSError):
+            wh.append_versions("weather_current", late)
+    wh.append_versions("weather_current", late)
+    assert wh.read("weather_current").count() == 6
+    assert before <= files()
+    newest = {r.id: r.temperature for r in readings(wh.read("weather_current")).where(F.col("dt") == ts(2)).collect()}
+    assert newest == {1: 2.5, 2: 7.0, 3: 3.0}
