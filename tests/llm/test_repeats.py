@@ -3,7 +3,10 @@
 import hashlib
 import random
 
-from cirrus.llm import repeats
+import numpy as np
+import pytest
+
+from cirrus.llm import batches, repeats
 from tests.llm.conftest import documents
 
 
@@ -59,3 +62,28 @@ def test_empty_table(spark):
     docs = documents(spark, ["a"]).where("false")
     assert repeats.repeated_passages(docs).count() == 0
     assert repeats.drop_repeats(docs).columns == docs.columns
+
+
+@pytest.mark.parametrize("batch", [1, 7, 1000])
+def test_a_passage_in_most_documents_whatever_the_batches(spark, monkeypatch, batch):
+    r = random.Random(5)
+    words = lambda n: " ".join(str(r.randint(0, 10**6)) for _ in range(n))
+    shared, other = words(20), words(12)
+    texts = [words(8) + (shared if i % 3 else other[i % 5:]) + words(8) + (other if i % 4 == 0 else "") for i in range(150)]
+    monkeypatch.setattr(batches, "ROWS_PER_BATCH", batch)
+    got = {r.doc_id: r for r in repeats.repeated_passages(documents(spark, texts)).collect()}
+    for i, (size, removed, spans, rest) in enumerate(plain_removal(texts), 1):
+        row = got[i]
+        assert (row.n_bytes, row.n_removed, row.n_spans) == (size, removed, spans), i
+        assert row.kept_sha256 == hashlib.sha256(rest).hexdigest()
+
+
+def test_few_documents_of_a_batch_meet_other_batches():
+    ids = np.array([5, 3, 9, 7, 3, 8], np.int64)
+    found = {"gram": np.array([1, 1, 1, 1, 2, 2], np.int64)}
+    repeats.settle_grams(ids, found)
+    assert (found["gram"] >= repeats.SETTLED).tolist() == [True, False, False, True, False, False]
+    assert (found["gram"] % repeats.SETTLED).tolist() == [1, 1, 1, 1, 2, 2]
+    runs = {"gram": np.array([1, 1, 1, 1, 2, 2], np.int64), "content": np.array([4, 4, 4, 6, 4, 4], np.int64)}
+    repeats.settle_runs(ids, runs)
+    assert (runs["gram"] >= repeats.SETTLED).tolist() == [True, False, True, False, False, True]
