@@ -22,6 +22,7 @@ from cirrus.llm.batches import bound_batches, stored
 ARCHIVE_BYTES = 1 << 30  # a new file begins beyond this
 READ_BYTES = 8 << 20     # neighbouring records are read together up to this many bytes
 GAP_BYTES = 64 << 10     # unwanted bytes worth reading to save a request
+TASK_BYTES = 64 << 20    # of archives read back by one task
 RECORD_ID = "urn:page:"
 
 _INDEX = pa.schema([
@@ -43,7 +44,7 @@ def base32_sha1(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> tuple[bytes, str]:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> tuple[bytes, str]:
     """One WARC record and its payload digest.  A revisit keeps the headers, not the payload."""
     digest = base32_sha1(payload)
     http = (
@@ -51,7 +52,7 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
     ).encode()
     block = http + payload if refers_to is None else http
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <{RECORD_ID}{page_id}>", f"WARC-Date: {date}"]
+            f"WARC-Record-ID: <{RECORD_ID}{'' if page_id is None else page_id}>", f"WARC-Date: {date}"]
     if url is not None:
         uri = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url)
         head.append(f"WARC-Target-URI: {uri}")
@@ -68,7 +69,11 @@ def parse(data: bytes) -> dict:
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda field: int(fields[field].strip("<>").removeprefix(RECORD_ID))
+
+    def number(field: str) -> int | None:
+        digits = fields[field].strip("<>").removeprefix(RECORD_ID)
+        return int(digits) if digits else None
+
     out = {"page_id": number("WARC-Record-ID"), "record_type": fields["WARC-Type"]}
     if out["record_type"] == "revisit":
         length = re.search(rb"Content-Length: (\d+)", http)[1]
@@ -126,9 +131,9 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes:
     """Write a record for each row of ``pages`` (page_id, url, html); return their index.
 
     Of equal payloads of at least ``min_revisit_bytes`` the smallest page_id is a response and
-    the others revisit it.  A null html is an empty payload, a null url is left out.  ``folder``
-    is a URI or path that all executors share.  The index is stored, so the archives are written
-    once however often it is read.
+    the others revisit it.  A null html is an empty payload, a null url is left out, and a
+    page without an id is a response that none refers to.  ``folder`` is a URI or path that all
+    executors share.  The index is stored, so the archives are written once however often it is read.
     """
     bound_batches(pages.sparkSession)
     earlier = first_copies(pages, min_revisit_bytes).withColumnRenamed("page_id", "copy_id")
@@ -164,10 +169,16 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """The records an index (or a selection of its rows) points to, with their payloads."""
-    bound_batches(index.sparkSession)
+    """The records an index (or a selection of its rows) points to, with their payloads.
+
+    The index says little about the work, so tasks are counted by the bytes that they will read.
+    """
+    spark = index.sparkSession
+    bound_batches(spark)
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1, min(spark.sparkContext.defaultParallelism, total >> 20), total // TASK_BYTES)
     return (
         index.select("file", "offset", "length")
-        .repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+        .repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
         .mapInArrow(lambda batches: _read(batches, folder), _RECORDS_DDL)
     )

@@ -33,6 +33,17 @@ RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.
          ("net", "/es", "block"), ("x.org", "", "block")]
 
 
+def test_pages_without_an_id_and_reads_by_size(spark, monkeypatch):
+    rows = [(None, "u", "<p>same"), (2, "u", "<p>same"), (None, "u", None), (3, "u", "<p>same")]
+    folder = scratch_path(spark, "archives")
+    index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder, "x")
+    monkeypatch.setattr(warc, "TASK_BYTES", 100)
+    records = warc.read_records(index, folder)
+    assert records.rdd.getNumPartitions() > 3
+    got = sorted(((r.page_id or 0, r.refers_to, r.payload_bytes) for r in records.collect()), key=str)
+    assert got == [(0, None, 0), (0, None, 7), (2, None, 7), (3, 2, 7)]
+
+
 def plain_verdict(url):
     url = url or ""
     rest = url.split("://", 1)[1] if "://" in url else ""
@@ -81,6 +92,9 @@ def test_chats_read_back(spark):
     ("conversations array<struct<from string, value string>>, extra int", ([("human", "hi"), ("gpt", "yes")], 3)),
     ("prompt string, completion string", ("hi", "yes")), ("prompt string, response string", ("hi", "yes")),
     ("instruction string, input string, output string", ("hi", None, "yes")),
+    ("instruction string, output string", ("hi", "yes")),
+    ("prompt string, messages array<struct<role string, content string>>", ("hi", [("user", "hi"), ("assistant", "yes")])),
+    ("prompt string, completion string, output string", ("hi", "yes", "no")),
 ])
 def test_layouts_give_the_same_turns(spark, ddl, row):
     turns = chat_format.canonical_turns(spark.createDataFrame([(9, *row)], f"conv_id long, {ddl}"))
