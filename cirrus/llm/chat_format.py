@@ -54,14 +54,15 @@ ROLES = {"human": "user", "gpt": ASSISTANT, "bot": ASSISTANT, "model": ASSISTANT
 
 # Fields of each layout and where its turns come from: rows that are turns, an array of turns,
 # or fields that each hold the text of one role (several for a role are joined by a blank line).
+# Data sets may have the fields of several layouts: the first whose fields are all there counts.
 LAYOUTS = (
     ({"turn", "role", "text"}, {"rows": ("turn", "role", "text")}),
     ({"messages[].role", "messages[].content"}, {"array": ("messages", "role", "content")}),
     ({"conversations[].from", "conversations[].value"}, {"array": ("conversations", "from", "value")}),
     ({"prompt", "completion"}, {"fields": {"user": ["prompt"], ASSISTANT: ["completion"]}}),
     ({"prompt", "response"}, {"fields": {"user": ["prompt"], ASSISTANT: ["response"]}}),
-    ({"instruction", "output"}, {"fields": {"user": ["instruction"], ASSISTANT: ["output"]}}),
     ({"instruction", "input", "output"}, {"fields": {"user": ["instruction", "input"], ASSISTANT: ["output"]}}),
+    ({"instruction", "output"}, {"fields": {"user": ["instruction"], ASSISTANT: ["output"]}}),
 )
 MAPPINGS = {fingerprint(fields): mapping for fields, mapping in LAYOUTS}
 KNOWN_FIELDS = set().union(*(fields for fields, _ in LAYOUTS))
@@ -70,11 +71,12 @@ KNOWN_FIELDS = set().union(*(fields for fields, _ in LAYOUTS))
 def canonical_turns(chats: DataFrame, key: str = "conv_id") -> DataFrame:
     """``key, turn, role, text`` for a data set in any known layout; other fields are ignored.
 
-    A null text is empty, and a null role is empty too.  Raises ``ValueError`` for an unknown
-    layout.
+    A null text is empty, and a null role is empty too.  A row whose array of turns is null or
+    empty has no turns.  Raises ``ValueError`` for an unknown layout.
     """
     fields = KNOWN_FIELDS.intersection(field_paths(chats.schema))
-    mapping = MAPPINGS.get(fingerprint(fields))
+    needed = next((layout for layout, _ in LAYOUTS if layout <= fields), fields)
+    mapping = MAPPINGS.get(fingerprint(needed))
     if mapping is None:
         raise ValueError(f"unknown chat layout: {sorted(fields)}")
     kind, where = next(iter(mapping.items()))
