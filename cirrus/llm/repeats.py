@@ -35,6 +35,7 @@ SPREAD = WINDOW - GRAM + 1   # grams in a window
 BLOCK = 1 << 16              # windows handled at once, so that long texts need little memory
 GRAM_HASH_BITS = 40          # enough to end most grams; later digits have more
 SETTLED = 1 << GRAM_HASH_BITS  # grams from here on need no comparison with other batches
+SPREAD_IDS = 1 << 22         # rows that need no comparison are spread by id over so many groups
 CHECK_BITS = 31              # of a second hash of single windows
 GAP = 2000                   # windows that cost less to hash than to leave out
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -137,7 +138,7 @@ def lowest_and_highest(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray,
 
 def _set_apart(gram: np.ndarray, rows: np.ndarray, ids: np.ndarray) -> None:
     """Mark the grams of settled ``rows``; the ids spread them over many groups."""
-    gram[rows] += (1 + ids[rows] % (1 << 22)) * SETTLED
+    gram[rows] += (1 + ids[rows] % SPREAD_IDS) * SETTLED
 
 
 def settle_grams(ids: np.ndarray, found: dict[str, np.ndarray]) -> None:
@@ -147,9 +148,16 @@ def settle_grams(ids: np.ndarray, found: dict[str, np.ndarray]) -> None:
 
 
 def settle_runs(ids: np.ndarray, found: dict[str, np.ndarray]) -> None:
-    """Runs that an earlier document of the batch has are certainly repeated."""
-    low, _ = lowest_and_highest(ids, found["gram"], found["content"])
-    _set_apart(found["gram"], low < ids, ids)
+    """Runs that an earlier document of the batch has are certainly repeated.
+
+    ``apart`` is 0 for runs that must still learn whether their gram stands in other runs, and for
+    those with the lowest and highest content, from which the others learn it.
+    """
+    gram, content = found["gram"], found["content"]
+    low, high = lowest_and_highest(content, gram)
+    found["apart"] = np.where((low < content) & (content < high), 1 + ids % SPREAD_IDS, 0)
+    earliest, _ = lowest_and_highest(ids, gram, content)
+    _set_apart(gram, earliest < ids, ids)
 
 
 def settle_windows(ids: np.ndarray, found: dict[str, np.ndarray]) -> None:
@@ -173,7 +181,7 @@ def _rows(texts: DataFrame, ddl: str, find: Callable[..., dict[str, np.ndarray]]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(f[names[0]]) for f in found])
             columns = {name: np.concatenate([f[name] for f in found]) for name in names}
             settle(ids, columns)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, columns.values())], ["doc_id", *names])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, columns.values())], ["doc_id", *columns])
 
     return texts.mapInArrow(run, f"doc_id bigint, {ddl}")
 
@@ -219,14 +227,16 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     )
 
     # Second digit: whole runs.
-    runs = _rows(texts.join(shared, "doc_id"), "gram bigint, content bigint, first bigint, last bigint",
+    runs = _rows(texts.join(shared, "doc_id"), "gram bigint, content bigint, first bigint, last bigint, apart bigint",
                  lambda text, wanted: text_runs(text, np.array(wanted, np.int64)), settle_runs)
     same_run = Window.partitionBy("gram", "content")
+    other_runs = Window.partitionBy("gram", "apart")
+    spread = F.pmod("doc_id", F.lit(SPREAD_IDS)) + 1
     judged = stored(
-        runs.withColumns({
-            "repeated": (F.min("doc_id").over(same_run) < F.col("doc_id")) | (F.col("gram") >= SETTLED),
-            "unlike": F.min("content").over(by_gram) < F.max("content").over(by_gram),
-        }).where("repeated or unlike").select("doc_id", "first", "last", "repeated"), "repeated-runs")
+        runs.withColumn("repeated", (F.min("doc_id").over(same_run) < F.col("doc_id")) | (F.col("gram") >= SETTLED))
+        .withColumn("apart", F.when(F.col("repeated"), spread).otherwise(F.col("apart")))
+        .withColumn("unlike", (F.col("apart") > 0) | (F.min("content").over(other_runs) < F.max("content").over(other_runs)))
+        .where("repeated or unlike").select("doc_id", "first", "last", "repeated"), "repeated-runs")
 
     # Last digits: single windows.
     span = F.struct("first", "last")

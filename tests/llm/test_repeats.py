@@ -87,3 +87,7 @@ def test_few_documents_of_a_batch_meet_other_batches():
     runs = {"gram": np.array([1, 1, 1, 1, 2, 2], np.int64), "content": np.array([4, 4, 4, 6, 4, 4], np.int64)}
     repeats.settle_runs(ids, runs)
     assert (runs["gram"] >= repeats.SETTLED).tolist() == [True, False, True, False, False, True]
+    assert not runs["apart"].any()
+    unlike = {"gram": np.ones(6, np.int64), "content": np.array([4, 9, 4, 6, 7, 9], np.int64)}
+    repeats.settle_runs(ids, unlike)
+    assert (unlike["apart"] > 0).tolist() == [False, False, False, True, True, False]
