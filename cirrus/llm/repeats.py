@@ -11,9 +11,6 @@ were still equal to another:
 3. The single windows of the runs left.
 
 The groups left equal are exactly the repeated windows.
-
-Equal strings within a batch of documents are settled there.  At most two documents of a batch then
-meet those of other batches, so a passage that very many documents share stays a small group.
 """
 
 from __future__ import annotations
@@ -33,19 +30,16 @@ WINDOW = 50
 GRAM = 20
 SPREAD = WINDOW - GRAM + 1   # grams in a window
 BLOCK = 1 << 16              # windows handled at once, so that long texts need little memory
-GRAM_HASH_BITS = 40          # enough to end most grams; later digits have more
-SETTLED = 1 << GRAM_HASH_BITS  # grams from here on need no comparison with other batches
-SPREAD_IDS = 1 << 22         # rows that need no comparison are spread by id over so many groups
-CHECK_BITS = 31              # of a second hash of single windows
+GRAM_HASH_BITS = 40          # enough to end most grams; later digits have all 64 bits
 GAP = 2000                   # windows that cost less to hash than to leave out
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 
 
-def string_hashes(data: bytes, length: int, seed: int = 0) -> np.ndarray:
+def string_hashes(data: bytes, length: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` bytes at each place of ``data`` where so many follow."""
     n = len(data) - length + 1
-    out = np.full(n, length + seed, np.uint64)
+    out = np.full(n, length, np.uint64)
     for offset in (*range(0, length - 8, 8), length - 8):
         out ^= np.ndarray((n,), "<u8", data, offset, (1,))
         out *= FACTOR
@@ -107,70 +101,21 @@ def text_runs(text: bytes, wanted: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def text_windows(text: bytes, spans: list[dict]) -> dict[str, np.ndarray]:
-    """Two hashes and the place of each window in ``spans``."""
+    """The hash and place of each window in ``spans``."""
     first, last = np.array(sorted((s["first"], s["last"]) for s in spans), np.int64).T
     sizes = last - first + 1
     places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
     # Neighbouring spans are hashed together, within one block.
     apart = (first[1:] - last[:-1] > GAP) | (first[1:] // BLOCK != first[:-1] // BLOCK)
-    content, check = [], []
-    for group in np.split(places, np.cumsum(sizes)[:-1][apart]):
-        data = text[group[0]:group.max() + WINDOW]
-        content.append(string_hashes(data, WINDOW)[group - group[0]].view(np.int64))
-        check.append((string_hashes(data, WINDOW, seed=1 << 60)[group - group[0]] >> np.uint64(64 - CHECK_BITS)).astype(np.int32))
-    return {"content": np.concatenate(content), "check": np.concatenate(check), "first": places}
-
-
-def lowest_and_highest(ids: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row the smallest and the largest id among rows with equal ``keys``."""
-    order = np.lexsort((ids, *keys))
-    new = np.zeros(len(ids), bool)
-    new[:1] = True
-    for key in keys:
-        new[1:] |= key[order][1:] != key[order][:-1]
-    starts = np.flatnonzero(new)
-    sizes = np.diff(starts, append=len(ids))
-    low, high = np.empty_like(ids), np.empty_like(ids)
-    low[order] = np.repeat(ids[order][starts], sizes)
-    high[order] = np.repeat(ids[order][starts + sizes - 1], sizes)
-    return low, high
-
-
-def _set_apart(gram: np.ndarray, rows: np.ndarray, ids: np.ndarray) -> None:
-    """Mark the grams of settled ``rows``; the ids spread them over many groups."""
-    gram[rows] += (1 + ids[rows] % SPREAD_IDS) * SETTLED
-
-
-def settle_grams(ids: np.ndarray, found: dict[str, np.ndarray]) -> None:
-    """Documents between the first and the last of a batch with a gram certainly share it."""
-    low, high = lowest_and_highest(ids, found["gram"])
-    _set_apart(found["gram"], (low < ids) & (ids < high), ids)
-
-
-def settle_runs(ids: np.ndarray, found: dict[str, np.ndarray]) -> None:
-    """Runs that an earlier document of the batch has are certainly repeated.
-
-    ``apart`` is 0 for runs that must still learn whether their gram stands in other runs, and for
-    those with the lowest and highest content, from which the others learn it.
-    """
-    gram, content = found["gram"], found["content"]
-    low, high = lowest_and_highest(content, gram)
-    found["apart"] = np.where((low < content) & (content < high), 1 + ids % SPREAD_IDS, 0)
-    earliest, _ = lowest_and_highest(ids, gram, content)
-    _set_apart(gram, earliest < ids, ids)
-
-
-def settle_windows(ids: np.ndarray, found: dict[str, np.ndarray]) -> None:
-    """The same for single windows, marked by a negative check."""
-    low, _ = lowest_and_highest(ids, found["content"], found["check"])
-    rows = low < ids
-    found["check"][rows] = -1 - ids[rows] % (1 << CHECK_BITS)
+    content = [
+        string_hashes(text[group[0]:group.max() + WINDOW], WINDOW)[group - group[0]].view(np.int64)
+        for group in np.split(places, np.cumsum(sizes)[:-1][apart])
+    ]
+    return {"content": np.concatenate(content), "first": places}
 
 
-def _rows(texts: DataFrame, ddl: str, find: Callable[..., dict[str, np.ndarray]],
-          settle: Callable[[np.ndarray, dict[str, np.ndarray]], None]) -> DataFrame:
-    """``doc_id`` and the columns that ``find`` gives for each row (text and maybe a list), after
-    ``settle`` has marked what a batch decides by itself."""
+def _rows(texts: DataFrame, ddl: str, find: Callable[..., dict[str, np.ndarray]]) -> DataFrame:
+    """``doc_id`` and the columns that ``find`` gives for each row (text and maybe a list)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(2).to_pylist() if batch.num_columns > 2 else None
@@ -178,10 +123,11 @@ def _rows(texts: DataFrame, ddl: str, find: Callable[..., dict[str, np.ndarray]]
             if not found:
                 continue
             names = list(found[0])
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(f[names[0]]) for f in found])
-            columns = {name: np.concatenate([f[name] for f in found]) for name in names}
-            settle(ids, columns)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, columns.values())], ["doc_id", *columns])
+            counts = [len(f[names[0]]) for f in found]
+            owners = np.repeat(np.arange(len(found)), counts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owners))]
+                + [pa.array(np.concatenate([f[name] for f in found])) for name in names], ["doc_id", *names])
 
     return texts.mapInArrow(run, f"doc_id bigint, {ddl}")
 
@@ -215,36 +161,33 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     )
     everything = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # from the catalog only; the files stay
-    texts = everything.where("not _copy and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    texts = everything.where("not _copy").select("doc_id", "text")
 
     # First digit: grams in more than one document.
-    grams = _rows(texts, "gram bigint", lambda text: {"gram": text_grams(text)}, settle_grams)
+    grams = _rows(texts, "gram bigint", lambda text: {"gram": text_grams(text)})
     by_gram = Window.partitionBy("gram")
     shared = (
         grams.withColumns({"low": F.min("doc_id").over(by_gram), "high": F.max("doc_id").over(by_gram)})
-        .where((F.col("low") < F.col("high")) | (F.col("gram") >= SETTLED))
-        .groupBy("doc_id").agg(F.collect_list(F.col("gram") % SETTLED).alias("grams"))
+        .where("low < high").groupBy("doc_id").agg(F.collect_list("gram").alias("grams"))
     )
 
     # Second digit: whole runs.
-    runs = _rows(texts.join(shared, "doc_id"), "gram bigint, content bigint, first bigint, last bigint, apart bigint",
-                 lambda text, wanted: text_runs(text, np.array(wanted, np.int64)), settle_runs)
+    runs = _rows(texts.join(shared, "doc_id"), "gram bigint, content bigint, first bigint, last bigint",
+                 lambda text, wanted: text_runs(text, np.array(wanted, np.int64)))
     same_run = Window.partitionBy("gram", "content")
-    other_runs = Window.partitionBy("gram", "apart")
-    spread = F.pmod("doc_id", F.lit(SPREAD_IDS)) + 1
     judged = stored(
-        runs.withColumn("repeated", (F.min("doc_id").over(same_run) < F.col("doc_id")) | (F.col("gram") >= SETTLED))
-        .withColumn("apart", F.when(F.col("repeated"), spread).otherwise(F.col("apart")))
-        .withColumn("unlike", (F.col("apart") > 0) | (F.min("content").over(other_runs) < F.max("content").over(other_runs)))
-        .where("repeated or unlike").select("doc_id", "first", "last", "repeated"), "repeated-runs")
+        runs.withColumns({
+            "repeated": F.min("doc_id").over(same_run) < F.col("doc_id"),
+            "unlike": F.min("content").over(by_gram) < F.max("content").over(by_gram),
+        }).where("repeated or unlike").select("doc_id", "first", "last", "repeated"), "repeated-runs")
 
     # Last digits: single windows.
     span = F.struct("first", "last")
     unclear = judged.where("not repeated").groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
-    windows = _rows(texts.join(unclear, "doc_id"), "content bigint, check int, first bigint", text_windows, settle_windows)
-    same_window = Window.partitionBy("content", "check")
+    windows = _rows(texts.join(unclear, "doc_id"), "content bigint, first bigint", text_windows)
+    same_window = Window.partitionBy("content")
     single = (
-        windows.withColumn("earliest", F.min("doc_id").over(same_window)).where("earliest < doc_id or check < 0")
+        windows.withColumn("earliest", F.min("doc_id").over(same_window)).where("earliest < doc_id")
         .select("doc_id", "first", F.col("first").alias("last"))
     )
     spans = (
@@ -308,7 +251,6 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     A byte is removed if a string of ``WINDOW`` bytes around it also starts in a document with a
     smaller doc_id.  A null text is empty.  Rows with equal doc_id must be copies of each other.
-    A row without an id loses nothing, and no other row loses anything to it.
     """
     found = with_repeats(docs.select("doc_id", "text"))
     return found.select("doc_id", removal_summary(F.col("text"), F.col("_copy"), F.col("_spans")).alias("s")) \

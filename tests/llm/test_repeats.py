@@ -3,7 +3,6 @@
 import hashlib
 import random
 
-import numpy as np
 import pytest
 
 from cirrus.llm import batches, repeats
@@ -76,18 +75,3 @@ def test_a_passage_in_most_documents_whatever_the_batches(spark, monkeypatch, ba
         row = got[i]
         assert (row.n_bytes, row.n_removed, row.n_spans) == (size, removed, spans), i
         assert row.kept_sha256 == hashlib.sha256(rest).hexdigest()
-
-
-def test_few_documents_of_a_batch_meet_other_batches():
-    ids = np.array([5, 3, 9, 7, 3, 8], np.int64)
-    found = {"gram": np.array([1, 1, 1, 1, 2, 2], np.int64)}
-    repeats.settle_grams(ids, found)
-    assert (found["gram"] >= repeats.SETTLED).tolist() == [True, False, False, True, False, False]
-    assert (found["gram"] % repeats.SETTLED).tolist() == [1, 1, 1, 1, 2, 2]
-    runs = {"gram": np.array([1, 1, 1, 1, 2, 2], np.int64), "content": np.array([4, 4, 4, 6, 4, 4], np.int64)}
-    repeats.settle_runs(ids, runs)
-    assert (runs["gram"] >= repeats.SETTLED).tolist() == [True, False, True, False, False, True]
-    assert not runs["apart"].any()
-    unlike = {"gram": np.ones(6, np.int64), "content": np.array([4, 9, 4, 6, 7, 9], np.int64)}
-    repeats.settle_runs(ids, unlike)
-    assert (unlike["apart"] > 0).tolist() == [False, False, False, True, True, False]
