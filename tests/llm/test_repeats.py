@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cirrus.llm import batches, repeats
 from tests.llm.conftest import documents
@@ -75,3 +77,27 @@ def test_a_passage_in_most_documents_whatever_the_batches(spark, monkeypatch, ba
         row = got[i]
         assert (row.n_bytes, row.n_removed, row.n_spans) == (size, removed, spans), i
         assert row.kept_sha256 == hashlib.sha256(rest).hexdigest()
+
+
+def common_sentence_in_other_texts(spark):
+    """Made-up texts that share one sentence, each with words of its own around it."""
+    r = random.Random(9)
+    words = lambda n: " ".join(str(r.randint(0, 10**6)) for _ in range(n))
+    shared = words(30)
+    return documents(spark, [words(40) + shared + words(40) for _ in range(200)])
+
+
+def test_passes_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = lambda: {path for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*")}
+    docs, before = common_sentence_in_other_texts(spark), files()
+    found = repeats.with_repeats(docs)
+    assert not files() - before
+    assert found.where("_spans is not null").count() == 199
+
+
+def test_few_single_windows_where_a_common_passage_ends(spark):
+    texts = common_sentence_in_other_texts(spark).select("doc_id", "text")
+    runs = repeats.runs_of_grams(texts, repeats.shared_grams(texts))
+    left = lambda judged: judged.where("not repeated").agg(F.sum(F.expr("last - first + 1"))).first()[0]
+    assert left(repeats.runs_of_long_grams(texts, runs)) < left(runs) / 2
