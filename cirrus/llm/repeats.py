@@ -33,19 +33,18 @@ GRAM = 20
 LONG_GRAM = 40
 BLOCK = 1 << 16              # windows handled at once, so that long texts need little memory
 GRAM_HASH_BITS = 40          # enough to end most grams; later digits have all 64 bits
-GAP = 2000                   # windows that cost less to hash than to leave out
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 RUN = "gram bigint, content bigint, first bigint, last bigint"
 SPAN = ("first", "last")
 
 
-def string_hashes(data: bytes, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes at each place of ``data`` where so many follow."""
+def string_hashes(data: bytes, length: int, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes at each of ``places``, or wherever so many follow."""
     n = len(data) - length + 1
-    out = np.full(n, length, np.uint64)
+    out = np.full(n if isinstance(places, slice) else len(places), length, np.uint64)
     for offset in (*range(0, length - 8, 8), length - 8):
-        out ^= np.ndarray((n,), "<u8", data, offset, (1,))
+        out ^= np.ndarray((n,), "<u8", data, offset, (1,))[places]
         out *= FACTOR
         out ^= out >> HALF
     out *= FACTOR
@@ -69,9 +68,9 @@ def blocks(text: bytes) -> Iterator[tuple[int, bytes]]:
         yield start, text[start:start + BLOCK + WINDOW - 1]
 
 
-def window_grams(data: bytes, length: int) -> np.ndarray:
-    """For each window, the smallest hash of its grams of ``length`` bytes."""
-    return smallest_nearby(string_hashes(data, length), WINDOW - length + 1)
+def window_grams(data: bytes) -> np.ndarray:
+    """For each window, the smallest hash of its grams."""
+    return smallest_nearby(string_hashes(data, GRAM), WINDOW - GRAM + 1)
 
 
 def gram_runs(
@@ -83,20 +82,20 @@ def gram_runs(
     first = np.concatenate(([0], new))
     last = np.concatenate((new, [len(grams)])) - 1
     if (last - first).max() >= most:  # a gram that repeats itself: cut the run
-        pieces = [np.arange(a, b + 1, most) for a, b in zip(first, last)]
-        first = np.concatenate(pieces)
+        first = np.flatnonzero((np.arange(len(grams)) - np.repeat(first, last - first + 1)) % most == 0)
         last = np.concatenate((first[1:], [len(grams)])) - 1
     return (grams[first] >> np.uint64(64 - GRAM_HASH_BITS)).astype(np.int64), first, last
 
 
-def run_contents(windows: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def run_contents(data: bytes, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """A hash of all bytes of each run: its first and last windows overlap, so these and the length
     say everything."""
-    return ((windows[first] * FACTOR ^ windows[last]) * FACTOR + (last - first).astype(np.uint64)).view(np.int64)
+    content = string_hashes(data, WINDOW, first) * FACTOR ^ string_hashes(data, WINDOW, last)
+    return (content * FACTOR + (last - first).astype(np.uint64)).view(np.int64)
 
 
 def text_grams(text: bytes) -> np.ndarray:
-    found = [gram_runs(window_grams(data, GRAM), WINDOW - GRAM + 1)[0] for _, data in blocks(text)]
+    found = [gram_runs(window_grams(data), WINDOW - GRAM + 1)[0] for _, data in blocks(text)]
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
 
@@ -104,46 +103,72 @@ def text_runs(text: bytes, wanted: np.ndarray) -> dict[str, np.ndarray]:
     """The runs of ``text`` whose gram is in ``wanted``."""
     parts = []
     for start, data in blocks(text):
-        grams, first, last = gram_runs(window_grams(data, GRAM), WINDOW - GRAM + 1)
+        grams, first, last = gram_runs(window_grams(data), WINDOW - GRAM + 1)
         keep = np.isin(grams, wanted)
         if keep.any():
             grams, first, last = grams[keep], first[keep], last[keep]
-            content = run_contents(string_hashes(data, WINDOW), first, last)
+            content = run_contents(data, first, last)
             parts.append((grams, content, first + start, last + start))
     columns = zip(*parts) if parts else [()] * 4
     return {name: np.concatenate([np.zeros(0, np.int64), *column])
             for name, column in zip(("gram", "content", "first", "last"), columns)}
 
 
-def near_windows(text: bytes, spans: list[dict]) -> Iterator[tuple[np.ndarray, bytes]]:
-    """The places of all windows in ``spans``, in groups of near ones, with the part of ``text``
-    from the first to the last of each group."""
-    first, last = np.array(sorted((s["first"], s["last"]) for s in spans), np.int64).T
-    sizes = last - first + 1
-    places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-    # Neighbouring spans are hashed together, within one block.
-    apart = (first[1:] - last[:-1] > GAP) | (first[1:] // BLOCK != first[:-1] // BLOCK)
-    for group in np.split(places, np.cumsum(sizes)[:-1][apart]):
-        yield group, text[group[0]:group.max() + WINDOW]
+def span_places(first: np.ndarray, last: np.ndarray, more: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All places in the spans and the ``more`` that follow each, in parts of bounded size; and how
+    many places of its span follow each, without these."""
+    sizes = last - first + 1 + more
+    for part in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK)) + 1):
+        size = sizes[part]
+        places = np.arange(size.sum()) + np.repeat(first[part] - np.cumsum(size) + size, size)
+        yield places, np.repeat(last[part], size) - places
 
 
-def text_long_runs(text: bytes, spans: list[dict]) -> dict[str, np.ndarray]:
-    """The runs of windows in ``spans`` with one long gram."""
+def long_runs(data: bytes, first: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
+    """The runs of windows with one long gram in the spans from ``first`` to ``last``, in order."""
     parts = []
-    for places, data in near_windows(text, spans):
-        at = places - places[0]
-        grams, first, last = gram_runs(window_grams(data, LONG_GRAM)[at], WINDOW - LONG_GRAM + 1, np.diff(places) != 1)
-        parts.append((grams, run_contents(string_hashes(data, WINDOW)[at], first, last), places[first], places[last]))
+    more = WINDOW - LONG_GRAM  # grams of a window after its first
+    for places, left in span_places(first, last, more):
+        windows = np.flatnonzero(left >= 0)
+        grams = smallest_nearby(string_hashes(data, LONG_GRAM, places), more + 1)[windows]
+        places = places[windows]
+        gram, start, end = gram_runs(grams, more + 1, np.diff(places) != 1)
+        start, end = places[start], places[end]
+        parts.append((gram, run_contents(data, start, end), start, end))
     return {name: np.concatenate(column) for name, column in zip(("gram", "content", "first", "last"), zip(*parts))}
 
 
-def text_windows(text: bytes, spans: list[dict]) -> dict[str, np.ndarray]:
-    """The hash and place of each window in ``spans``."""
-    parts = [(string_hashes(data, WINDOW)[places - places[0]].view(np.int64), places)
-             for places, data in near_windows(text, spans)]
+def single_windows(data: bytes, first: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
+    """The hash and place of each window in the spans from ``first`` to ``last``."""
+    parts = [(string_hashes(data, WINDOW, places).view(np.int64), places) for places, _ in span_places(first, last)]
     return {name: np.concatenate(column) for name, column in zip(("content", "first"), zip(*parts))}
 
 
+def _span_rows(texts: DataFrame, ddl: str, find: Callable[..., dict[str, np.ndarray]]) -> DataFrame:
+    """``doc_id`` and the columns that ``find`` gives for the spans of each row (text and spans).
+
+    The texts of a batch lie one after another in memory, so ``find`` gets all their spans at once.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            text, lists = batch.column(1).cast(pa.binary()), batch.column(2)
+            _, offsets, data = text.buffers()
+            starts = np.frombuffer(offsets, np.int32)[text.offset:text.offset + len(text)].astype(np.int64)
+            shift = np.repeat(starts, lists.value_lengths().to_numpy(zero_copy_only=False))
+            first, last = (lists.flatten().field(name).to_numpy() + shift for name in SPAN)
+            order = np.argsort(first, kind="stable")
+            found = find(memoryview(data), first[order], last[order])
+            owners = np.searchsorted(starts, found["first"], "right") - 1
+            for name in found.keys() & set(SPAN):
+                found[name] = found[name] - starts[owners]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owners)), *map(pa.array, found.values())], ["doc_id", *found])
+
+    return texts.mapInArrow(run, f"doc_id bigint, {ddl}")
+
+
 def _rows(texts: DataFrame, ddl: str, find: Callable[..., dict[str, np.ndarray]]) -> DataFrame:
     """``doc_id`` and the columns that ``find`` gives for each row (text and maybe a list)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,12 +247,12 @@ def with_unclear(texts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def runs_of_long_grams(texts: DataFrame, runs: DataFrame) -> DataFrame:
     """Third digit: longer grams in the ``runs`` left open."""
-    return judged(_rows(with_unclear(texts, runs), RUN, text_long_runs))
+    return judged(_span_rows(with_unclear(texts, runs), RUN, long_runs))
 
 
 def repeated_windows(texts: DataFrame, runs: DataFrame) -> DataFrame:
     """Last digits: the single windows of the ``runs`` left open that an earlier document has."""
-    windows = _rows(with_unclear(texts, runs), "content bigint, first bigint", text_windows)
+    windows = _span_rows(with_unclear(texts, runs), "content bigint, first bigint", single_windows)
     same_window = Window.partitionBy("content")
     return (
         windows.withColumn("earliest", F.min("doc_id").over(same_window)).where("earliest < doc_id")
